@@ -55,4 +55,4 @@ def mark_lookalike_strings(text: Column | str) -> Column:
 
     The mark lands inside a string, so it never changes whether the text is well-formed.
     """
-    return F.regexp_replace(text, r':\s*+"(?=[-0-9\[{\\])', "$0_")
+    return F.regexp_replace(text, r':\s*+"(?=[-0-9\[{\\ ])', "$0_")

@@ -21,7 +21,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _order(row: Sequence) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [f"{value + 0.0:.7e}" for value in row if isinstance(value, float)]
 
 
@@ -52,3 +52,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     schema = from_arrow_schema(answer.schema, prefer_timestamp_ntz=True)
     assert frame.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]
     assert_same_rows(frame, (row.values() for row in answer.to_pylist()))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
