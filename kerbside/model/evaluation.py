@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.frames import local_frame, one_row_each, record
 from kerbside.functions.numbers import sum_or_zero
-from kerbside.model.boosting import Booster
 from kerbside.model.fare_model import FareModel
+from kerbside.model.fits import Booster
 from kerbside.model.shards import TRAIN, VALIDATION
 from kerbside.operators.dimensions import zones_with_boroughs
 from kerbside.operators.features import TARGET

@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import row_hash
-from kerbside.schemas import (
-    DROPOFF,
-    FACT_TRIPS,
-    PICKUP,
-    SOURCE_FILE,
-    TRIP_COLUMNS,
-    TRIP_IDENTITY,
-)
+from kerbside.schemas import DROPOFF, FACT_TRIPS, PICKUP, SOURCE_FILE, TRIP_COLUMNS, TRIP_IDENTITY
 
 # Numbering broadcasts one offset for each of at most 2**20 hash ranges.
 _MAX_RANGE_BITS = 20

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.frames import local_frame
 from kerbside.model.binning import fit_binning
-from kerbside.model.boosting import Booster, BoostingParams, Fit, boost
+from kerbside.model.boosting import boost
 from kerbside.model.evaluation import error_summary, median_absolute_error
 from kerbside.model.fare_model import FareModel
+from kerbside.model.fits import Booster, BoostingParams, Fit
 from kerbside.model.shards import HOLDOUT
 from kerbside.operators.features import TARGET, training_examples, training_features, vocabulary
 from kerbside.operators.splitting import TEST_LOTS, TRAIN_LOTS, VALIDATION_LOTS, drew, with_lots

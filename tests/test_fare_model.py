@@ -6,8 +6,8 @@ from statistics import fmean, median
 import pytest
 
 from kerbside.errors import InputError
-from kerbside.model.boosting import BoostingParams
 from kerbside.model.fare_model import FareModel
+from kerbside.model.fits import BoostingParams
 from kerbside.model.selection import EARLY_STOP_SEARCH, FIXED_TREES_SEARCH, Candidate, Search
 from kerbside.operators.features import FEATURES
 from kerbside.plans import scoring, training

@@ -17,15 +17,7 @@ from kerbside.schemas import WAREHOUSE_TABLES
 from kerbside.sources.tables import table_path
 from kerbside.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import (
-    ARCHIVE_TRIPS,
-    FEBRUARY,
-    JANUARY,
-    awkward_trips,
-    frame,
-    trip,
-    write_file,
-)
+from tests.samples import ARCHIVE_TRIPS, FEBRUARY, JANUARY, awkward_trips, frame, trip, write_file
 
 
 @pytest.fixture
