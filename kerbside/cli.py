@@ -25,6 +25,7 @@ from kerbside.plans import (
     study,
     training,
 )
+from kerbside.queries.catalog import run_query
 from kerbside.runtime import build_session
 from kerbside.streaming import quotes, requests, totals, trips
 from kerbside.streaming.base import await_all
@@ -46,6 +47,7 @@ COMMANDS: dict[str, Callable] = {
     "build": build.build_from_file,
     "sql": reports.query_warehouse,
     "dashboard": reports.refresh_dashboard,
+    "metrics": reports.show_metrics,
     "summary": reports.store_summary,
     "explore": reports.write_exploration_report,
     "map-layer": reports.publish_map_layer,
@@ -62,6 +64,7 @@ COMMANDS: dict[str, Callable] = {
     "follow-zone-hours": totals.follow_zone_hours,
     "follow-score": requests.follow_and_score,
     "follow-routes": quotes.follow_and_match,
+    "query": run_query,
 }
 
 
@@ -73,6 +76,7 @@ def inclusive_range(text: str) -> range:
 
 _PARSING = {
     str: {"type": str},
+    str | None: {"type": str},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},

@@ -9,6 +9,10 @@ class ConfigurationError(KerbsideError):
     """A required setting is absent or cannot work in this deployment."""
 
 
+class ChoiceError(KerbsideError, ValueError):
+    """A name, such as that of a metric, is not among those on offer."""
+
+
 class InputError(KerbsideError):
     """An input is missing, unreadable or not in the declared layout."""
 

@@ -16,34 +16,43 @@ STRICT = {
     "maxNumLen": _UNLIMITED,
     "maxStringLen": _UNLIMITED,
 }
+FIELD_TEXTS = "map<string, string>"
 
 # The text is parsed inside an envelope, followed by a closing element. Anything that trails the
 # object, or is missing from it, then breaks the envelope or displaces the closing element.
 _OPENING = '{"_envelope_":['
 _CLOSING_KEY = "_end_of_text_"
-_CLOSING = f',{{"{_CLOSING_KEY}":0}}]}}'
-_ENVELOPE = "_envelope_ array<map<string,string>>, _broken_ string"
+_CLOSING = f',{{"{_CLOSING_KEY}":""}}]}}'
 
 
-def with_json_fields(frame: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the top-level fields of a JSON text as a map; null unless it is exactly one object.
-
-    Strings are decoded, other values stay JSON text, and a repeated key appears repeatedly.
-    """
+def _with_object(frame: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     envelope = F.from_json(
         F.concat(F.lit(_OPENING), text, F.lit(_CLOSING)),
-        _ENVELOPE,
+        f"_envelope_ array<{data_type}>, _broken_ string",
         STRICT | {"columnNameOfCorruptRecord": "_broken_"},
     )
     items = F.col(name)["_envelope_"]
     intact = (
         F.col(name)["_broken_"].isNull()
         & (F.size(items) == 2)
-        & F.map_contains_key(F.get(items, 1), _CLOSING_KEY)
+        & F.get(items, 1)[_CLOSING_KEY].isNotNull()
     )
     return with_column_once(frame, name, envelope).withColumn(name, F.when(intact, F.get(items, 0)))
 
 
+def with_json_struct(frame: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add some fields of a JSON text as a struct; null unless it is one object that fits them."""
+    return _with_object(frame, name, text, f"struct<{fields}, {_CLOSING_KEY} string>")
+
+
+def with_json_fields(frame: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the top-level fields of a JSON text as a map; null unless it is exactly one object.
+
+    Strings are decoded, other values stay JSON text, and a repeated key appears repeatedly.
+    """
+    return _with_object(frame, name, text, FIELD_TEXTS)
+
+
 def json_field(fields: str, key: str) -> Column:
     """One value of a map from :func:`with_json_fields`; of repeated keys the last counts."""
     position = F.array_position(F.reverse(F.map_keys(fields)), key).cast("int")
@@ -53,6 +62,7 @@ def json_field(fields: str, key: str) -> Column:
 def mark_lookalike_strings(text: Column | str) -> Column:
     """Put ``_`` at the start of each string value that could pass for a number, array or object.
 
-    The mark lands inside a string, so it never changes whether the text is well-formed.
+    None of the characters looked for can follow a closing quote, so the mark lands inside a string
+    and never changes whether the text is well-formed.
     """
-    return F.regexp_replace(text, r':\s*+"(?=[-0-9\[{\\ ])', "$0_")
+    return F.regexp_replace(text, r':\s*+"(?=[-0-9\[{\\])', "$0_")

@@ -67,7 +67,7 @@ def baseline_errors(examples: DataFrame) -> DataFrame:
 def error_by_borough(
     model: FareModel, examples: DataFrame, locations: DataFrame, boroughs: DataFrame
 ) -> DataFrame:
-    """Per pickup borough, the model's RMSE and bias on the test lots. Unknown places share a row."""
+    """Per pickup borough, the RMSE and bias on the test set. Unknown places share a row."""
     tested = model.score(examples.where(drew(TEST_LOTS))).withColumn("error", prediction_error())
     per_zone = (
         tested.unionByName(examples.where(~drew(TEST_LOTS)), allowMissingColumns=True)
@@ -109,12 +109,13 @@ def learning_curve(spark: SparkSession, booster: Booster) -> DataFrame:
     return local_frame(
         spark,
         rows,
-        "iteration int, n_examples long, train_rmse double, validation_rmse double, is_best boolean",
+        "iteration int, n_examples long, train_rmse double, validation_rmse double,"
+        " is_best boolean",
     )
 
 
 def feature_importance(spark: SparkSession, model: FareModel) -> DataFrame:
-    """Per feature: its splits, their mean drop in squared train error, and its share of the drop."""
+    """Per feature: its splits, their mean drop in squared train error, and its share of all."""
     names = [bins.name for bins in model.binning]
     splits, gains = np.zeros(len(names), int), np.zeros(len(names))
     for tree in model.trees:

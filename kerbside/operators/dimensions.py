@@ -50,10 +50,14 @@ def with_pickup_calendar(facts: DataFrame, times: DataFrame) -> DataFrame:
 
 def label_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Each fact with the names of its zones, boroughs, vendor, rate and payment type."""
-    zones = zones_with_boroughs(dimensions["dim_location"], dimensions["dim_borough"], "left")
+    locations, boroughs = dimensions["dim_location"], dimensions["dim_borough"]
+    # The two are joined one by one: Spark knows the size of each, but would overrate their join.
     for role, column in ROLES.items():
-        names = {f"{role}_zone": "zone_name", f"{role}_borough": "borough_name"}
-        facts = with_labels(facts, column, zones, "location_id", **names)
+        zone = {f"{role}_zone": "zone_name", "_borough_id": "borough_id"}
+        borough = {f"{role}_borough": "borough_name"}
+        facts = with_labels(facts, column, locations, "location_id", **zone)
+        facts = with_labels(facts, "_borough_id", boroughs, "borough_id", **borough)
+        facts = facts.drop("_borough_id")
     facts = with_code_labels(facts, dimensions["dim_vendor"], dimensions["dim_ratecode"])
     return with_labels(
         facts, "payment_type", dimensions["dim_payment"], "payment_id", payment_name="payment_type"

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.numbers import row_hash
 from kerbside.schemas import DROPOFF, FACT_TRIPS, PICKUP, SOURCE_FILE, TRIP_COLUMNS, TRIP_IDENTITY
 
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
 # Numbering broadcasts one offset for each of at most 2**20 hash ranges.
 _MAX_RANGE_BITS = 20
 
@@ -24,6 +26,31 @@ def to_facts(clean_trips: DataFrame) -> DataFrame:
     return clean_trips.select(*TRIP_COLUMNS).distinct().selectExpr(*_FACT_COLUMNS)
 
 
+def with_fingerprint(trips: DataFrame) -> DataFrame:
+    """Add the ``FINGERPRINT`` columns: 128 bits of hash that stand in for the 19 trip columns.
+
+    Among five trillion trips (about 100 TB), the chance that any two different ones share a
+    fingerprint is below 1e-13.
+    """
+    return trips.withColumns(
+        {name: row_hash(TRIP_COLUMNS, seed) for seed, name in enumerate(FINGERPRINT)}
+    )
+
+
+def to_report_facts(clean_trips: DataFrame) -> DataFrame:
+    """The rows of :func:`to_facts`, for a report that uses only a few of their columns.
+
+    Copies are recognised by their fingerprint, so Catalyst can drop the unused columns before the
+    shuffle, whose rows shrink to about a quarter.
+    """
+    return (
+        with_fingerprint(clean_trips)
+        .groupBy(*FINGERPRINT)
+        .agg(*(F.expr(f"min({name}) AS {name}") for name in TRIP_COLUMNS))
+        .selectExpr(*_FACT_COLUMNS)
+    )
+
+
 def to_facts_with_first_file(clean_trips: DataFrame) -> DataFrame:
     """The facts, each with the least name among the files that hold it in ``first_file``."""
     return (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import trip_minutes
+from kerbside.functions.frames import record
 from kerbside.functions.numbers import is_finite
 from kerbside.schemas import PICKUP
 
@@ -53,20 +54,39 @@ def training_examples(clean_trips: DataFrame) -> DataFrame:
 
 def vocabulary(features: DataFrame) -> DataFrame:
     """Each ``category`` of each categorical ``feature``, its ``code`` from 0, and its ``trips``."""
-    in_order = Window.partitionBy("feature").orderBy("category")
+    in_order = Window.partitionBy("feature_no").orderBy("category")
     return (
-        features.unpivot([], list(CATEGORICAL), "feature", "category")
+        features.select(F.posexplode(F.array(*CATEGORICAL)).alias("feature_no", "category"))
         .where("category IS NOT NULL")
-        .groupBy("feature", "category")
+        .groupBy("feature_no", "category")
         .agg(F.count("*").alias("trips"))
-        .select("feature", "category", (F.row_number().over(in_order) - 1).alias("code"), "trips")
+        .select(
+            F.get(F.lit(list(CATEGORICAL)), "feature_no").alias("feature"),
+            "category",
+            (F.row_number().over(in_order) - 1).alias("code"),
+            "trips",
+        )
     )
 
 
 def with_category_codes(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``<feature>_code`` from a :func:`vocabulary`, and count null codes in ``unseen``."""
-    for name in CATEGORICAL:
-        codes = known.where(F.col("feature") == name)
-        rows = rows.join(codes.selectExpr(f"category AS {name}", f"code AS {name}_code"), name, "left")
-    unseen = " + ".join(f"int({name}_code IS NULL)" for name in CATEGORICAL)
-    return rows.withColumn("unseen", F.expr(unseen))
+    """Add ``<feature>_code`` from a :func:`vocabulary`, and count null codes in ``unseen``.
+
+    The cleaning rules admit at most 265 values per feature, so the vocabulary travels as a single
+    value. A join per feature would compute it six times.
+    """
+    categories = {
+        name: F.expr(f"sort_array(collect_list(category) FILTER (WHERE feature = '{name}'))")
+        for name in CATEGORICAL
+    }
+    codes = {
+        f"{name}_code": F.expr(f"int(nullif(array_position(_known.{name}, {name}), 0) - 1)")
+        for name in CATEGORICAL
+    }
+    unseen = " + ".join(f"int({code} IS NULL)" for code in codes)
+    return (
+        rows.withColumn("_known", known.agg(record(**categories)).scalar())
+        .withColumns(codes)
+        .withColumn("unseen", F.expr(unseen))
+        .drop("_known")
+    )

@@ -10,6 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.errors import ChoiceError
 from kerbside.functions.clock import trip_minutes
 from kerbside.schemas import PICKUP
 
@@ -32,7 +33,7 @@ def choose(kind: str, chosen: str | None, known: Collection[str]) -> list[str]:
     if chosen is None:
         return list(known)
     if chosen not in known:
-        raise ValueError(f"unknown {kind} {chosen!r}; choose from {', '.join(known)}")
+        raise ChoiceError(f"unknown {kind} {chosen!r}; choose from {', '.join(known)}")
     return [chosen]
 
 

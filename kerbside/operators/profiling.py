@@ -14,6 +14,7 @@ _COMPLETENESS_GROUPS = {"vendorid": VENDOR_IDS, "ratecodeid": RATE_CODES}
 
 # 2**15 registers give a standard error of about 0.6%.
 _SKETCH_BITS = 15
+_MERGES_PER_FILE = 64
 
 
 def file_audit(trips: DataFrame) -> DataFrame:
@@ -74,22 +75,27 @@ def estimate_warehouse_sizes(clean_trips: DataFrame) -> DataFrame:
     """Estimated facts and time rows per file, and for all files together (null ``source_file``).
 
     Only HyperLogLog sketches are shuffled, and the total is the union of the files' sketches.
+    They are merged in two steps, so that those of a very large file do not meet in one task.
     """
 
-    def sketch(value: Column) -> Column:
-        return F.hll_sketch_agg(value, _SKETCH_BITS)
+    def sketch(hashes: str) -> Column:
+        return F.hll_sketch_agg(hashes, _SKETCH_BITS)
 
     def estimate(sketches: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(sketches, allowDifferentLgConfigK=True))
 
-    per_file = clean_trips.groupBy(SOURCE_FILE).agg(
+    # Hashing comes first because the arguments of a sketch are evaluated without generated code.
+    hashed = clean_trips.withColumns(
+        {"trip": row_hash(TRIP_COLUMNS), "start": F.xxhash64(PICKUP), "end": F.xxhash64(DROPOFF)}
+    ).withColumn("salt", F.spark_partition_id() % _MERGES_PER_FILE)
+    sketched = hashed.groupBy(SOURCE_FILE, "salt").agg(
         F.count("*").alias("clean_rows"),
-        sketch(row_hash(TRIP_COLUMNS)).alias("facts"),
-        F.hll_union(sketch(F.xxhash64(PICKUP)), sketch(F.xxhash64(DROPOFF))).alias("times"),
+        sketch("trip").alias("facts"),
+        F.hll_union(sketch("start"), sketch("end")).alias("times"),
     )
     empty_total = local_frame(clean_trips.sparkSession, [(0,)], "clean_rows long")
     return (
-        per_file.withColumn(SOURCE_FILE, F.explode(F.array(SOURCE_FILE, F.lit(None))))
+        sketched.withColumn(SOURCE_FILE, F.explode(F.array(SOURCE_FILE, F.lit(None))))
         .groupBy(SOURCE_FILE)
         .agg(
             F.sum("clean_rows").alias("clean_rows"),

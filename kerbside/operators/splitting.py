@@ -18,6 +18,10 @@ VALIDATION_LOTS = range(600, 840)
 TRAIN_LOTS = range(840, LOTS)
 NON_TEST_LOTS = range(600, LOTS)
 
+# A backtest is tested on another file, so it needs only a tenth for validation.
+BACKTEST_VALIDATION_LOTS = range(0, 300)
+BACKTEST_TRAIN_LOTS = range(300, LOTS)
+
 _COPIES_PER_CHUNK = 1000
 
 

@@ -1,16 +1,14 @@
-"""Correlations, distributions and samples over whole tables."""
+"""Distributions and samples over whole tables."""
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.frames import one_row_each, record
+from kerbside.functions.frames import record
 from kerbside.functions.numbers import row_hash
 
-AMOUNT_COLUMNS = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount")
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # Prices from here up are typing errors and would squeeze a chart into its first bin.
@@ -20,58 +18,24 @@ PRICE_CEILING = 1000
 _KERNEL_REACH = 10
 
 
-def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson matrix in long form, from one scan.
+def repeatable_sample(rows: DataFrame, size: int, seed: int = 42) -> DataFrame:
+    """A uniform sample of exactly ``size`` of the distinct rows: those with the smallest hashes.
 
-    Each pair uses the rows in which both values are present (neither null nor NaN) and counts
-    them in ``pairs``. The coefficient is null if either column is constant on those rows.
+    A threshold on the hash first thins the table to about twice the sample plus 1000 rows, so
+    hardly anything is shuffled. It is set from an estimate of the distinct rows, which would have
+    to be off by fifty standard errors to affect the result.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    numbers = rows.selectExpr(*(f"nanvl(double({name}), NULL) AS {name}" for name in columns))
-    points = numbers.select(
-        one_row_each(record(pair=no, x=F.col(a), y=F.col(b)) for no, (a, b) in enumerate(pairs))
-    ).where("x IS NOT NULL AND y IS NOT NULL")
-
-    # Rounding can leave a constant column with a tiny variance, so its extremes are compared.
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    half = points.groupBy("pair").agg(
-        F.count("*").alias("pairs"), F.when(both_vary, pearson).alias("pearson")
-    )
-
-    cells = rows.sparkSession.range(1).select(
-        one_row_each(
-            record(column_a=first, column_b=second, pair=no)
-            for no, (a, b) in enumerate(pairs)
-            for first, second in dict.fromkeys([(a, b), (b, a)])
-        )
-    )
-    value = F.col("pearson")
-    is_perfect = (F.col("column_a") == F.col("column_b")) | (F.abs(value) > 1)
-    return cells.join(F.broadcast(half), "pair", "left").select(
-        "column_a",
-        "column_b",
-        F.coalesce("pairs", F.lit(0)).alias("pairs"),
-        F.when(is_perfect, F.signum(value)).otherwise(value).alias("correlation"),
-    )
-
-
-def repeatable_sample(distinct_rows: DataFrame, size: int, seed: int = 42) -> DataFrame:
-    """A uniform sample of exactly ``size`` distinct rows: those with the smallest hashes.
-
-    A plain top-k would take ``size`` rows from every partition to one task. A threshold on the
-    hash first thins the table to about twice the sample plus 1000 rows; the chance that too few
-    pass is below exp(-1000).
-    """
-    columns = distinct_rows.columns
-    total = distinct_rows.agg(F.count("*")).scalar()
-    uniform = F.shiftrightunsigned(row_hash(columns, seed), 11) / 2.0**53
+    # Integers are hashed at full width, so delivered trips and stored facts draw alike.
+    widened = {name: F.col(name).cast("long") for name, kind in rows.dtypes if kind == "int"}
+    draw = F.shiftrightunsigned(row_hash(rows.columns, seed), 11)
+    hashed = rows.withColumns(widened).withColumn("_draw", draw)
+    population = hashed.agg(F.approx_count_distinct("_draw", rsd=0.02)).scalar()
     return (
-        distinct_rows.withColumn("_draw", uniform)
-        .where(F.col("_draw") * total <= 2 * size + 1000)
-        .orderBy("_draw", *columns)
+        hashed.where(F.col("_draw") / 2.0**53 * population <= 2 * size + 1000)
+        .distinct()
+        .orderBy("_draw", *rows.columns)
         .limit(size)
-        .drop("_draw")
+        .to(rows.schema)
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.frames import local_frame
 from kerbside.operators import dashboard, flows, rankings, statistics
-from kerbside.operators.metrics import summarise, summarise_sales
+from kerbside.operators.correlation import AMOUNT_COLUMNS, correlations
+from kerbside.operators.metrics import choose, summarise, summarise_sales
 from kerbside.plans.reporting import log_rows
 from kerbside.runtime import checkpoint, run_concurrently, scratch_folder, write_table
 from kerbside.sources.files import join_path, require_apart
@@ -47,10 +48,10 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, output: str) -> DataF
         "by_time": summarise(facts, "hour", "weekday"),
         "by_route": summarise_sales(facts, *flows.ZONE_PAIR),
         "by_code": summarise_sales(facts, "vendorid", "ratecodeid", "payment_type"),
-        "correlations": statistics.correlations(facts, statistics.AMOUNT_COLUMNS),
+        "correlations": correlations(facts, AMOUNT_COLUMNS),
     }
     with scratch_folder(spark, "dashboard") as folder:
-        by_time, by_route, by_code, correlations = _write_all(spark, scans, folder).values()
+        by_time, by_route, by_code, matrix = _write_all(spark, scans, folder).values()
         zones = dashboard.zone_metrics(by_route, *places)
         pages = {
             "overview": {"kpi_overview": dashboard.kpi_overview(by_time)},
@@ -71,7 +72,7 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, output: str) -> DataF
                 "payment_breakdown": dashboard.payment_breakdown(by_code, tables["dim_payment"]),
             },
             "statistics": {
-                "amount_correlations": correlations,
+                "amount_correlations": matrix,
                 "profit_and_fee_share": dashboard.profit_and_fee_share(by_time),
             },
         }
@@ -119,6 +120,28 @@ def write_exploration_report(spark: SparkSession, warehouse: str, output: str) -
     )
 
 
+def show_metrics(
+    spark: SparkSession, warehouse: str, by: str, metric: str | None = None, role: str | None = None
+) -> DataFrame:
+    """Show the dashboard's metrics by borough, zone, ratecode, vendor or payment.
+
+    ``metric`` picks one of trips, revenue, avg_revenue, tips and avg_tip. For boroughs and zones,
+    ``role`` picks pickup or dropoff.
+    """
+    of_places = {"borough": dashboard.borough_metrics, "zone": dashboard.zone_metrics}
+    of_codes = {
+        "ratecode": dashboard.ratecode_breakdown,
+        "vendor": dashboard.vendor_breakdown,
+        "payment": dashboard.payment_breakdown,
+    }
+    (by,) = choose("dimension", by, of_places | of_codes)
+    tables = Warehouse(spark, warehouse).snapshot()
+    facts = tables["fact_trips"]
+    if by in of_codes:
+        return of_codes[by](facts, tables[f"dim_{by}"], metric)
+    return of_places[by](facts, tables["dim_location"], tables["dim_borough"], role, metric)
+
+
 def store_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replace ``dashboard_summary``, from which the metrics can be sliced without the facts."""
     target = Warehouse(spark, warehouse)
@@ -131,7 +154,9 @@ def write_summary(warehouse: Warehouse, facts: DataFrame, locations: DataFrame)
     return write_table(summary, warehouse.path("dashboard_summary"))
 
 
-def publish_map_layer(spark: SparkSession, warehouse: str, zone_file: str, output: str) -> DataFrame:
+def publish_map_layer(
+    spark: SparkSession, warehouse: str, zone_file: str, output: str
+) -> DataFrame:
     """Write the zone outlines with their pickup figures as GeoJSON features."""
     require_apart(spark, output, warehouse, zone_file)
     tables = Warehouse(spark, warehouse).snapshot()

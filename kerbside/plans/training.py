@@ -12,9 +12,17 @@ from kerbside.model.boosting import boost
 from kerbside.model.evaluation import error_summary, median_absolute_error
 from kerbside.model.fare_model import FareModel
 from kerbside.model.fits import Booster, BoostingParams, Fit
-from kerbside.model.shards import HOLDOUT
+from kerbside.model.shards import HOLDOUT, TRAIN, VALIDATION
 from kerbside.operators.features import TARGET, training_examples, training_features, vocabulary
-from kerbside.operators.splitting import TEST_LOTS, TRAIN_LOTS, VALIDATION_LOTS, drew, with_lots
+from kerbside.operators.splitting import (
+    BACKTEST_TRAIN_LOTS,
+    BACKTEST_VALIDATION_LOTS,
+    TEST_LOTS,
+    TRAIN_LOTS,
+    VALIDATION_LOTS,
+    drew,
+    with_lots,
+)
 from kerbside.plans.reporting import log_rows
 from kerbside.runtime import scratch_folder, write_table
 from kerbside.schemas import SOURCE_FILE
@@ -56,20 +64,18 @@ class Training:
         )
 
 
-def tip_free_fit(params: BoostingParams) -> Fit:
+def tip_free_fit(params: BoostingParams = DEFAULT_PARAMS) -> Fit:
     """Fit on the train set, stop by the validation set, and only score the test set."""
     return Fit(TARGET, params, TRAIN_LOTS, VALIDATION_LOTS, TEST_LOTS)
 
 
-def fit_fare_model(
-    clean_trips: DataFrame, examples_folder: str, params: BoostingParams = DEFAULT_PARAMS
-) -> Training:
+def fit_fare_model(clean_trips: DataFrame, examples_folder: str, fit: Fit) -> Training:
     """Derive and split the examples, keep them in a folder, and fit with early stopping."""
     examples = write_table(with_lots(training_examples(clean_trips)), examples_folder)
     # A category without train rows behaves like an unseen one, so listing it leaks nothing.
     categories = vocabulary(training_features(clean_trips))
-    binning = fit_binning(examples.where(drew(TRAIN_LOTS)), categories)
-    (booster,) = boost(examples, binning, [tip_free_fit(params)])
+    binning = fit_binning(examples.where(drew(fit.train_lots)), categories)
+    (booster,) = boost(examples, binning, [fit])
     return Training(FareModel.of(booster, binning), booster, examples)
 
 
@@ -79,7 +85,7 @@ def train_fare_model(
     """Train the fare model on the clean folder, save it, and report its hold-out error."""
     require_apart(spark, model, clean_folder)
     with scratch_folder(spark, "examples") as folder:
-        training = fit_fare_model(read_clean(spark, clean_folder), folder, params)
+        training = fit_fare_model(read_clean(spark, clean_folder), folder, tip_free_fit(params))
         training.model.save(spark, model)
         report = training.report()
     log_rows(log, "fare model", report)
@@ -100,8 +106,11 @@ def backtest(
 ) -> DataFrame:
     """Write one file's examples as priced by a model that never saw the file; log the error."""
     held_out = F.col(SOURCE_FILE) == source_file
+    fit = Fit(TARGET, params, BACKTEST_TRAIN_LOTS, BACKTEST_VALIDATION_LOTS)
     with scratch_folder(clean_trips.sparkSession, "examples") as folder:
-        model = fit_fare_model(clean_trips.where(~held_out), folder, params).model
+        training = fit_fare_model(clean_trips.where(~held_out), folder, fit)
+    model, sizes = training.model, training.booster.rows
+    log.info("fitted on %d examples and validated on %d", sizes[TRAIN], sizes[VALIDATION])
     priced = write_table(model.score(training_examples(clean_trips.where(held_out))), output)
     log_rows(log, f"backtest on {source_file}", error_summary(priced))
     return priced

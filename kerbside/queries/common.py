@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators.cleaning import keep_clean
-from kerbside.operators.facts import to_facts
+from kerbside.operators.facts import to_facts, to_report_facts
 from kerbside.runtime import new_folder, run_concurrently
 from kerbside.schemas import TRIP_COLUMNS
 from kerbside.sources.clean_folder import write_clean
@@ -20,6 +20,12 @@ def clean_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts, for a query that uses a few of their columns."""
+    return to_report_facts(clean_of(spark, data_dir))
+
+
+def whole_facts_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts, for a query that returns or stores all their columns."""
     return to_facts(clean_of(spark, data_dir))
 
 
@@ -38,7 +44,7 @@ def clean_folder_of(spark: SparkSession, data_dir: str) -> str:
 def reporting_warehouse(spark: SparkSession, data_dir: str) -> str:
     """A new warehouse with the facts and fixed dimensions; no report reads the time dimension."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    tables = {"fact_trips": facts_of(spark, data_dir), **read_dimension_lists(spark, data_dir)}
+    tables = read_dimension_lists(spark, data_dir) | {"fact_trips": whole_facts_of(spark, data_dir)}
     run_concurrently(spark, lambda name: warehouse.replace(name, tables[name]), tables)
     return warehouse.root
 

@@ -2,19 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import dashboard, statistics
-from kerbside.operators.statistics import AMOUNT_COLUMNS
+from kerbside.operators import dashboard
+from kerbside.operators.correlation import AMOUNT_COLUMNS, correlations
+from kerbside.operators.facts import to_facts
+from kerbside.operators.statistics import repeatable_sample
 from kerbside.plans import reports
 from kerbside.queries.common import (
     FACTS,
     FIVE_METRICS,
     MINUTES,
     PLACES,
+    clean_of,
     facts_of,
     places_of,
     reporting_warehouse,
 )
 from kerbside.runtime import new_folder
+from kerbside.schemas import TRIP_COLUMNS
 from kerbside.sources.tables import read_table
 from kerbside.sources.warehouse import Warehouse
 
@@ -191,7 +195,7 @@ def correlations_sql(rows: str, columns: dict[str, str]) -> str:
 
 def amount_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of passengers, distance, fare, tip and total over all facts."""
-    return statistics.correlations(facts_of(spark, data_dir), AMOUNT_COLUMNS)
+    return correlations(facts_of(spark, data_dir), AMOUNT_COLUMNS)
 
 
 AMOUNT_CORRELATIONS_SQL = (
@@ -201,8 +205,13 @@ AMOUNT_CORRELATIONS_SQL = (
 
 def correlation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts of 5000 facts, drawn fairly and repeatably, for the quick correlation view."""
-    sample = statistics.repeatable_sample(facts_of(spark, data_dir), QUICK_VIEW_ROWS)
-    return sample.select(*AMOUNT_COLUMNS)
+    trips = clean_of(spark, data_dir).select(*TRIP_COLUMNS)
+    return to_facts(repeatable_sample(trips, QUICK_VIEW_ROWS)).select(*AMOUNT_COLUMNS)
+
+
+def sampled_amount_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quick correlation view itself: the matrix of the amounts over that sample."""
+    return correlations(correlation_sample(spark, data_dir), AMOUNT_COLUMNS)
 
 
 def profit_and_fee_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +222,8 @@ def profit_and_fee_share(spark: SparkSession, data_dir: str) -> DataFrame:
 PROFIT_AND_FEE_SHARE_SQL = f"""
 WITH {FACTS},
 charged AS (
-    SELECT total_amount, mta_tax + improvement_surcharge + congestion_surcharge + airport_fee AS fees
+    SELECT total_amount,
+        mta_tax + improvement_surcharge + congestion_surcharge + airport_fee AS fees
     FROM facts)
 SELECT avg(total_amount) AS avg_total, avg(total_amount - fees) AS avg_net,
     100 - 100 * avg_net / avg_total AS fee_share_pct

@@ -31,7 +31,8 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AMOUNT_HISTOGRAM_SQL = f"""
 WITH {_PRICES},
-binned AS (SELECT x, if(lo = hi, 0, least(floor((x - lo) / (hi - lo) * 50), 49)) AS own FROM prices),
+binned AS (
+    SELECT x, if(lo = hi, 0, least(floor((x - lo) / (hi - lo) * 50), 49)) AS own FROM prices),
 bins AS (SELECT lo, hi, unnest(range(50))::INT AS bin FROM (SELECT DISTINCT lo, hi FROM prices))
 SELECT bin, lo + bin * (hi - lo) / 50 AS bin_start, lo + (bin + 1) * (hi - lo) / 50 AS bin_end,
     count(x) AS trips

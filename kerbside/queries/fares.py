@@ -24,7 +24,8 @@ def saved_model(spark: SparkSession, data_dir: str) -> str:
         return location
     location = new_folder(spark, "fare-model")
     with scratch_folder(spark, "examples") as folder:
-        training.fit_fare_model(clean_of(spark, data_dir), folder).model.save(spark, location)
+        fitted = training.fit_fare_model(clean_of(spark, data_dir), folder, training.tip_free_fit())
+    fitted.model.save(spark, location)
     return location
 
 

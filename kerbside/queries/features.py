@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.model.evaluation import baseline_errors
 from kerbside.operators import features
 from kerbside.operators.cleaning import keep_realistic
+from kerbside.operators.correlation import correlations
 from kerbside.operators.features import CATEGORICAL, CORRELATED_FEATURES
 from kerbside.operators.score_requests import check_distinct_requests, count_verdicts
 from kerbside.operators.splitting import split_name, with_lots
-from kerbside.operators.statistics import correlations
 from kerbside.plans.cleaning import narrow_to_realistic
 from kerbside.plans.scoring import validate_requests
 from kerbside.queries.common import CLEAN, MINUTES, clean_of
@@ -132,7 +132,8 @@ faults AS (
         WHEN if(field IN ('duration', 'trip_distance'), kind <> 'DOUBLE', kind NOT LIKE '%BIGINT')
             THEN 'type'
         WHEN NOT CASE field WHEN 'hour' THEN v BETWEEN 0 AND 23 WHEN 'day' THEN v BETWEEN 0 AND 6
-            WHEN 'PULocationID' THEN v BETWEEN 1 AND 265 WHEN 'DOLocationID' THEN v BETWEEN 1 AND 265
+            WHEN 'PULocationID' THEN v BETWEEN 1 AND 265
+            WHEN 'DOLocationID' THEN v BETWEEN 1 AND 265
             WHEN 'passenger_count' THEN v BETWEEN 1 AND 7 WHEN 'VendorID' THEN v IN (1, 2)
             WHEN 'RatecodeID' THEN v BETWEEN 1 AND 5 OR v = 99 ELSE v >= 0 END THEN 'range'
         END AS fault

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import quotes
+from kerbside.operators.routes import with_route_metrics
 from kerbside.operators.spatial import ZoneIndex
 from kerbside.queries.common import FACTS, facts_of
 from kerbside.queries.exploration import ZONE_PAIR_SUMMARY_SQL
@@ -53,7 +54,8 @@ rings AS (
     FROM polygons),
 edges AS (
     SELECT * EXCLUDE (a, b), a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2
-    FROM (SELECT * EXCLUDE (ring), unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b FROM rings)),
+    FROM (
+        SELECT * EXCLUDE (ring), unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b FROM rings)),
 rays AS (
     SELECT quote_id, endpoint, feature_no, polygon_no, ring_no,
         count(*) FILTER ((y1 > y) <> (y2 > y) AND x - x1 < (x2 - x1) * (y - y1) / (y2 - y1)) % 2 = 1
@@ -75,8 +77,7 @@ FROM points LEFT JOIN winners USING (quote_id, endpoint) LEFT JOIN shapes USING
 
 def route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The miles and minutes of each stored routing response, null where the call failed."""
-    routes = quotes.with_route_metrics(read_table(spark, data_dir, "route_responses"))
-    return routes.drop("fetched_at")
+    return with_route_metrics(read_table(spark, data_dir, "route_responses")).drop("fetched_at")
 
 
 ROUTES = """
@@ -117,7 +118,8 @@ ends AS (
 assembled AS (
     SELECT quote_id, trip_hour AS hour, try(trip_day - 1) AS day,
         if(manual_mode, manual_duration, coalesce(duration_minutes, 0)) AS duration,
-        pulocationid, dolocationid, passenger_count::BIGINT AS passenger_count, ratecodeid, vendorid,
+        pulocationid, dolocationid, passenger_count::BIGINT AS passenger_count,
+        ratecodeid, vendorid,
         if(manual_mode, manual_distance, coalesce(distance_miles, 0)) AS trip_distance,
         CASE WHEN manual_mode THEN 'manual' WHEN response_id NOTNULL THEN 'route' ELSE 'none' END
             AS route_source

@@ -43,8 +43,8 @@ class Database:
         """Replace a table's content. An existing table keeps its indexes and grants if it can."""
         if self._holds_only_finite_numbers:
             rows = _set_aside_non_finite(rows)
-        defaults = {"truncate": "true", "batchsize": "10000", "numPartitions": str(self.connections)}
-        rows.write.jdbc(self.url, table, "overwrite", defaults | dict(self.options))
+        writer = rows.write.options(truncate=True, batchsize=10_000, numPartitions=self.connections)
+        writer.jdbc(self.url, table, "overwrite", dict(self.options))
 
     def read(self, table: str, schema: StructType, split_on: str, values: range) -> DataFrame:
         """Read a table in parallel, split by an integer column that mostly lies in ``values``."""

@@ -32,6 +32,7 @@ FIRST_FILE = "first_file"
 _DECLARED = {**WAREHOUSE_TABLES, "load_log": LOAD_LOG}
 _PARTITION_TIME = {"fact_trips": PICKUP, "dim_time": "full_datetime"}
 _NULL_MONTH = f"{MONTH}=__HIVE_DEFAULT_PARTITION__"
+_STATE_FILE = "_state.json"
 
 
 @dataclass(frozen=True)
@@ -71,16 +72,16 @@ class Warehouse:
         return {table: self.read(table) for table in WAREHOUSE_TABLES}
 
     def require_complete(self) -> None:
-        state = read_marker(self.spark, self.path("_state.json"))
-        if state and not state["complete"]:
+        state = self.path(_STATE_FILE)
+        if exists(self.spark, state) and read_marker(self.spark, state) != {"complete": True}:
             raise InputError(f"the last load of {self.root} did not finish; run it again")
 
     @contextmanager
     def reloading(self) -> Iterator[None]:
         """Mark the warehouse as incomplete until the block has run to its end."""
-        write_marker(self.spark, self.path("_state.json"), {"complete": False})
+        write_marker(self.spark, self.path(_STATE_FILE), {"complete": False})
         yield
-        write_marker(self.spark, self.path("_state.json"), {"complete": True})
+        write_marker(self.spark, self.path(_STATE_FILE), {"complete": True})
 
     def replace(self, table: str, rows: DataFrame) -> None:
         self._write(table, rows, "overwrite")

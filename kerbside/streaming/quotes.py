@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kerbside.operators.quotes import timely_responses, with_route_metrics
+from kerbside.operators.routes import timely_responses, with_route_metrics
 from kerbside.schemas import QUOTE_REQUESTS, ROUTE_RESPONSES
 from kerbside.sources.files import join_path
 from kerbside.streaming.base import (

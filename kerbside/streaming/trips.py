@@ -24,13 +24,14 @@ def follow_and_clean(
     them with Spark, which honours the sink's log, and do not let a batch job write to them.
     """
     trips = read_trip_files(spark, raw, pace)
-    sinks = {
-        "clean": (keep_clean(trips), clean_folder),
-        "quarantine": (keep_rejected(trips), quarantine),
-    }
+
+    def append(name: str, rows: DataFrame, folder: str) -> StreamingQuery:
+        writer = rows.writeStream.format("parquet").option("path", folder)
+        return start(writer, join_path(progress, name), pace)
+
     return [
-        start(rows.writeStream.format("parquet").option("path", to), join_path(progress, name), pace)
-        for name, (rows, to) in sinks.items()
+        append("clean", keep_clean(trips), clean_folder),
+        append("quarantine", keep_rejected(trips), quarantine),
     ]
 
 

@@ -84,6 +84,16 @@ def test_a_breakdown_comes_in_the_order_of_the_picked_metric(spark, small_dir, b
         breakdown(spark, small_dir, "sum(total_amount)")
 
 
+def test_metrics_are_picked_from_the_warehouse_by_dimension(spark, warehouse, awkward_dir):
+    by_zone = reports.show_metrics(spark, warehouse, "zone", "tips", "pickup")
+    everything = dashboard.zone_metrics(spark, awkward_dir)
+    assert_same_rows(by_zone, everything.where("role = 'pickup'").select(by_zone.columns))
+    by_payment = reports.show_metrics(spark, warehouse, "payment")
+    assert_matches_sql(by_payment, dashboard.PAYMENT_BREAKDOWN_SQL, awkward_dir)
+    with pytest.raises(ValueError, match="unknown dimension"):
+        reports.show_metrics(spark, warehouse, "time")
+
+
 def test_an_unknown_role_is_refused(spark, small_dir):
     with pytest.raises(ValueError, match="unknown role"):
         dashboard.borough_metrics(spark, small_dir, role="pulocationid")

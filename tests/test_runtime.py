@@ -4,7 +4,9 @@ import pytest
 
 from kerbside import cli
 from kerbside.errors import ConfigurationError
+from kerbside.queries.dashboard import TRIPS_BY_HOUR_SQL
 from kerbside.runtime import CHECKPOINT_SETTING, new_folder, scratch_folder, shared_folder
+from tests.comparing import assert_matches_sql
 from tests.samples import FEBRUARY, JANUARY, metered_trips, write_file
 
 
@@ -13,9 +15,14 @@ def configure(spark, monkeypatch):
     """Pretend that the session was started with another shared folder; it cannot be changed."""
     shared_folder(spark)
     get = spark.conf.get
-    return lambda folder: monkeypatch.setattr(
-        spark.conf, "get", lambda key, *rest: folder if key == CHECKPOINT_SETTING else get(key, *rest)
-    )
+
+    def use(folder):
+        def get_with_folder(key, *default):
+            return folder if key == CHECKPOINT_SETTING else get(key, *default)
+
+        monkeypatch.setattr(spark.conf, "get", get_with_folder)
+
+    return use
 
 
 def test_work_goes_to_the_configured_folder_and_only_scratch_is_removed(spark, configure, tmp_path):
@@ -46,21 +53,28 @@ def test_every_command_explains_itself(command, capsys):
 def test_commands_take_files_to_an_answer_and_a_model(spark, tmp_path, awkward_dir, capsys):
     for name in (JANUARY, FEBRUARY):
         write_file(tmp_path / "source" / name, metered_trips(150))
-    source, raw, clean, warehouse, model, progress = (
-        str(tmp_path / name) for name in ("source", "raw", "clean", "warehouse", "model", "progress")
-    )
+    names = ("source", "raw", "clean", "warehouse", "model", "progress")
+    source, raw, clean, warehouse, model, progress = (str(tmp_path / name) for name in names)
     for command in (
         ["land", "--source", source, "--raw-store", raw, "--years", "2025", "--months", "1-3"],
         ["clean", "--raw", raw, "--clean-folder", clean],
         ["create", "--lists-folder", awkward_dir, "--warehouse", warehouse],
         ["follow-load", "--raw", raw, "--warehouse", warehouse, "--progress", progress],
-        ["train", "--clean-folder", clean, "--model", model, "--max-trees", "2", "--max-depth", "2"],
+        ["train", "--clean-folder", clean, "--model", model, "--max-trees=2", "--max-depth=2"],
         ["sql", "--warehouse", warehouse, "--sql", "SELECT count(*) || ' facts' FROM fact_trips"],
     ):
         assert cli.main(command) == 0
     assert "150 facts" in capsys.readouterr().out
 
 
+def test_a_ready_made_query_runs_by_name(spark, tmp_path, awkward_dir, capsys):
+    command = ["query", "--data-dir", awkward_dir, "--output", str(tmp_path), "--name"]
+    assert cli.main([*command, "trips_by_hour"]) == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), TRIPS_BY_HOUR_SQL, awkward_dir)
+    assert cli.main([*command, "facts_of"]) == 1
+    assert "unknown query 'facts_of'; choose from clean_trips" in capsys.readouterr().err
+
+
 def test_a_failure_gives_a_message_and_an_exit_code(spark, tmp_path, capsys):
     assert cli.main(["summary", "--warehouse", str(tmp_path / "nothing")]) == 1
     assert "there is no warehouse" in capsys.readouterr().err

@@ -9,22 +9,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.functions.frames import local_frame
+from kerbside.operators.correlation import AMOUNT_COLUMNS, correlations
 from kerbside.operators.medians import exact_medians
 from kerbside.operators.statistics import (
-    AMOUNT_COLUMNS,
     QUANTILES,
     approximate_quantiles,
-    correlations,
     count_values,
     density_curve,
     histogram,
     repeatable_sample,
 )
 from kerbside.queries.common import clean_of, facts_of
-from kerbside.queries.dashboard import correlation_sample
+from kerbside.queries.dashboard import (
+    AMOUNT_CORRELATIONS_SQL,
+    correlation_sample,
+    sampled_amount_correlations,
+)
 from kerbside.queries.exploration import approx_amount_quantiles, zone_flow_steady_state
 from kerbside.queries.quality import approx_warehouse_sizes
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 ALL_TABLES = ["medium_dir", "awkward_dir", "empty_dir"]
 
@@ -80,11 +83,27 @@ def test_the_sample_is_fair_and_ignores_row_order(spark, medium_dir):
             assert abs(np.mean(drawn <= threshold) - np.mean(everyone <= threshold)) < 0.04
 
 
+def test_the_sample_ignores_further_copies_of_a_row(spark):
+    rows = spark.range(50_000)
+    swamped = rows.union(spark.range(100_000).select(F.col("id") % 3))
+    assert_same_rows(repeatable_sample(swamped, 200), repeatable_sample(rows, 200))
+
+
+def test_the_quick_view_is_the_correlation_of_the_sample(spark, medium_dir):
+    expected = correlation_sample(spark, medium_dir).toPandas().corr().stack()
+    assert_same_rows(
+        sampled_amount_correlations(spark, medium_dir).drop("pairs"),
+        [(*pair, float(value)) for pair, value in expected.items()],
+    )
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_a_table_smaller_than_the_sample_is_taken_whole(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     everything = facts_of(spark, data_dir).select(*AMOUNT_COLUMNS)
     assert_same_rows(correlation_sample(spark, data_dir), everything)
+    quick_view = sampled_amount_correlations(spark, data_dir)
+    assert_matches_sql(quick_view, AMOUNT_CORRELATIONS_SQL, data_dir)
 
 
 def nan_last(value):

@@ -1,4 +1,5 @@
 import json
+import math
 from datetime import datetime
 
 import pytest
@@ -8,12 +9,12 @@ from kerbside.errors import ConfigurationError, InputError, WriteError
 from kerbside.operators import dashboard
 from kerbside.operators.cleaning import keep_clean
 from kerbside.operators.dimensions import with_pickup_calendar
-from kerbside.operators.facts import time_dimension, to_facts, with_serial_id
+from kerbside.operators.facts import time_dimension, to_facts, to_report_facts, with_serial_id
 from kerbside.plans import build, loading
 from kerbside.plans.dimensions import create_warehouse
 from kerbside.queries.common import clean_of, facts_of
 from kerbside.queries.warehouse import LOAD_LOG_SQL
-from kerbside.schemas import WAREHOUSE_TABLES
+from kerbside.schemas import TRIP_COLUMNS, TRIPS, WAREHOUSE_TABLES
 from kerbside.sources.tables import table_path
 from kerbside.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -97,6 +98,24 @@ def test_a_merge_reads_only_the_months_that_it_touches(spark, warehouse, tmp_pat
     assert warehouse.read_stored("fact_trips", [202501]).count() == 2
 
 
+def test_a_merge_does_not_open_files_that_are_loaded_already(spark, warehouse, tmp_path):
+    raw = tmp_path / "raw"
+    write_file(raw / JANUARY, [trip()], TRIPS)
+    loading.merge_new_files(spark, str(raw), warehouse.root)
+    (raw / JANUARY).write_text("deliberately corrupted, so that reading it would fail")
+    write_file(raw / FEBRUARY, [trip(), trip(minutes=5)], TRIPS)
+    log = loading.merge_new_files(spark, str(raw), warehouse.root)
+    assert rows_of(log) == [(JANUARY, 1, 1, 1, 2, 1), (FEBRUARY, 2, 2, 1, 1, 2)]
+
+
+def test_fingerprints_tell_apart_exactly_the_trips_that_differ(spark):
+    moved_null = [trip(extra=None, mta_tax=1.0), trip(extra=1.0, mta_tax=None)]
+    alike = [trip(extra=value) for value in (0.0, -0.0, math.nan, -math.nan)]
+    one_change_each = [trip(**{name: None}) for name in TRIP_COLUMNS]
+    trips = frame(spark, awkward_trips() + moved_null + alike + one_change_each).repartition(3)
+    assert_same_rows(to_report_facts(trips), to_facts(trips))
+
+
 def test_repeating_a_backfill_adds_nothing(spark, warehouse, tmp_path):
     loading.reload_facts(warehouse, frame(spark, [trip(airport_fee=None)]))
     older = [trip(), trip(datetime(2024, 8, 1))]
@@ -146,7 +165,8 @@ def test_a_stopped_build_resumes_without_redoing_stages(spark, tmp_path, awkward
     for _ in build.STAGES:
         with pytest.raises(InterruptedError):
             build.build_from_file(spark, str(config_file))
-    sizes = {row.dataset: row[1:] for row in build.build_from_file(spark, str(config_file)).collect()}
+    stored = build.build_from_file(spark, str(config_file))
+    sizes = {row.dataset: row[1:] for row in stored.collect()}
 
     assert started == [name for name in build.STAGES for _ in range(2)]
     assert [sizes[name] for name in ("raw", "clean", "fact_trips", "dim_time", "dim_vendor")] == [

@@ -121,7 +121,9 @@ def first_containing(polygons, x, y):
 def star(draw, x, y, radius):
     angles = sorted(draw.uniform(0, math.tau) for _ in range(9))
     reaches = [draw.uniform(radius / 2, radius) for _ in angles]
-    ring = [[round(x + r * math.cos(a)), round(y + r * math.sin(a))] for a, r in zip(angles, reaches)]
+    ring = [
+        [round(x + r * math.cos(a)), round(y + r * math.sin(a))] for a, r in zip(angles, reaches)
+    ]
     return [*ring, ring[0]][:: draw.choice([1, -1])]
 
 
