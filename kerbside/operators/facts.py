@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.numbers import row_hash
-from kerbside.schemas import DROPOFF, FACT_TRIPS, PICKUP, SOURCE_FILE, TRIP_COLUMNS, TRIP_IDENTITY
+from kerbside.schemas import (
+    DROPOFF,
+    FACT_TRIPS,
+    FIRST_FILE,
+    PICKUP,
+    SOURCE_FILE,
+    TRIP_COLUMNS,
+    TRIP_IDENTITY,
+)
 
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
@@ -55,8 +63,8 @@ def to_facts_with_first_file(clean_trips: DataFrame) -> DataFrame:
     """The facts, each with the least name among the files that hold it in ``first_file``."""
     return (
         clean_trips.groupBy(*TRIP_IDENTITY)
-        .agg(F.min(SOURCE_FILE).alias("first_file"))
-        .selectExpr(*_FACT_COLUMNS, "first_file")
+        .agg(F.min(SOURCE_FILE).alias(FIRST_FILE))
+        .selectExpr(*_FACT_COLUMNS, FIRST_FILE)
     )
 
 

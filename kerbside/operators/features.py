@@ -1,6 +1,6 @@
 """The inputs and targets of the fare model, and the vocabulary of its categorical features."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import trip_minutes
@@ -28,6 +28,9 @@ TARGET = "final_amount"
 
 _SHARED_RIDE_RATE, _UNSTATED_RATE = 6, 99
 
+# Ranges that are 18% wide, which keeps the passenger counts up to 7 apart.
+_DRIFT_RANGES_PER_FACTOR_E = 6
+
 
 def study_features(trips: DataFrame) -> DataFrame:
     """The features of each trip with both targets, ``total_amount`` and the tip-free one."""
@@ -90,3 +93,37 @@ def with_category_codes(rows: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("unseen", F.expr(unseen))
         .drop("_known")
     )
+
+
+def feature_drift(learned: DataFrame, asked: DataFrame) -> DataFrame:
+    """Per feature, how far the rows that a model is asked about lie from those it learned from.
+
+    Values are counted per category, or per range for a numeric feature. ``shift`` is the share of
+    asked rows that would have to move for both to be distributed alike (the total variation
+    distance). ``unseen_share`` is the share of them in a category or range without learned rows.
+    """
+
+    def bucket(name: str) -> Column:
+        if name in CATEGORICAL:
+            return F.col(name)
+        return F.when(is_finite(name), F.floor(F.log1p(name) * _DRIFT_RANGES_PER_FACTOR_E))
+
+    def bucketed(rows: DataFrame, is_asked: bool) -> DataFrame:
+        buckets = F.posexplode(F.array(*map(bucket, FEATURES))).alias("feature_no", "bucket")
+        return rows.select(buckets, F.lit(is_asked).alias("is_asked"))
+
+    def share(condition: Column) -> Column:
+        rows = F.count_if(condition)
+        return F.try_divide(rows, F.sum(rows).over(Window.partitionBy("feature_no")))
+
+    return (
+        bucketed(learned, is_asked=False)
+        .unionByName(bucketed(asked, is_asked=True))
+        .groupBy("feature_no", "bucket")
+        .agg(share(~F.col("is_asked")).alias("learned"), share(F.col("is_asked")).alias("asked"))
+        .groupBy(F.get(F.lit(list(FEATURES)), "feature_no").alias("feature"))
+        .agg(
+            F.expr("sum(abs(asked - learned)) / 2 AS shift"),
+            F.expr("sum(asked * int(learned = 0)) AS unseen_share"),
+        )
+    )

@@ -6,7 +6,7 @@ from kerbside.model.evaluation import baseline_errors
 from kerbside.operators import features
 from kerbside.operators.cleaning import keep_realistic
 from kerbside.operators.correlation import correlations
-from kerbside.operators.features import CATEGORICAL, CORRELATED_FEATURES
+from kerbside.operators.features import CATEGORICAL, CORRELATED_FEATURES, FEATURES
 from kerbside.operators.score_requests import check_distinct_requests, count_verdicts
 from kerbside.operators.splitting import split_name, with_lots
 from kerbside.plans.cleaning import narrow_to_realistic
@@ -157,11 +157,15 @@ REQUEST_FAULTS_SQL = f"""
 WITH {_PAYLOADS} SELECT status, field, count(*) AS requests FROM verdicts GROUP BY ALL"""
 
 
+def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    checked = check_distinct_requests(read_table(spark, data_dir, "score_requests"))
+    return checked.where("status = 'ok'")
+
+
 def encode_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid requests in the codes of the training vocabulary, unseen categories counted."""
-    checked = check_distinct_requests(read_table(spark, data_dir, "score_requests"))
     vocabulary = distinct_category_values(spark, data_dir)
-    encoded = features.with_category_codes(checked.where("status = 'ok'"), vocabulary)
+    encoded = features.with_category_codes(_valid_requests(spark, data_dir), vocabulary)
     return encoded.select("request_id", *(f"{name}_code" for name in CATEGORICAL), "unseen")
 
 
@@ -173,3 +177,26 @@ SELECT request_id,
 FROM verdicts JOIN given USING (request_id)
 LEFT JOIN known ON feature = lower(given.field) AND category = v
 WHERE status = 'ok' GROUP BY request_id"""
+
+
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how far the valid scoring requests lie from what the model is trained on."""
+    learned = training_features(spark, data_dir)
+    return features.feature_drift(learned, _valid_requests(spark, data_dir))
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH {_PAYLOADS},
+seen AS (
+    SELECT unnest({list(FEATURES)}) AS feature, unnest([{", ".join(FEATURES)}]) AS v, 0 AS asked
+    FROM ({TRAINING_FEATURES_SQL})
+    UNION ALL SELECT lower(given.field), v, 1
+    FROM verdicts JOIN given USING (request_id) WHERE status = 'ok'),
+shares AS (
+    SELECT feature, sum(asked) / nullif(sum(sum(asked)) OVER own, 0) AS p,
+        sum(1 - asked) / nullif(sum(sum(1 - asked)) OVER own, 0) AS q
+    FROM seen
+    GROUP BY feature, if(feature IN {CATEGORICAL}, v, if(isfinite(v), floor(6 * ln(1 + v)), NULL))
+    WINDOW own AS (PARTITION BY feature))
+SELECT feature, sum(abs(p - q)) / 2 AS shift, sum(p * (q = 0)::INT) AS unseen_share
+FROM shares GROUP BY feature"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.operators import constraints, facts, profiling
+from kerbside.operators import constraints, facts, profiling, reconciliation
 from kerbside.queries.common import CLEAN, FACTS, IS_CLEAN, TIMES, TRIP_LIST, clean_of, raw_of
 from kerbside.schemas import TRIP_COLUMNS
 from kerbside.sources.tables import read_dimension_lists
@@ -40,6 +40,53 @@ SELECT {TRIP_LIST}, count(*) AS copies, count(DISTINCT source_file) AS files,
 FROM clean GROUP BY ALL HAVING count(*) > 1"""
 
 
+def refunded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips that a negated copy cancels, but that still count towards revenue."""
+    return reconciliation.refunded_rides(raw_of(spark, data_dir))
+
+
+_RIDE = ", ".join(reconciliation.RIDE)
+
+REFUNDED_TRIPS_SQL = f"""
+WITH {CLEAN},
+charged AS (SELECT {_RIDE}, total_amount AS amount, count(*) AS charges FROM clean GROUP BY ALL),
+negated AS (
+    SELECT {_RIDE}, -total_amount AS amount, count(*) AS refunds
+    FROM raw_trips WHERE total_amount < 0 GROUP BY ALL)
+SELECT * FROM charged NATURAL JOIN negated"""
+
+
+def corrected_tip_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips that came again with another tip, and that loading therefore keeps twice."""
+    return reconciliation.retipped_rides(clean_of(spark, data_dir))
+
+
+CORRECTED_TIP_TRIPS_SQL = f"""
+WITH {CLEAN}
+SELECT {_RIDE}, fare_amount, count(*) AS deliveries,
+    min(tip_amount) AS lowest_tip, max(tip_amount) AS highest_tip
+FROM clean GROUP BY ALL HAVING count(DISTINCT tip_amount) > 1"""
+
+
+def total_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file and vendor, how many clean totals are not the sum of their parts, and by what."""
+    return reconciliation.reconcile_totals(clean_of(spark, data_dir))
+
+
+RECONCILED_TOTALS_SQL = f"""
+WITH {CLEAN},
+gaps AS (
+    SELECT source_file, vendorid,
+        total_amount - (fare_amount + extra + mta_tax + tip_amount + tolls_amount
+            + improvement_surcharge + congestion_surcharge + airport_fee) AS gap,
+        if(isfinite(gap), abs(gap) >= 0.005, NULL) AS differs
+    FROM clean)
+SELECT source_file, vendorid, count(*) FILTER (NOT differs) AS matching,
+    count(*) FILTER (differs) AS differing, count(*) FILTER (differs IS NULL) AS unchecked,
+    coalesce(sum(gap) FILTER (differs), 0) AS unexplained
+FROM gaps GROUP BY ALL"""
+
+
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the uncleaned rows offered to each warehouse table have unique, filled keys."""
     raw = raw_of(spark, data_dir)

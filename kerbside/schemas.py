@@ -9,6 +9,11 @@ PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 SOURCE_FILE = "source_file"
 
+# Bookkeeping columns of stored tables: the month that partitions them, as a number such as 202511,
+# and the delivery whose merge inserted a row.
+MONTH = "year_month"
+FIRST_FILE = "first_file"
+
 # Codes that a meter may send. Zone 264 stands for "not recorded", 265 for "beyond the city".
 VENDOR_IDS = (1, 2, 6, 7)
 RATE_CODES = (1, 2, 3, 4, 5, 6, 99)

@@ -2,7 +2,7 @@
 
 The two tables that grow, ``fact_trips`` and ``dim_time``, carry two bookkeeping columns that
 :meth:`Warehouse.read` hides. ``year_month`` partitions them, so a merge reads only the months
-that it touches. ``first_file`` names the delivery whose merge inserted the row.
+that it touches. ``first_file`` names the delivery whose logged merge inserted the row.
 One job at a time may write to a warehouse.
 """
 
@@ -21,14 +21,11 @@ from kerbside.errors import InputError, WriteError
 from kerbside.functions.clock import year_month
 from kerbside.functions.frames import local_frame
 from kerbside.runtime import read_if_present, run_concurrently
-from kerbside.schemas import LOAD_LOG, PICKUP, WAREHOUSE_TABLES, extended
+from kerbside.schemas import FIRST_FILE, LOAD_LOG, MONTH, PICKUP, WAREHOUSE_TABLES, extended
 from kerbside.sources.files import exists, join_path, read_marker, write_marker
 
 log = logging.getLogger(__name__)
 
-MONTH = "year_month"
-FIRST_FILE = "first_file"
-
 _DECLARED = {**WAREHOUSE_TABLES, "load_log": LOAD_LOG}
 _PARTITION_TIME = {"fact_trips": PICKUP, "dim_time": "full_datetime"}
 _NULL_MONTH = f"{MONTH}=__HIVE_DEFAULT_PARTITION__"

@@ -5,17 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from kerbside.operators.partners import partners_by_id
 from kerbside.operators.routes import timely_responses, with_route_metrics
 from kerbside.schemas import QUOTE_REQUESTS, ROUTE_RESPONSES
 from kerbside.sources.files import join_path
-from kerbside.streaming.base import (
-    DRAIN,
-    BatchTable,
-    Pace,
-    for_each_batch,
-    read_files,
-    within_range_of,
-)
+from kerbside.streaming.base import DRAIN, BatchTable, Pace, for_each_batch, read_files
 
 
 def _matches(spark: SparkSession, output: str) -> BatchTable:
@@ -47,7 +41,7 @@ def follow_and_match(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         new = arrivals.write(batch, batch_id)
-        earlier = arrivals.read(before=batch_id).where(within_range_of(new, "quote_id"))
+        earlier = partners_by_id(arrivals.read(before=batch_id), new, "quote_id")
         all_enquiries = new.unionByName(earlier).where(is_enquiry)
         for_new_answers = timely_responses(all_enquiries, new.where(~is_enquiry))
         for_old_answers = timely_responses(new.where(is_enquiry), earlier.where(~is_enquiry))

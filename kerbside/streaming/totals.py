@@ -1,19 +1,19 @@
 """Running totals over arriving trip files, kept in stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.functions.clock import hour_start, year_month
 from kerbside.operators.cleaning import keep_clean
 from kerbside.operators.dashboard import borough_hour_metrics
-from kerbside.operators.metrics import summarise_sales
-from kerbside.plans.loading import merge_trips
-from kerbside.runtime import read_if_present, write_table
-from kerbside.schemas import PICKUP
+from kerbside.operators.facts import FINGERPRINT, with_fingerprint
+from kerbside.operators.metrics import SALES_MEASURES, summarise_sales, with_measures
+from kerbside.operators.partners import month_sizes, partners_by_month
+from kerbside.runtime import read_if_present, scratch_folder, write_table
+from kerbside.schemas import MONTH, PICKUP
 from kerbside.sources.files import join_path
 from kerbside.sources.tables import read_table
-from kerbside.sources.warehouse import MONTH, Warehouse
 from kerbside.streaming.base import DRAIN, BatchTable, Pace, for_each_batch, read_trip_files
 
 _BOROUGH_HOURS = (
@@ -23,10 +23,13 @@ _BOROUGH_HOURS = (
 _ZONE_HOURS = "window_start timestamp_ntz, pulocationid int, trips long, revenue double"
 
 
+def _by_month(rows: DataFrame) -> DataFrameWriter:
+    return rows.hint("rebalance", MONTH).write.partitionBy(MONTH)
+
+
 def _replace_months(rows: DataFrame, location: str) -> None:
     """Replace those months of a stored table for which there are rows."""
-    writer = rows.hint("rebalance", MONTH).write.partitionBy(MONTH)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
+    _by_month(rows).option("partitionOverwriteMode", "dynamic").parquet(location, "overwrite")
 
 
 def follow_borough_hours(
@@ -34,15 +37,30 @@ def follow_borough_hours(
 ) -> list[StreamingQuery]:
     """Keep the five metrics per pickup borough and hour of the day current in ``<output>/totals``.
 
-    A trip counts once however often it is delivered, so the distinct trips are kept as well. The
-    months that a batch touches are summed again from them, which a replay cannot double.
+    A trip counts once however often it is delivered, so a ledger keeps the fingerprint and the
+    measures of each. The months that a batch touches are summed again from the ledger, which a
+    replay cannot double.
     """
-    seen = Warehouse(spark, join_path(output, "seen"))
-    monthly_sums = join_path(output, "monthly_sums")
+    ledger, monthly_sums = join_path(output, "ledger"), join_path(output, "monthly_sums")
+    keys = ("pulocationid", "hour", MONTH)
+    entries = (
+        with_measures(with_fingerprint(keep_clean(read_trip_files(spark, raw, pace))))
+        .withColumn(MONTH, year_month(PICKUP))
+        .select(*FINGERPRINT, *SALES_MEASURES, *keys)
+    )
+
+    def enter(batch: DataFrame) -> DataFrame:
+        """Add the batch's new trips to the ledger; returns the ledger's months that it touched."""
+        with scratch_folder(spark, "entries") as folder:
+            offered = write_table(batch.distinct(), folder)
+            sizes, entered = month_sizes(offered), read_if_present(spark, ledger, entries.schema)
+            partners = partners_by_month(entered, offered, sizes, F.col(FINGERPRINT[0]))
+            new = offered.join(partners, list(FINGERPRINT), "left_anti")
+            _by_month(new).parquet(ledger, "append")
+        return read_if_present(spark, ledger, entries.schema).where(F.col(MONTH).isin(*sizes))
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        facts = seen.read_stored("fact_trips", merge_trips(seen, batch, with_times=False))
-        sums = summarise_sales(facts, "pulocationid", "hour", MONTH)
+        sums = summarise_sales(enter(batch), *keys)
         _replace_months(sums, monthly_sums)
         totals = borough_hour_metrics(
             read_if_present(spark, monthly_sums, sums.schema),
@@ -51,8 +69,7 @@ def follow_borough_hours(
         )
         write_table(totals, join_path(output, "totals"))
 
-    trips = keep_clean(read_trip_files(spark, raw, pace))
-    return for_each_batch(trips, update, join_path(output, "_progress"), pace)
+    return for_each_batch(entries, update, join_path(output, "_progress"), pace)
 
 
 def read_borough_hours(spark: SparkSession, output: str) -> DataFrame:
@@ -78,10 +95,10 @@ def follow_zone_hours(
     changes = BatchTable(spark, join_path(output, "changes"), totals.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        months = changes.write(batch, batch_id).select(MONTH).distinct().collect()
+        months = month_sizes(changes.write(batch, batch_id))
         current = (
             changes.read_with_batch_ids()
-            .where(F.col(MONTH).isin([row[MONTH] for row in months]))
+            .where(F.col(MONTH).isin(*months))
             .groupBy(*keys, MONTH)
             .agg(*(F.max_by(name, "batch_id").alias(name) for name in ("trips", "revenue")))
         )

@@ -23,6 +23,9 @@ SQL_OF = {
     ingestion.schema_drift_report: ingestion.SCHEMA_DRIFT_SQL,
     quality.monthly_file_audit: quality.MONTHLY_FILE_AUDIT_SQL,
     quality.repeated_trips: quality.REPEATED_TRIPS_SQL,
+    quality.refunded_trips: quality.REFUNDED_TRIPS_SQL,
+    quality.corrected_tip_trips: quality.CORRECTED_TIP_TRIPS_SQL,
+    quality.total_amount_reconciliation: quality.RECONCILED_TOTALS_SQL,
     quality.primary_key_check: quality.PRIMARY_KEY_CHECK_SQL,
     quality.foreign_key_orphans: quality.FOREIGN_KEY_ORPHANS_SQL,
     quality.text_length_check: quality.TEXT_LENGTH_CHECK_SQL,
@@ -82,6 +85,7 @@ SQL_OF = {
     features.check_score_requests: features.REQUEST_VERDICTS_SQL,
     features.score_request_faults: features.REQUEST_FAULTS_SQL,
     features.encode_request_categories: features.ENCODED_REQUESTS_SQL,
+    features.request_feature_drift: features.FEATURE_DRIFT_SQL,
     streams.stream_clean_trips: ingestion.CLEAN_TRIPS_SQL,
     streams.stream_warehouse_load: warehouse.FACT_TRIPS_SQL,
     streams.stream_dashboard_totals: streams.BOROUGH_HOURS_SQL,
