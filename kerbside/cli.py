@@ -8,7 +8,8 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from kerbside.errors import KerbsideError
@@ -128,6 +129,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _describe(error: BaseException) -> str:
+    """The message of an error and of its cause. Stack traces stay in Spark's own log."""
+    if isinstance(error, Py4JJavaError):
+        return error.java_exception.toString().splitlines()[0]
+    return f"{error} ({_describe(error.__cause__)})" if error.__cause__ else str(error)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     parser = build_parser()
     options = parser.parse_args(argv)
@@ -145,8 +153,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.show(options.show, truncate=40)
         else:
             await_all(result)
-    except (KerbsideError, AnalysisException) as error:
-        cause = f" ({str(error.__cause__).strip()[:500]})" if error.__cause__ else ""
-        print(f"kerbside {options.command}: {error}{cause}", file=sys.stderr)
+    except (KerbsideError, PySparkException, Py4JJavaError) as error:
+        print(f"kerbside {options.command}: {_describe(error)}", file=sys.stderr)
         return 1
     return 0

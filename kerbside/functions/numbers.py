@@ -31,7 +31,8 @@ def convert_exactly(value: Column, found: T.DataType, declared: T.DataType) -> C
 def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of some columns that depends only on their values.
 
-    ``xxhash64`` skips nulls, so (null, 1) and (1, null) would collide without the null flags.
+    ``xxhash64`` skips nulls, so (null, 1) and (1, null) would collide without a mask of the nulls.
     """
-    arguments = ", ".join(f"`{name}`, isnull(`{name}`)" for name in columns)
-    return F.expr(f"xxhash64({int(seed)}, {arguments})")
+    quoted = [f"`{name}`" for name in columns]
+    nulls = " ^ ".join(f"shiftleft(bigint({name} IS NULL), {no})" for no, name in enumerate(quoted))
+    return F.expr(f"xxhash64({int(seed)}, {nulls}, {', '.join(quoted)})")

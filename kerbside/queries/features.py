@@ -14,7 +14,8 @@ from kerbside.plans.scoring import validate_requests
 from kerbside.queries.common import CLEAN, MINUTES, clean_of
 from kerbside.queries.dashboard import correlations_sql
 from kerbside.runtime import new_folder
-from kerbside.sources.tables import read_table, table_path
+from kerbside.sources.request_logs import read_score_requests
+from kerbside.sources.tables import table_path
 
 
 def realistic_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,9 +149,14 @@ verdicts AS (
 REQUEST_VERDICTS_SQL = f"WITH {_PAYLOADS} SELECT request_id, status, field FROM verdicts"
 
 
+def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_score_requests(spark, table_path(data_dir, "score_requests"))
+    return check_distinct_requests(requests)
+
+
 def score_request_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of scoring requests per status and faulty field, to see what callers get wrong."""
-    return count_verdicts(check_distinct_requests(read_table(spark, data_dir, "score_requests")))
+    return count_verdicts(_checked_requests(spark, data_dir))
 
 
 REQUEST_FAULTS_SQL = f"""
@@ -158,8 +164,7 @@ WITH {_PAYLOADS} SELECT status, field, count(*) AS requests FROM verdicts GROUP
 
 
 def _valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = check_distinct_requests(read_table(spark, data_dir, "score_requests"))
-    return checked.where("status = 'ok'")
+    return _checked_requests(spark, data_dir).where("status = 'ok'")
 
 
 def encode_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:

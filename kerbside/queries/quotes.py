@@ -8,12 +8,17 @@ from kerbside.operators.spatial import ZoneIndex
 from kerbside.queries.common import FACTS, facts_of
 from kerbside.queries.exploration import ZONE_PAIR_SUMMARY_SQL
 from kerbside.queries.zones import SHAPES
-from kerbside.sources.tables import read_table
+from kerbside.sources.request_logs import read_quote_requests, read_route_responses
+from kerbside.sources.tables import read_table, table_path
 from kerbside.sources.zone_shapes import usable_zones
 
 
 def _enquiries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "quote_requests")
+    return read_quote_requests(spark, table_path(data_dir, "quote_requests"))
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_route_responses(spark, table_path(data_dir, "route_responses"))
 
 
 def _zone_index(spark: SparkSession, data_dir: str) -> ZoneIndex:
@@ -23,7 +28,7 @@ def _zone_index(spark: SparkSession, data_dir: str) -> ZoneIndex:
 def label_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate, vendor and day of each enquiry as readable labels."""
     return quotes.label_quotes(
-        _enquiries(spark, data_dir),
+        read_table(spark, data_dir, "quote_requests"),
         read_table(spark, data_dir, "dim_vendor"),
         read_table(spark, data_dir, "dim_ratecode"),
     )
@@ -77,7 +82,7 @@ FROM points LEFT JOIN winners USING (quote_id, endpoint) LEFT JOIN shapes USING
 
 def route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The miles and minutes of each stored routing response, null where the call failed."""
-    return with_route_metrics(read_table(spark, data_dir, "route_responses")).drop("fetched_at")
+    return with_route_metrics(_responses(spark, data_dir)).drop("fetched_at")
 
 
 ROUTES = """
@@ -100,7 +105,7 @@ def quote_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine model features of each enquiry, from its form, its two points and its route."""
     return quotes.quote_features(
         _enquiries(spark, data_dir),
-        read_table(spark, data_dir, "route_responses"),
+        _responses(spark, data_dir),
         _zone_index(spark, data_dir),
     )
 

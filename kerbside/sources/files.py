@@ -38,6 +38,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def total_size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, in a folder, or in all that a pattern matches."""
+    file_system, pattern = hadoop_path(spark, location)
+    matches = file_system.globStatus(pattern) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = hadoop_path(spark, location)
     file_system.mkdirs(path)

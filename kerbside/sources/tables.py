@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import schemas
-from kerbside.sources.files import join_path
+from kerbside.sources.files import exists, join_path
 
 DECLARED = {
     "raw_trips": schemas.RAW_TRIPS,
@@ -26,6 +26,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def read_dimension_list(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The members of a fixed dimension. Kept by hand, it may be ``<name>.csv`` with a header."""
+    by_hand = join_path(folder, f"{name}.csv")
+    if not exists(spark, by_hand):
+        return read_table(spark, folder, name)
+    return spark.read.csv(
+        by_hand, DECLARED[name], header=True, enforceSchema=False, escape='"', mode="FAILFAST"
+    )
+
+
 def read_dimension_lists(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The lists of boroughs, zones, payment types, rate codes and vendors, by table name."""
-    return {name: read_table(spark, folder, name) for name in schemas.FIXED_DIMENSIONS}
+    return {name: read_dimension_list(spark, folder, name) for name in schemas.FIXED_DIMENSIONS}

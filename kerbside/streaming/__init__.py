@@ -1,7 +1,7 @@
 """Jobs that follow folders as files arrive.
 
-Every job here must cope with rows that are arbitrarily late, so none can use a watermark. Where
-that would make the state store grow with the data (de-duplication, joins), the job compares each
-batch with its own stored tables instead, reading only the part that the batch can touch. Every
-write is idempotent, so a batch that is replayed after a stop changes nothing.
+Every job here must cope with rows that are arbitrarily late, so none can use a watermark, and
+without one Spark's state store would grow for ever. The jobs combine each batch with their own
+stored tables instead, reading only the part that the batch can touch. Every write is idempotent,
+so a batch that is replayed after a stop changes nothing.
 """

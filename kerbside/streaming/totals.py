@@ -8,12 +8,12 @@ from kerbside.functions.clock import hour_start, year_month
 from kerbside.operators.cleaning import keep_clean
 from kerbside.operators.dashboard import borough_hour_metrics
 from kerbside.operators.facts import FINGERPRINT, with_fingerprint
-from kerbside.operators.metrics import SALES_MEASURES, summarise_sales, with_measures
+from kerbside.operators.metrics import SALES_MEASURES, summarise, summarise_sales, with_measures
 from kerbside.operators.partners import month_sizes, partners_by_month
 from kerbside.runtime import read_if_present, scratch_folder, write_table
 from kerbside.schemas import MONTH, PICKUP
 from kerbside.sources.files import join_path
-from kerbside.sources.tables import read_table
+from kerbside.sources.tables import read_dimension_list
 from kerbside.streaming.base import DRAIN, BatchTable, Pace, for_each_batch, read_trip_files
 
 _BOROUGH_HOURS = (
@@ -64,8 +64,8 @@ def follow_borough_hours(
         _replace_months(sums, monthly_sums)
         totals = borough_hour_metrics(
             read_if_present(spark, monthly_sums, sums.schema),
-            read_table(spark, lists_folder, "dim_location"),
-            read_table(spark, lists_folder, "dim_borough"),
+            read_dimension_list(spark, lists_folder, "dim_location"),
+            read_dimension_list(spark, lists_folder, "dim_borough"),
         )
         write_table(totals, join_path(output, "totals"))
 
@@ -81,30 +81,25 @@ def follow_zone_hours(
 ) -> list[StreamingQuery]:
     """Keep delivered trips and revenue per pickup zone and clock hour in ``<output>/totals``.
 
-    The aggregation's state grows with the calendar (at most 265 zones times 8,784 hours a year),
-    not with the trips. Changed hours are logged first and their months rebuilt from that log, so
-    a stop while a month is being replaced loses none of its other hours.
+    Each batch first logs its own sums. The months that it touches are then summed again from that
+    log, so a replayed batch counts once, and a stop while a month is being replaced loses nothing.
     """
-    keys = ("window_start", "pulocationid")
-    totals = (
-        keep_clean(read_trip_files(spark, raw, pace))
-        .groupBy(hour_start(PICKUP).alias("window_start"), "pulocationid")
-        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
-        .withColumn(MONTH, year_month("window_start"))
+    keys = ("window_start", "pulocationid", MONTH)
+    trips = keep_clean(read_trip_files(spark, raw, pace)).select(
+        hour_start(PICKUP).alias("window_start"),
+        "pulocationid",
+        year_month(PICKUP).alias(MONTH),
+        F.lit(1).cast("long").alias("trips"),
+        F.col("total_amount").alias("revenue"),
     )
-    changes = BatchTable(spark, join_path(output, "changes"), totals.schema)
+    increments = BatchTable(spark, join_path(output, "increments"), trips.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        months = month_sizes(changes.write(batch, batch_id))
-        current = (
-            changes.read_with_batch_ids()
-            .where(F.col(MONTH).isin(*months))
-            .groupBy(*keys, MONTH)
-            .agg(*(F.max_by(name, "batch_id").alias(name) for name in ("trips", "revenue")))
-        )
-        _replace_months(current, join_path(output, "totals"))
+        months = month_sizes(increments.write(summarise(batch, *keys), batch_id))
+        touched = increments.read().where(F.col(MONTH).isin(*months))
+        _replace_months(summarise(touched, *keys), join_path(output, "totals"))
 
-    return for_each_batch(totals, upsert, join_path(output, "_progress"), pace)
+    return for_each_batch(trips, upsert, join_path(output, "_progress"), pace)
 
 
 def read_zone_hours(spark: SparkSession, output: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives DuckDB's answer: on given, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from kerbside.queries import (
@@ -13,7 +15,7 @@ from kerbside.queries import (
     warehouse,
     zones,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 
 SQL_OF = {
     ingestion.clean_trips: ingestion.CLEAN_TRIPS_SQL,
@@ -98,4 +100,6 @@ SQL_OF = {
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, request, query, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, SQL_OF[query], data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))

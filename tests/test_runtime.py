@@ -7,7 +7,7 @@ from kerbside.errors import ConfigurationError
 from kerbside.queries.dashboard import TRIPS_BY_HOUR_SQL
 from kerbside.runtime import CHECKPOINT_SETTING, new_folder, scratch_folder, shared_folder
 from tests.comparing import assert_matches_sql
-from tests.samples import FEBRUARY, JANUARY, metered_trips, write_file
+from tests.samples import ARCHIVE_TRIPS, FEBRUARY, JANUARY, metered_trips, trip, write_file
 
 
 @pytest.fixture
@@ -78,3 +78,13 @@ def test_a_ready_made_query_runs_by_name(spark, tmp_path, awkward_dir, capsys):
 def test_a_failure_gives_a_message_and_an_exit_code(spark, tmp_path, capsys):
     assert cli.main(["summary", "--warehouse", str(tmp_path / "nothing")]) == 1
     assert "there is no warehouse" in capsys.readouterr().err
+
+
+def test_an_older_layout_is_named_unless_it_may_be_converted(spark, tmp_path, capsys):
+    raw = write_file(tmp_path / JANUARY, [trip()], ARCHIVE_TRIPS)
+    command = ["clean", "--raw", raw, "--clean-folder", str(tmp_path / "clean")]
+    assert cli.main(command) == 1
+    message = capsys.readouterr().err.splitlines()[-1]
+    assert message.startswith("kerbside clean:") and JANUARY in message
+    assert cli.main([*command, "--any-layout"]) == 0
+    assert spark.read.parquet(str(tmp_path / "clean")).count() == 1

@@ -1,6 +1,7 @@
 import json
 import math
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,16 @@ from kerbside.schemas import TRIP_COLUMNS, TRIPS, WAREHOUSE_TABLES
 from kerbside.sources.tables import table_path
 from kerbside.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import ARCHIVE_TRIPS, FEBRUARY, JANUARY, awkward_trips, frame, trip, write_file
+from tests.samples import (
+    ARCHIVE_TRIPS,
+    FEBRUARY,
+    JANUARY,
+    awkward_trips,
+    frame,
+    trip,
+    write_file,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -40,6 +50,13 @@ def test_created_tables_carry_their_declared_columns(spark, warehouse, awkward_d
     assert "column_name=zone_name, violations=1" in caplog.text
 
 
+def test_a_list_may_be_a_csv_file(spark, warehouse, tmp_path):
+    lists = write_tables(tmp_path / "lists", {})
+    Path(lists, "dim_vendor.csv").write_text('VendorID,vendor_name\n1,"Cabs, ""Ltd"""\n2,\n')
+    members = create_warehouse(spark, lists, warehouse.root).select("member_id", "label")
+    assert rows_of(members) == [(1, 'Cabs, "Ltd"'), (2, None)]
+
+
 def test_creating_again_keeps_loaded_facts_and_adds_no_members(spark, warehouse, awkward_dir):
     members = rows_of(create_warehouse(spark, awkward_dir, warehouse.root))
     loading.merge_trips(warehouse, frame(spark, [trip()]))
@@ -184,3 +201,5 @@ def test_an_incomplete_build_configuration_is_refused(spark, tmp_path):
     (tmp_path / "build.json").write_text('{"run_id": "1"}')
     with pytest.raises(ConfigurationError, match="raw_store"):
         build.build_from_file(spark, str(tmp_path / "build.json"))
+    with pytest.raises(ConfigurationError, match="expected files"):
+        build.BuildConfig("1", "https://files.example", "lists", "raw", "clean", "warehouse")
