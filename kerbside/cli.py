@@ -26,7 +26,7 @@ from kerbside.plans import (
     study,
     training,
 )
-from kerbside.queries.catalog import run_query
+from kerbside.queries.catalog import all_queries, run_query
 from kerbside.runtime import build_session
 from kerbside.streaming import quotes, requests, totals, trips
 from kerbside.streaming.base import await_all
@@ -118,14 +118,22 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, typ
     }
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbside", description="Taxi-trip analytics on Spark.")
     parser.add_argument("--show", type=int, default=25, help="result rows to print (default: 25)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
-        summary = description.splitlines()[0]
-        _add_options(commands.add_parser(name, help=summary, description=description), job)
+        command = commands.add_parser(name, help=_summary(job), description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
+        _add_options(command, job)
+    commands.choices["query"].epilog = "queries:" + "".join(
+        f"\n  {name}\n      {_summary(query)}" for name, query in all_queries().items()
+    )
     return parser
 
 

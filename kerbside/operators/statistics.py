@@ -23,13 +23,13 @@ def repeatable_sample(rows: DataFrame, size: int, seed: int = 42) -> DataFrame:
 
     A threshold on the hash first thins the table to about twice the sample plus 1000 rows, so
     hardly anything is shuffled. It is set from an estimate of the distinct rows, which would have
-    to be off by fifty standard errors to affect the result.
+    to be off by twenty standard errors to affect the result.
     """
     # Integers are hashed at full width, so delivered trips and stored facts draw alike.
     widened = {name: F.col(name).cast("long") for name, kind in rows.dtypes if kind == "int"}
     draw = F.shiftrightunsigned(row_hash(rows.columns, seed), 11)
     hashed = rows.withColumns(widened).withColumn("_draw", draw)
-    population = hashed.agg(F.approx_count_distinct("_draw", rsd=0.02)).scalar()
+    population = hashed.agg(F.approx_count_distinct("_draw")).scalar()
     return (
         hashed.where(F.col("_draw") / 2.0**53 * population <= 2 * size + 1000)
         .distinct()

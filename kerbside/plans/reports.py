@@ -10,7 +10,7 @@ from kerbside.functions.frames import local_frame
 from kerbside.operators import dashboard, flows, rankings, statistics
 from kerbside.operators.correlation import AMOUNT_COLUMNS, correlations
 from kerbside.operators.metrics import choose, summarise, summarise_sales
-from kerbside.plans.reporting import log_rows
+from kerbside.plans.findings import log_rows
 from kerbside.runtime import checkpoint, run_concurrently, scratch_folder, write_table
 from kerbside.sources.files import join_path, require_apart
 from kerbside.sources.warehouse import Warehouse

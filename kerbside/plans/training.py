@@ -23,7 +23,7 @@ from kerbside.operators.splitting import (
     drew,
     with_lots,
 )
-from kerbside.plans.reporting import log_rows
+from kerbside.plans.findings import log_rows
 from kerbside.runtime import scratch_folder, write_table
 from kerbside.schemas import SOURCE_FILE
 from kerbside.sources.clean_folder import read_clean

@@ -5,6 +5,7 @@ that the loss of an executor never loses data.
 """
 
 import io
+import secrets
 import tempfile
 import threading
 import uuid
@@ -17,7 +18,7 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbside.errors import ConfigurationError
@@ -87,6 +88,16 @@ def write_table(frame: DataFrame, location: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
+def append_to(location: str, writer: DataFrameWriter) -> None:
+    """Add rows to a Parquet folder, without picking up what a killed job left in it.
+
+    Hadoop commits all finished tasks that it finds under the number of the job's attempt, and
+    Spark always uses 0. With a number of its own, a write commits only its own tasks.
+    """
+    attempt = 1 + secrets.randbelow(2**30)
+    writer.option("mapreduce.job.application.attempt.id", attempt).parquet(location, "append")
+
+
 def read_if_present(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet folder; one that has not been written yet is an empty table."""
     if exists(spark, location):

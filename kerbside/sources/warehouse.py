@@ -13,14 +13,14 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from kerbside.errors import InputError, WriteError
 from kerbside.functions.clock import year_month
 from kerbside.functions.frames import local_frame
-from kerbside.runtime import read_if_present, run_concurrently
+from kerbside.runtime import append_to, read_if_present, run_concurrently
 from kerbside.schemas import FIRST_FILE, LOAD_LOG, MONTH, PICKUP, WAREHOUSE_TABLES, extended
 from kerbside.sources.files import exists, join_path, read_marker, write_marker
 
@@ -81,10 +81,12 @@ class Warehouse:
         write_marker(self.spark, self.path(_STATE_FILE), {"complete": True})
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, "overwrite")
+        with self._writing(table):
+            _writer(table, rows).parquet(self.path(table), "overwrite")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._write(table, rows, "append")
+        with self._writing(table):
+            append_to(self.path(table), _writer(table, rows))
 
     def clear(self, table: str) -> None:
         if exists(self.spark, self.path(table)):
@@ -93,28 +95,33 @@ class Warehouse:
     def _empty(self, table: str) -> DataFrame:
         return local_frame(self.spark, [], _stored_schema(table))
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        columns = [F.col(field.name).cast(field.dataType) for field in _DECLARED[table]]
-        if table in _PARTITION_TIME:
-            first_file = F.col(FIRST_FILE) if FIRST_FILE in rows.columns else F.lit(None)
-            month = year_month(_PARTITION_TIME[table])
-            # Rebalancing gives few, full files; unlike repartitioning it splits a large month.
-            writer = (
-                rows.select(*columns, first_file.cast("string").alias(FIRST_FILE))
-                .withColumn(MONTH, month)
-                .hint("rebalance", MONTH)
-                .write.option("partitionOverwriteMode", "static")
-                .partitionBy(MONTH)
-            )
-        else:
-            writer = rows.select(*columns).write
+    @contextmanager
+    def _writing(self, table: str) -> Iterator[None]:
         try:
-            writer.mode(mode).parquet(self.path(table))
+            yield
         except (Py4JJavaError, PySparkException) as error:
             log.error("could not write %s in %s", table, self.root)
             raise WriteError(f"could not write {table} in {self.root}") from error
 
 
+def by_month(rows: DataFrame) -> DataFrameWriter:
+    """A writer with one folder per month.
+
+    Rebalancing gives few, full files; unlike repartitioning it splits a large month.
+    """
+    return rows.hint("rebalance", MONTH).write.partitionBy(MONTH)
+
+
+def _writer(table: str, rows: DataFrame) -> DataFrameWriter:
+    columns = [F.col(field.name).cast(field.dataType) for field in _DECLARED[table]]
+    if table not in _PARTITION_TIME:
+        return rows.select(*columns).write
+    first_file = F.col(FIRST_FILE) if FIRST_FILE in rows.columns else F.lit(None).cast("string")
+    month = year_month(_PARTITION_TIME[table])
+    stored = rows.select(*columns, first_file.alias(FIRST_FILE), month.alias(MONTH))
+    return by_month(stored).option("partitionOverwriteMode", "static")
+
+
 def _stored_schema(table: str) -> StructType:
     if table in _PARTITION_TIME:
         return extended(_DECLARED[table], first_file=StringType(), year_month=IntegerType())

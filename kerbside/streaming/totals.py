@@ -1,6 +1,6 @@
 """Running totals over arriving trip files, kept in stored tables."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,10 +10,11 @@ from kerbside.operators.dashboard import borough_hour_metrics
 from kerbside.operators.facts import FINGERPRINT, with_fingerprint
 from kerbside.operators.metrics import SALES_MEASURES, summarise, summarise_sales, with_measures
 from kerbside.operators.partners import month_sizes, partners_by_month
-from kerbside.runtime import read_if_present, scratch_folder, write_table
+from kerbside.runtime import append_to, read_if_present, scratch_folder, write_table
 from kerbside.schemas import MONTH, PICKUP
 from kerbside.sources.files import join_path
 from kerbside.sources.tables import read_dimension_list
+from kerbside.sources.warehouse import by_month
 from kerbside.streaming.base import DRAIN, BatchTable, Pace, for_each_batch, read_trip_files
 
 _BOROUGH_HOURS = (
@@ -23,13 +24,9 @@ _BOROUGH_HOURS = (
 _ZONE_HOURS = "window_start timestamp_ntz, pulocationid int, trips long, revenue double"
 
 
-def _by_month(rows: DataFrame) -> DataFrameWriter:
-    return rows.hint("rebalance", MONTH).write.partitionBy(MONTH)
-
-
 def _replace_months(rows: DataFrame, location: str) -> None:
     """Replace those months of a stored table for which there are rows."""
-    _by_month(rows).option("partitionOverwriteMode", "dynamic").parquet(location, "overwrite")
+    by_month(rows).option("partitionOverwriteMode", "dynamic").parquet(location, "overwrite")
 
 
 def follow_borough_hours(
@@ -55,8 +52,7 @@ def follow_borough_hours(
             offered = write_table(batch.distinct(), folder)
             sizes, entered = month_sizes(offered), read_if_present(spark, ledger, entries.schema)
             partners = partners_by_month(entered, offered, sizes, F.col(FINGERPRINT[0]))
-            new = offered.join(partners, list(FINGERPRINT), "left_anti")
-            _by_month(new).parquet(ledger, "append")
+            append_to(ledger, by_month(offered.join(partners, list(FINGERPRINT), "left_anti")))
         return read_if_present(spark, ledger, entries.schema).where(F.col(MONTH).isin(*sizes))
 
     def update(batch: DataFrame, _batch_id: int) -> None:

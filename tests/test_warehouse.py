@@ -15,7 +15,7 @@ from kerbside.plans import build, loading
 from kerbside.plans.dimensions import create_warehouse
 from kerbside.queries.common import clean_of, facts_of
 from kerbside.queries.warehouse import LOAD_LOG_SQL
-from kerbside.schemas import TRIP_COLUMNS, TRIPS, WAREHOUSE_TABLES
+from kerbside.schemas import FACT_TRIPS, TRIP_COLUMNS, TRIPS, WAREHOUSE_TABLES
 from kerbside.sources.tables import table_path
 from kerbside.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -107,6 +107,13 @@ def test_a_merge_that_stops_half_way_through_a_table_resumes(
     assert_holds_exactly(warehouse, clean_of(spark, awkward_dir))
 
 
+def test_what_a_killed_merge_left_uncommitted_is_not_published_later(spark, warehouse, tmp_path):
+    pending = tmp_path / "warehouse/fact_trips/_temporary/0/task_202501060000_0001_m_000000"
+    write_file(pending / "year_month=202501" / "part-00000.parquet", [trip()], FACT_TRIPS)
+    loading.merge_trips(warehouse, frame(spark, [trip()]))
+    assert_holds_exactly(warehouse, frame(spark, [trip()]))
+
+
 def test_a_merge_reads_only_the_months_that_it_touches(spark, warehouse, tmp_path):
     loading.reload_facts(warehouse, frame(spark, [trip(), trip(datetime(2020, 5, 5))]))
     for file in (tmp_path / "warehouse").glob("*/year_month=202005/part-*"):
