@@ -34,6 +34,14 @@ def one_row_each(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def task_salt(groups: int = 128) -> Column:
+    """A further grouping key for merging a hot group's sketches in two steps, not in one task.
+
+    It is the same for all rows of a task, so it does not add to the number of sketches.
+    """
+    return (F.spark_partition_id() % groups).alias("salt")
+
+
 def with_column_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is evaluated exactly once per row.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import year_month
-from kerbside.functions.frames import local_frame, one_row_each, record
+from kerbside.functions.frames import local_frame, one_row_each, record, task_salt
 from kerbside.functions.numbers import row_hash, sum_or_zero
 from kerbside.operators.cleaning import is_clean
 from kerbside.schemas import DROPOFF, PICKUP, RATE_CODES, SOURCE_FILE, TRIP_COLUMNS, VENDOR_IDS
@@ -14,7 +14,6 @@ _COMPLETENESS_GROUPS = {"vendorid": VENDOR_IDS, "ratecodeid": RATE_CODES}
 
 # 2**15 registers give a standard error of about 0.6%.
 _SKETCH_BITS = 15
-_MERGES_PER_FILE = 64
 
 
 def file_audit(trips: DataFrame) -> DataFrame:
@@ -75,7 +74,6 @@ def estimate_warehouse_sizes(clean_trips: DataFrame) -> DataFrame:
     """Estimated facts and time rows per file, and for all files together (null ``source_file``).
 
     Only HyperLogLog sketches are shuffled, and the total is the union of the files' sketches.
-    They are merged in two steps, so that those of a very large file do not meet in one task.
     """
 
     def sketch(hashes: str) -> Column:
@@ -87,8 +85,8 @@ def estimate_warehouse_sizes(clean_trips: DataFrame) -> DataFrame:
     # Hashing comes first because the arguments of a sketch are evaluated without generated code.
     hashed = clean_trips.withColumns(
         {"trip": row_hash(TRIP_COLUMNS), "start": F.xxhash64(PICKUP), "end": F.xxhash64(DROPOFF)}
-    ).withColumn("salt", F.spark_partition_id() % _MERGES_PER_FILE)
-    sketched = hashed.groupBy(SOURCE_FILE, "salt").agg(
+    )
+    sketched = hashed.groupBy(SOURCE_FILE, task_salt()).agg(
         F.count("*").alias("clean_rows"),
         sketch("trip").alias("facts"),
         F.hll_union(sketch("start"), sketch("end")).alias("times"),

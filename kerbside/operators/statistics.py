@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.frames import record
+from kerbside.functions.frames import record, task_salt
 from kerbside.functions.numbers import row_hash
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -17,6 +17,9 @@ PRICE_CEILING = 1000
 # Ten bandwidths away, a Gaussian kernel has fallen to 2e-22 of its peak.
 _KERNEL_REACH = 10
 
+# A quantile sketch keeps at most about three times this many values.
+_SKETCH_SIZE = 2**14
+
 
 def repeatable_sample(rows: DataFrame, size: int, seed: int = 42) -> DataFrame:
     """A uniform sample of exactly ``size`` of the distinct rows: those with the smallest hashes.
@@ -40,23 +43,22 @@ def repeatable_sample(rows: DataFrame, size: int, seed: int = 42) -> DataFrame:
 
 
 def approximate_quantiles(
-    rows: DataFrame,
-    key: str,
-    measures: Sequence[str],
-    quantiles: Mapping[str, float] = QUANTILES,
-    accuracy: int = 10_000,
+    rows: DataFrame, key: str, measures: Sequence[str], quantiles: Mapping[str, float] = QUANTILES
 ) -> DataFrame:
-    """Per key and measure, values whose ranks are within 1/``accuracy`` of the quantiles."""
+    """Per key and measure, values whose ranks are within about 0.02% of the quantiles.
+
+    Only KLL sketches are shuffled. They thin their values at random, so runs may differ slightly.
+    """
 
-    def describe(name: str) -> Column:
-        # NaN sorts last but breaks the sketch's comparisons, so infinity stands in for it.
-        comparable = F.nanvl(name, F.lit(math.inf))
+    def sketch(name: str) -> Column:
+        number = F.nanvl(name, F.lit(None))
         return record(
             measure=name,
             n_values=F.count(name),
-            n_numbers=F.count(F.nanvl(name, F.lit(None))),
-            greatest_number=F.max(F.nanvl(name, F.lit(None))),
-            found=F.percentile_approx(comparable, list(quantiles.values()), accuracy),
+            n_numbers=F.count(number),
+            greatest_number=F.max(number),
+            # NaN sorts last, but a sketch would skip it, so infinity stands in for it.
+            sketch=F.kll_sketch_agg_double(F.nanvl(name, F.lit(math.inf)), _SKETCH_SIZE),
         )
 
     def quantile(index: int, share: float) -> Column:
@@ -66,11 +68,20 @@ def approximate_quantiles(
         )
         return F.when((found == math.inf) & ~is_real_infinity, math.nan).otherwise(found)
 
+    read_off = F.kll_sketch_get_quantile_double("sketch", F.lit(list(quantiles.values())))
     columns = [quantile(no, q).alias(name) for no, (name, q) in enumerate(quantiles.items())]
     return (
-        rows.groupBy(key)
-        .agg(F.array(*map(describe, measures)).alias("measures"))
+        rows.groupBy(key, task_salt())
+        .agg(F.array(*map(sketch, measures)).alias("measures"))
         .select(key, F.inline("measures"))
+        .groupBy(key, "measure")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.sum("n_numbers").alias("n_numbers"),
+            F.max("greatest_number").alias("greatest_number"),
+            F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"),
+        )
+        .withColumn("found", F.when(F.col("n_values") > 0, read_off))
         .select(key, "measure", "n_values", *columns)
     )
 

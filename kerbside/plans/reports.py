@@ -12,12 +12,15 @@ from kerbside.operators.correlation import AMOUNT_COLUMNS, correlations
 from kerbside.operators.metrics import choose, summarise, summarise_sales
 from kerbside.plans.findings import log_rows
 from kerbside.runtime import checkpoint, run_concurrently, scratch_folder, write_table
+from kerbside.schemas import FIXED_DIMENSIONS
 from kerbside.sources.files import join_path, require_apart
 from kerbside.sources.warehouse import Warehouse
 from kerbside.sources.zone_shapes import read_features, usable_zones, write_features
 
 log = logging.getLogger(__name__)
 
+_REPORTED_TABLES = ("fact_trips", *FIXED_DIMENSIONS)
+
 
 def _write_all(
     spark: SparkSession, frames: Mapping[str, DataFrame], folder: str
@@ -42,7 +45,7 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, output: str) -> DataF
     The facts are scanned four times, a few columns each: for three small summaries that feed
     twelve of the datasets, and for the correlations.
     """
-    tables = Warehouse(spark, warehouse).snapshot()
+    tables = Warehouse(spark, warehouse).snapshot(_REPORTED_TABLES)
     facts, places = tables["fact_trips"], (tables["dim_location"], tables["dim_borough"])
     scans = {
         "by_time": summarise(facts, "hour", "weekday"),
@@ -88,7 +91,7 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, output: str) -> DataF
 
 def write_exploration_report(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
     """Write the nine datasets of the exploratory report, each computed over all facts."""
-    tables = Warehouse(spark, warehouse).snapshot()
+    tables = Warehouse(spark, warehouse).snapshot(_REPORTED_TABLES)
     facts, places = tables["fact_trips"], (tables["dim_location"], tables["dim_borough"])
     scans = {
         "prices": statistics.count_values(facts),
@@ -135,7 +138,7 @@ def show_metrics(
         "payment": dashboard.payment_breakdown,
     }
     (by,) = choose("dimension", by, of_places | of_codes)
-    tables = Warehouse(spark, warehouse).snapshot()
+    tables = Warehouse(spark, warehouse).snapshot(_REPORTED_TABLES)
     facts = tables["fact_trips"]
     if by in of_codes:
         return of_codes[by](facts, tables[f"dim_{by}"], metric)
@@ -145,7 +148,7 @@ def show_metrics(
 def store_summary(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replace ``dashboard_summary``, from which the metrics can be sliced without the facts."""
     target = Warehouse(spark, warehouse)
-    tables = target.snapshot()
+    tables = target.snapshot(_REPORTED_TABLES)
     return write_summary(target, tables["fact_trips"], tables["dim_location"])
 
 
@@ -159,7 +162,7 @@ def publish_map_layer(
 ) -> DataFrame:
     """Write the zone outlines with their pickup figures as GeoJSON features."""
     require_apart(spark, output, warehouse, zone_file)
-    tables = Warehouse(spark, warehouse).snapshot()
+    tables = Warehouse(spark, warehouse).snapshot(_REPORTED_TABLES)
     inputs = (tables[name] for name in ("fact_trips", "dim_location", "dim_borough"))
     return write_map_layer(*inputs, read_features(spark, zone_file), output)
 
@@ -187,7 +190,7 @@ def write_map_layer(
 
 def query_warehouse(spark: SparkSession, warehouse: str, sql: str) -> DataFrame:
     """Answer Spark SQL over the seven warehouse tables, named in any case."""
-    return run_sql(spark, Warehouse(spark, warehouse).snapshot(), sql)
+    return run_sql(spark, Warehouse(spark, warehouse).snapshot(_REPORTED_TABLES), sql)
 
 
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:

@@ -61,11 +61,14 @@ class Warehouse:
         rows = read_if_present(self.spark, self.path(table), _stored_schema(table))
         return rows if months is None else rows.where(F.col(MONTH).isin(list(months)))
 
-    def snapshot(self) -> dict[str, DataFrame]:
-        """All seven tables as they are now. Refuses a warehouse whose reload is unfinished."""
-        if not exists(self.spark, self.root):
-            raise InputError(f"there is no warehouse at {self.root}")
+    def snapshot(self, required: Collection[str] = ("fact_trips",)) -> dict[str, DataFrame]:
+        """All seven tables as they are now; one that is neither there nor required is empty.
+
+        Refuses a warehouse whose reload is unfinished.
+        """
         self.require_complete()
+        if absent := [table for table in required if not exists(self.spark, self.path(table))]:
+            raise InputError(f"there is no warehouse with {', '.join(absent)} at {self.root}")
         return {table: self.read(table) for table in WAREHOUSE_TABLES}
 
     def require_complete(self) -> None:

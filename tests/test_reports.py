@@ -54,6 +54,12 @@ def test_a_report_on_a_missing_warehouse_is_refused(spark, tmp_path):
         reports.refresh_dashboard(spark, str(tmp_path / "mistyped"), str(tmp_path / "out"))
 
 
+def test_a_report_on_facts_without_dimensions_is_refused(spark, tmp_path):
+    merge_trips(Warehouse(spark, str(tmp_path)), frame(spark, [trip()]))
+    with pytest.raises(InputError, match="dim_borough"):
+        reports.show_metrics(spark, str(tmp_path), "borough")
+
+
 def test_sql_may_name_tables_and_columns_in_any_case(spark, warehouse, awkward_dir):
     answer = reports.query_warehouse(
         spark,

@@ -133,6 +133,14 @@ def test_quantiles_per_rate_code_hold_their_ranks(spark, request, tables):
         assert_quantiles_hold_their_ranks(row, values)
 
 
+def test_quantiles_hold_their_ranks_in_a_group_far_larger_than_a_sketch(spark):
+    count = 2_000_000
+    ascending = spark.range(0, count, 1, 7).selectExpr("1 AS key", "double(id) AS x")
+    (row,) = approximate_quantiles(ascending, "key", ["x"]).collect()
+    for name, share in QUANTILES.items():
+        assert row[name] == pytest.approx(share * count, abs=0.001 * count)
+
+
 def test_quantiles_put_nan_after_infinity(spark):
     groups = {1: [math.nan] * 5 + [math.inf] * 15 + list(map(float, range(80))), 2: [None]}
     rows = [(key, value) for key, values in groups.items() for value in values]
