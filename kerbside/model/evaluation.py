@@ -33,6 +33,14 @@ def error_summary(scored: DataFrame) -> DataFrame:
     ).select("*", _percent_of_mean("rmse"))
 
 
+def root_mean_squared_error(scored: DataFrame) -> float | None:
+    """Errors are divided by the largest before they are squared, so that none overflows."""
+    (largest,) = scored.agg(F.max(F.abs(prediction_error()))).first()
+    if not largest:
+        return largest
+    return largest * scored.agg(F.sqrt(F.avg((prediction_error() / largest) ** 2))).first()[0]
+
+
 def median_absolute_error(scored: DataFrame) -> float | None:
     sizes = scored.select(F.abs(prediction_error()).alias("size"))
     return exact_medians(sizes, [], "size").first()["median"]

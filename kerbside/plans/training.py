@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from kerbside.functions.frames import local_frame
 from kerbside.model.binning import fit_binning
 from kerbside.model.boosting import boost
-from kerbside.model.evaluation import error_summary, median_absolute_error
+from kerbside.model.evaluation import (
+    error_summary,
+    median_absolute_error,
+    root_mean_squared_error,
+)
 from kerbside.model.fare_model import FareModel
 from kerbside.model.fits import Booster, BoostingParams, Fit
-from kerbside.model.shards import HOLDOUT, TRAIN, VALIDATION
+from kerbside.model.shards import TRAIN, VALIDATION
 from kerbside.operators.features import TARGET, training_examples, training_features, vocabulary
 from kerbside.operators.splitting import (
     BACKTEST_TRAIN_LOTS,
@@ -24,7 +28,7 @@ from kerbside.operators.splitting import (
     with_lots,
 )
 from kerbside.plans.findings import log_rows
-from kerbside.runtime import scratch_folder, write_table
+from kerbside.runtime import checkpoint, scratch_folder, write_table
 from kerbside.schemas import SOURCE_FILE
 from kerbside.sources.clean_folder import read_clean
 from kerbside.sources.files import require_apart
@@ -45,7 +49,9 @@ class Training:
     def report(self) -> DataFrame:
         """One row: the sizes of the three sets, the trees kept, and the errors on the test set."""
         mean_target = self.examples.agg(F.avg(TARGET)).first()[0]
-        rmse = self.booster.rmse(HOLDOUT)
+        tested = self.model.score(self.examples.where(drew(TEST_LOTS)))
+        tested = checkpoint(tested.select(TARGET, "predicted_fare"))
+        rmse = root_mean_squared_error(tested)
         sizes = [int(rows) for rows in self.booster.rows]
         figures = (
             sum(sizes),
@@ -54,7 +60,7 @@ class Training:
             mean_target,
             rmse,
             100 * rmse / mean_target if rmse is not None and mean_target else None,
-            median_absolute_error(self.model.score(self.examples.where(drew(TEST_LOTS)))),
+            median_absolute_error(tested),
         )
         return local_frame(
             self.examples.sparkSession,
