@@ -4,6 +4,8 @@ On its own ``from_json`` forgives single quotes, NaN, trailing garbage and some
 it cannot tell the number 7 from the string "7" when asked for text. Validation needs both.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +15,17 @@ _UNLIMITED = str(2**31 - 1)
 STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
     "maxStringLen": _UNLIMITED,
 }
 FIELD_TEXTS = "map<string, string>"
 
 # The text is parsed inside an envelope, followed by a closing element. Anything that trails the
-# object, or is missing from it, then breaks the envelope or displaces the closing element.
+# object, or is missing from it, then breaks the envelope or displaces the closing element. Its key
+# is drawn at random, so that no text can bring a closing element of its own.
 _OPENING = '{"_envelope_":['
-_CLOSING_KEY = "_end_of_text_"
+_CLOSING_KEY = f"_end_{secrets.token_hex(12)}"
 _CLOSING = f',{{"{_CLOSING_KEY}":""}}]}}'
 
 
