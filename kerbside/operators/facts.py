@@ -12,6 +12,7 @@ from kerbside.schemas import (
     SOURCE_FILE,
     TRIP_COLUMNS,
     TRIP_IDENTITY,
+    WIDE_COUNT,
 )
 
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
@@ -23,6 +24,7 @@ _FACT_COLUMNS = [
     f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
     for field in FACT_TRIPS
 ]
+_WIDE_COUNT = f"if(try_cast(passenger_count AS int) IS NULL, passenger_count, NULL) AS {WIDE_COUNT}"
 
 
 def to_facts(clean_trips: DataFrame) -> DataFrame:
@@ -31,7 +33,12 @@ def to_facts(clean_trips: DataFrame) -> DataFrame:
     Copies collapse on the map side, so even a trip sent billions of times costs one shuffled row
     per task. A count too large for 32 bits becomes null.
     """
-    return clean_trips.select(*TRIP_COLUMNS).distinct().selectExpr(*_FACT_COLUMNS)
+    return to_stored_facts(clean_trips).drop(WIDE_COUNT)
+
+
+def to_stored_facts(clean_trips: DataFrame) -> DataFrame:
+    """The facts, with any count that their types lose kept aside for later comparisons."""
+    return clean_trips.select(*TRIP_COLUMNS).distinct().selectExpr(*_FACT_COLUMNS, _WIDE_COUNT)
 
 
 def with_fingerprint(trips: DataFrame) -> DataFrame:
@@ -60,17 +67,18 @@ def to_report_facts(clean_trips: DataFrame) -> DataFrame:
 
 
 def to_facts_with_first_file(clean_trips: DataFrame) -> DataFrame:
-    """The facts, each with the least name among the files that hold it in ``first_file``."""
+    """The stored facts, each with the least name among the files that hold it in ``first_file``."""
     return (
         clean_trips.groupBy(*TRIP_IDENTITY)
         .agg(F.min(SOURCE_FILE).alias(FIRST_FILE))
-        .selectExpr(*_FACT_COLUMNS, FIRST_FILE)
+        .selectExpr(*_FACT_COLUMNS, _WIDE_COUNT, FIRST_FILE)
     )
 
 
 def absent_from(facts: DataFrame, stored: DataFrame) -> DataFrame:
     """The facts for which ``stored`` has no row that is equal in all trip columns, nulls too."""
-    same = F.expr(" AND ".join(f"offered.{name} <=> stored.{name}" for name in TRIP_IDENTITY))
+    names = (*TRIP_IDENTITY, WIDE_COUNT)
+    same = F.expr(" AND ".join(f"offered.{name} <=> stored.{name}" for name in names))
     return facts.alias("offered").join(stored.alias("stored"), same, "left_anti")
 
 
@@ -114,24 +122,28 @@ def time_dimension(trips: DataFrame) -> DataFrame:
     return with_calendar_fields(trip_times(trips).distinct())
 
 
-def with_serial_id(distinct_rows: DataFrame, name: str = "id") -> DataFrame:
+def with_serial_id(
+    distinct_rows: DataFrame, name: str = "id", first_by: str | None = None
+) -> DataFrame:
     """Number distinct rows from 1 without gaps, in an order that depends only on their values.
 
-    The order is that of the rows' hashes. Its leading bits cut it into equally full ranges that
-    are numbered in parallel, each starting after the rows of the ranges before it. How many
-    ranges there are has no effect on the ids.
+    The order is that of ``first_by``, a column of few values, and then of the rows' hashes. Their
+    leading bits cut it into equally full ranges that are numbered in parallel, each starting after
+    the rows of the ranges before it. How many ranges there are has no effect on the ids.
     """
     columns = distinct_rows.columns
     partitions = int(distinct_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    range_bits = min(partitions.bit_length() + 4, _MAX_RANGE_BITS)
+    groups = distinct_rows.select(first_by).distinct().count() if first_by else 0
+    range_bits = max(1, min(partitions.bit_length() + 4, _MAX_RANGE_BITS - groups.bit_length()))
+    keys = [first_by, "_range"] if first_by else ["_range"]
     hashed = distinct_rows.withColumn("_hash", row_hash(columns)).withColumn(
         "_range", F.shiftright("_hash", 64 - range_bits)
     )
-    rows_before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    offsets = hashed.groupBy("_range").count().select("_range", rows_before.alias("_offset"))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy("_hash", *columns))
+    rows_before = F.sum("count").over(Window.orderBy(*keys)) - F.col("count")
+    offsets = hashed.groupBy(*keys).count().select(*keys, rows_before.alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_hash", *columns))
     return (
         hashed.withColumn("_place", place)
-        .join(F.broadcast(offsets), "_range")
+        .join(F.broadcast(offsets), keys)
         .select((F.col("_offset") + F.col("_place")).alias(name), *columns)
     )

@@ -10,10 +10,12 @@ from kerbside.functions.frames import local_frame
 from kerbside.operators import dashboard, flows, rankings, statistics
 from kerbside.operators.correlation import AMOUNT_COLUMNS, correlations
 from kerbside.operators.metrics import choose, summarise, summarise_sales
-from kerbside.plans.findings import log_rows
+from kerbside.plans.findings import report_rows
 from kerbside.runtime import checkpoint, run_concurrently, scratch_folder, write_table
 from kerbside.schemas import FIXED_DIMENSIONS
-from kerbside.sources.files import join_path, require_apart
+from kerbside.sources import numbered_trips
+from kerbside.sources.datasets import publish_datasets, write_datasets
+from kerbside.sources.files import require_apart
 from kerbside.sources.warehouse import Warehouse
 from kerbside.sources.zone_shapes import read_features, usable_zones, write_features
 
@@ -22,20 +24,9 @@ log = logging.getLogger(__name__)
 _REPORTED_TABLES = ("fact_trips", *FIXED_DIMENSIONS)
 
 
-def _write_all(
-    spark: SparkSession, frames: Mapping[str, DataFrame], folder: str
-) -> dict[str, DataFrame]:
-    """Write each frame to its own sub-folder, all at the same time."""
-
-    def write(name: str) -> DataFrame:
-        return write_table(frames[name], join_path(folder, name))
-
-    return dict(zip(frames, run_concurrently(spark, write, frames)))
-
-
 def _publish(spark: SparkSession, datasets: Mapping[str, DataFrame], output: str) -> dict[str, int]:
     """Replace the datasets in the output folder; returns the number of rows stored for each."""
-    stored = _write_all(spark, datasets, output)
+    stored = publish_datasets(spark, datasets, output)
     return dict(zip(stored, run_concurrently(spark, lambda name: stored[name].count(), stored)))
 
 
@@ -54,7 +45,7 @@ def refresh_dashboard(spark: SparkSession, warehouse: str, output: str) -> DataF
         "correlations": correlations(facts, AMOUNT_COLUMNS),
     }
     with scratch_folder(spark, "dashboard") as folder:
-        by_time, by_route, by_code, matrix = _write_all(spark, scans, folder).values()
+        by_time, by_route, by_code, matrix = write_datasets(spark, scans, folder).values()
         zones = dashboard.zone_metrics(by_route, *places)
         pages = {
             "overview": {"kpi_overview": dashboard.kpi_overview(by_time)},
@@ -100,7 +91,7 @@ def write_exploration_report(spark: SparkSession, warehouse: str, output: str) -
         "by_code": summarise_sales(facts, "ratecodeid", "payment_type"),
     }
     with scratch_folder(spark, "exploration") as folder:
-        prices, by_hour, by_route, by_code = _write_all(spark, scans, folder).values()
+        prices, by_hour, by_route, by_code = write_datasets(spark, scans, folder).values()
         borough_flows = flows.borough_flows(by_route, *places)
         payments, rate_codes = tables["dim_payment"], tables["dim_ratecode"]
         datasets = {
@@ -170,7 +161,7 @@ def publish_map_layer(
 def write_map_layer(
     facts: DataFrame, locations: DataFrame, boroughs: DataFrame, features: DataFrame, output: str
 ) -> DataFrame:
-    """Write the layer, log the zones that have pickups but no outline, and return its rows."""
+    """Write the layer, report the zones that have pickups but no outline, and return its rows."""
     figures = dashboard.zone_metrics(facts, locations, boroughs, role="pickup")
     figures = checkpoint(
         figures.select("location_id", "zone_name", "borough_name", "trips", "revenue")
@@ -182,15 +173,21 @@ def write_map_layer(
         .withColumn("color_scale", dashboard.color_scale(F.col("trips")))
     )
     undrawn = layer.where("feature_no IS NULL").select("location_id", "zone_name", "trips")
-    log_rows(log, "pickups but no outline", undrawn, logging.WARNING)
+    report_rows(log, "pickups but no outline", undrawn)
     drawn = layer.where("feature_no IS NOT NULL")
     write_features(drawn, output)
     return drawn.drop("geometry")
 
 
 def query_warehouse(spark: SparkSession, warehouse: str, sql: str) -> DataFrame:
-    """Answer Spark SQL over the seven warehouse tables, named in any case."""
-    return run_sql(spark, Warehouse(spark, warehouse).snapshot(_REPORTED_TABLES), sql)
+    """Answer Spark SQL over the seven warehouse tables and ``numbered_trips``, in any case."""
+    source = Warehouse(spark, warehouse)
+    tables = source.snapshot(required=["fact_trips"])
+    tables[numbered_trips.TABLE] = numbered_trips.NumberedTrips.of(source).read()
+    for name in {*tables} - source.stored_tables(tables):
+        spark.catalog.dropTempView(name)
+        del tables[name]
+    return run_sql(spark, tables, sql)
 
 
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:

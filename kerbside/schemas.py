@@ -10,9 +10,10 @@ DROPOFF = "tpep_dropoff_datetime"
 SOURCE_FILE = "source_file"
 
 # Bookkeeping columns of stored tables: the month that partitions them, as a number such as 202511,
-# and the delivery whose merge inserted a row.
+# the delivery whose merge inserted a row, and a passenger count too large for the declared column.
 MONTH = "year_month"
 FIRST_FILE = "first_file"
+WIDE_COUNT = "wide_passenger_count"
 
 # Codes that a meter may send. Zone 264 stands for "not recorded", 265 for "beyond the city".
 VENDOR_IDS = (1, 2, 6, 7)
@@ -60,6 +61,7 @@ RAW_TRIPS = extended(TRIPS, source_file=_TEXT)
 TRIP_IDENTITY = (PICKUP, *(name for name in TRIP_COLUMNS if name != PICKUP))
 
 FACT_TRIPS = extended(TRIPS, passenger_count=_INT, ratecodeid=_INT, payment_type=_INT)
+NUMBERED_TRIPS = T.StructType([*_layout(id=_LONG, first_file=_TEXT), *FACT_TRIPS])
 DIM_TIME = _layout(full_datetime=_TIME, hour=_INT, day=_INT, month=_INT, year=_INT, quarter=_INT)
 
 # The first column of every dimension is its primary key.

@@ -51,6 +51,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    ends = *hadoop_path(spark, source), *hadoop_path(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, settings)
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = hadoop_path(spark, location)
     stream = file_system.create(path, True)

@@ -1,8 +1,9 @@
 """The snowflake warehouse: one Parquet folder per table under a common root.
 
-The two tables that grow, ``fact_trips`` and ``dim_time``, carry two bookkeeping columns that
+The two tables that grow, ``fact_trips`` and ``dim_time``, carry bookkeeping columns that
 :meth:`Warehouse.read` hides. ``year_month`` partitions them, so a merge reads only the months
 that it touches. ``first_file`` names the delivery whose logged merge inserted the row.
+``wide_passenger_count`` keeps apart facts that differ only in a count beyond 32 bits.
 One job at a time may write to a warehouse.
 """
 
@@ -15,14 +16,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from kerbside.errors import InputError, WriteError
 from kerbside.functions.clock import year_month
 from kerbside.functions.frames import local_frame
 from kerbside.runtime import append_to, read_if_present, run_concurrently
-from kerbside.schemas import FIRST_FILE, LOAD_LOG, MONTH, PICKUP, WAREHOUSE_TABLES, extended
+from kerbside.schemas import LOAD_LOG, MONTH, PICKUP, WAREHOUSE_TABLES, WIDE_COUNT, extended
 from kerbside.sources.files import exists, join_path, read_marker, write_marker
+from kerbside.sources.replacing import Replaceable
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +60,8 @@ class Warehouse:
 
     def read_stored(self, table: str, months: Collection[int] | None = None) -> DataFrame:
         """A table with its bookkeeping columns, optionally only some of its months."""
-        rows = read_if_present(self.spark, self.path(table), _stored_schema(table))
+        location = Replaceable(self.spark, self.root, table).readable()
+        rows = read_if_present(self.spark, location, _stored_schema(table))
         return rows if months is None else rows.where(F.col(MONTH).isin(list(months)))
 
     def snapshot(self, required: Collection[str] = ("fact_trips",)) -> dict[str, DataFrame]:
@@ -67,10 +70,14 @@ class Warehouse:
         Refuses a warehouse whose reload is unfinished.
         """
         self.require_complete()
-        if absent := [table for table in required if not exists(self.spark, self.path(table))]:
+        stored = self.stored_tables(required)
+        if absent := [table for table in required if table not in stored]:
             raise InputError(f"there is no warehouse with {', '.join(absent)} at {self.root}")
         return {table: self.read(table) for table in WAREHOUSE_TABLES}
 
+    def stored_tables(self, tables: Collection[str]) -> set[str]:
+        return {table for table in tables if exists(self.spark, self.path(table))}
+
     def require_complete(self) -> None:
         state = self.path(_STATE_FILE)
         if exists(self.spark, state) and read_marker(self.spark, state) != {"complete": True}:
@@ -84,7 +91,9 @@ class Warehouse:
         write_marker(self.spark, self.path(_STATE_FILE), {"complete": True})
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        with self._writing(table):
+        """Until this has succeeded, readers get a small table's old rows or else a refusal."""
+        keep = [] if table in _PARTITION_TIME else [table]
+        with self._writing(table), Replaceable(self.spark, self.root, table).replacing(keep):
             _writer(table, rows).parquet(self.path(table), "overwrite")
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -116,16 +125,20 @@ def by_month(rows: DataFrame) -> DataFrameWriter:
 
 
 def _writer(table: str, rows: DataFrame) -> DataFrameWriter:
-    columns = [F.col(field.name).cast(field.dataType) for field in _DECLARED[table]]
+    """Bookkeeping columns that the rows lack are null."""
+    given = {*rows.columns, *_DECLARED[table].names}
+    columns = [
+        (F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in _stored_schema(table)
+    ]
     if table not in _PARTITION_TIME:
         return rows.select(*columns).write
-    first_file = F.col(FIRST_FILE) if FIRST_FILE in rows.columns else F.lit(None).cast("string")
-    month = year_month(_PARTITION_TIME[table])
-    stored = rows.select(*columns, first_file.alias(FIRST_FILE), month.alias(MONTH))
+    stored = rows.select(*columns).withColumn(MONTH, year_month(_PARTITION_TIME[table]))
     return by_month(stored).option("partitionOverwriteMode", "static")
 
 
 def _stored_schema(table: str) -> StructType:
-    if table in _PARTITION_TIME:
-        return extended(_DECLARED[table], first_file=StringType(), year_month=IntegerType())
-    return _DECLARED[table]
+    if table not in _PARTITION_TIME:
+        return _DECLARED[table]
+    wide = {WIDE_COUNT: LongType()} if table == "fact_trips" else {}
+    return extended(_DECLARED[table], **wide, first_file=StringType(), year_month=IntegerType())
