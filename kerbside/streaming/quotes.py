@@ -7,9 +7,11 @@ from pyspark.sql.types import StructType
 
 from kerbside.operators.partners import partners_by_id
 from kerbside.operators.routes import timely_responses, with_route_metrics
+from kerbside.runtime import scratch_folder, write_table
 from kerbside.schemas import QUOTE_REQUESTS, ROUTE_RESPONSES
 from kerbside.sources.files import join_path
 from kerbside.streaming.base import DRAIN, BatchTable, Pace, for_each_batch, read_files
+from kerbside.streaming.history import History, bucket_of_id
 
 
 def _matches(spark: SparkSession, output: str) -> BatchTable:
@@ -36,16 +38,18 @@ def follow_and_match(
         .where("quote_id IS NOT NULL")
     )
     is_enquiry = F.col("requested_at").isNotNull()
-    arrivals = BatchTable(spark, join_path(output, "arrivals"), events.schema)
+    arrivals = History(spark, join_path(output, "arrivals"), events.schema, bucket_of_id("quote_id"))
     matches = _matches(spark, output)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        new = arrivals.write(batch, batch_id)
-        earlier = partners_by_id(arrivals.read(before=batch_id), new, "quote_id")
-        all_enquiries = new.unionByName(earlier).where(is_enquiry)
-        for_new_answers = timely_responses(all_enquiries, new.where(~is_enquiry))
-        for_old_answers = timely_responses(new.where(is_enquiry), earlier.where(~is_enquiry))
-        matches.write(for_new_answers.unionByName(for_old_answers), batch_id)
+        with scratch_folder(spark, "arrivals") as folder:
+            new = write_table(batch, folder)
+            nearby = arrivals.read(arrivals.append(new, batch_id), before=batch_id)
+            earlier = partners_by_id(nearby, new, "quote_id")
+            all_enquiries = new.unionByName(earlier).where(is_enquiry)
+            for_new_answers = timely_responses(all_enquiries, new.where(~is_enquiry))
+            for_old_answers = timely_responses(new.where(is_enquiry), earlier.where(~is_enquiry))
+            matches.write(for_new_answers.unionByName(for_old_answers), batch_id)
 
     return for_each_batch(events, match, join_path(output, "_progress"), pace)
 

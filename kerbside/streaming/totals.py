@@ -10,12 +10,14 @@ from kerbside.operators.dashboard import borough_hour_metrics
 from kerbside.operators.facts import FINGERPRINT, with_fingerprint
 from kerbside.operators.metrics import SALES_MEASURES, summarise, summarise_sales, with_measures
 from kerbside.operators.partners import month_sizes, partners_by_month
-from kerbside.runtime import append_to, read_if_present, scratch_folder, write_table
+from kerbside.runtime import read_if_present, scratch_folder, write_table
 from kerbside.schemas import MONTH, PICKUP
 from kerbside.sources.files import join_path
+from kerbside.sources.replacing import Replaceable
 from kerbside.sources.tables import read_dimension_list
 from kerbside.sources.warehouse import by_month
-from kerbside.streaming.base import DRAIN, BatchTable, Pace, for_each_batch, read_trip_files
+from kerbside.streaming.base import DRAIN, Pace, for_each_batch, read_trip_files
+from kerbside.streaming.history import History
 
 _BOROUGH_HOURS = (
     "borough_id long, hour int, borough_name string,"
@@ -34,42 +36,45 @@ def follow_borough_hours(
 ) -> list[StreamingQuery]:
     """Keep the five metrics per pickup borough and hour of the day current in ``<output>/totals``.
 
-    A trip counts once however often it is delivered, so a ledger keeps the fingerprint and the
-    measures of each. The months that a batch touches are summed again from the ledger, which a
-    replay cannot double.
+    A trip counts once however often it is delivered, so a ledger keeps its fingerprint under the
+    week of its pickup. A batch looks only at its own weeks, and adds the sums of its new trips to
+    those of the batches before it.
     """
-    ledger, monthly_sums = join_path(output, "ledger"), join_path(output, "monthly_sums")
-    keys = ("pulocationid", "hour", MONTH)
+    keys = ("pulocationid", "hour")
     entries = (
         with_measures(with_fingerprint(keep_clean(read_trip_files(spark, raw, pace))))
-        .withColumn(MONTH, year_month(PICKUP))
-        .select(*FINGERPRINT, *SALES_MEASURES, *keys)
+        .withColumns({MONTH: year_month(PICKUP), "week": F.floor(F.unix_date(F.to_date(PICKUP)) / 7)})
+        .select(*FINGERPRINT, MONTH, "week", *SALES_MEASURES, *keys)
     )
 
-    def enter(batch: DataFrame) -> DataFrame:
-        """Add the batch's new trips to the ledger; returns the ledger's months that it touched."""
+    def summed(rows: DataFrame) -> DataFrame:
+        return summarise_sales(rows, *keys)
+
+    marks = entries.select(*FINGERPRINT, MONTH, "week").schema
+    ledger = History(spark, join_path(output, "ledger"), marks, F.col("week"))
+    sums = History(spark, join_path(output, "sums"), summed(entries).schema, F.lit(0), summed)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
         with scratch_folder(spark, "entries") as folder:
-            offered = write_table(batch.distinct(), folder)
-            sizes, entered = month_sizes(offered), read_if_present(spark, ledger, entries.schema)
-            partners = partners_by_month(entered, offered, sizes, F.col(FINGERPRINT[0]))
-            append_to(ledger, by_month(offered.join(partners, list(FINGERPRINT), "left_anti")))
-        return read_if_present(spark, ledger, entries.schema).where(F.col(MONTH).isin(*sizes))
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        sums = summarise_sales(enter(batch), *keys)
-        _replace_months(sums, monthly_sums)
+            offered = write_table(batch.distinct(), join_path(folder, "offered"))
+            nearby = ledger.read(ledger.sizes(offered), before=batch_id)
+            known = partners_by_month(nearby, offered, month_sizes(offered), F.col(FINGERPRINT[0]))
+            new = write_table(offered.join(known, [*FINGERPRINT], "anti"), join_path(folder, "new"))
+            ledger.append(new, batch_id)
+            sums.append(write_table(summed(new), join_path(folder, "sums")), batch_id)
         totals = borough_hour_metrics(
-            read_if_present(spark, monthly_sums, sums.schema),
+            sums.read(None, before=batch_id + 1),
             read_dimension_list(spark, lists_folder, "dim_location"),
             read_dimension_list(spark, lists_folder, "dim_borough"),
         )
-        write_table(totals, join_path(output, "totals"))
+        with Replaceable(spark, output, "totals").replacing(keep=["totals"]):
+            write_table(totals, join_path(output, "totals"))
 
     return for_each_batch(entries, update, join_path(output, "_progress"), pace)
 
 
 def read_borough_hours(spark: SparkSession, output: str) -> DataFrame:
-    return read_if_present(spark, join_path(output, "totals"), _BOROUGH_HOURS)
+    return read_if_present(spark, Replaceable(spark, output, "totals").readable(), _BOROUGH_HOURS)
 
 
 def follow_zone_hours(
@@ -77,8 +82,8 @@ def follow_zone_hours(
 ) -> list[StreamingQuery]:
     """Keep delivered trips and revenue per pickup zone and clock hour in ``<output>/totals``.
 
-    Each batch first logs its own sums. The months that it touches are then summed again from that
-    log, so a replayed batch counts once, and a stop while a month is being replaced loses nothing.
+    A batch first adds its sums to a history by month. The months that it touches are then replaced
+    from there, so a replayed batch counts once, and a stop during a replacement loses nothing.
     """
     keys = ("window_start", "pulocationid", MONTH)
     trips = keep_clean(read_trip_files(spark, raw, pace)).select(
@@ -88,12 +93,16 @@ def follow_zone_hours(
         F.lit(1).cast("long").alias("trips"),
         F.col("total_amount").alias("revenue"),
     )
-    increments = BatchTable(spark, join_path(output, "increments"), trips.schema)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return summarise(rows, *keys)
+
+    sums = History(spark, join_path(output, "sums"), trips.schema, F.col(MONTH), summed)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        months = month_sizes(increments.write(summarise(batch, *keys), batch_id))
-        touched = increments.read().where(F.col(MONTH).isin(*months))
-        _replace_months(summarise(touched, *keys), join_path(output, "totals"))
+        with scratch_folder(spark, "sums") as folder:
+            months = sums.append(write_table(summed(batch), folder), batch_id)
+        _replace_months(summed(sums.read(months, before=batch_id + 1)), join_path(output, "totals"))
 
     return for_each_batch(trips, upsert, join_path(output, "_progress"), pace)
 
