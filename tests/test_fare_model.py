@@ -4,20 +4,24 @@ from dataclasses import replace
 from statistics import fmean, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.errors import InputError
 from kerbside.model.fare_model import FareModel
 from kerbside.model.fits import BoostingParams
 from kerbside.model.selection import EARLY_STOP_SEARCH, FIXED_TREES_SEARCH, Candidate, Search
+from kerbside.model.shards import HOLDOUT
 from kerbside.operators.features import FEATURES
+from kerbside.operators.splitting import TEST_LOTS, drew
 from kerbside.plans import scoring, training
 from kerbside.plans.cleaning import clean_into
 from kerbside.plans.study import Study, run_study
 from kerbside.queries import fares, features, quotes, streams
 from kerbside.queries.common import clean_folder_of
+from kerbside.schemas import QUOTE_REQUESTS
 from kerbside.sources.tables import table_path
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import MARCH, awkward_trips, frame, metered_trips
+from tests.samples import MARCH, awkward_trips, frame, metered_trips, quote, route_body, write_file
 
 # A short fit for the tests of the jobs' wiring. The shared model has the real settings.
 BRIEF = BoostingParams(max_trees=12, learning_rate=0.5, max_depth=3, patience=2)
@@ -125,6 +129,35 @@ def test_every_unpriced_enquiry_is_written_with_its_reason(spark, awkward_dir, m
     }
 
 
+def test_an_enquiry_without_a_route_is_priced_after_fetching(spark, awkward_dir, model, tmp_path):
+    enquiries = [quote(1), quote(20), quote(21, dep=(0.6, 0.6))]
+    asked = write_file(tmp_path / "quotes.parquet", enquiries, QUOTE_REQUESTS)
+    zones, logged = (table_path(awkward_dir, name) for name in ("zone_shapes", "route_responses"))
+    inputs, store, output = (model, zones, asked, logged), str(tmp_path / "a"), str(tmp_path / "b")
+    answers = {0.5: route_body(3000), 0.6: '{"code": "NoRoute"}'}
+    before = rows_of(scoring.quote_fares(spark, *inputs, output).select("quote_id", "predicted_fare"))
+    price = before[0][1]
+    assert price > 0 and before[1:] == [(20, None), (21, None)]
+
+    for service in (lambda dep_lon, *_: answers[dep_lon], None):
+        priced = scoring.fetch_and_price(spark, *inputs, store, output, service)
+        assert rows_of(priced.select("quote_id", "fetch_outcome", "route_source", "predicted_fare")) == [
+            (1, None, "route", price),
+            (20, "routed", "fetched", price),
+            (21, "no_route", "none", None),
+        ]
+    assert scoring.quote_fares(spark, *inputs, output, store).where("status = 'ok'").count() == 2
+
+
+def test_an_extreme_test_target_counts_in_full(spark, tmp_path):
+    fit = training.tip_free_fit(BRIEF)
+    fitted = training.fit_fare_model(frame(spark, metered_trips(200)), str(tmp_path), fit)
+    extreme = fitted.examples.where(drew(TEST_LOTS)).limit(1).withColumn("final_amount", F.lit(1e200))
+    tested = fitted.booster.rows[HOLDOUT] + 1
+    report = replace(fitted, examples=fitted.examples.union(extreme)).report().first()
+    assert report.test_rmse == pytest.approx(1e200 / math.sqrt(tested))
+
+
 def test_loading_a_missing_model_is_reported(spark, tmp_path):
     with pytest.raises(InputError, match="no fare model"):
         FareModel.load(spark, str(tmp_path / "nothing"))
