@@ -9,7 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.frames import union_all
+from kerbside.functions.frames import one_row_each, record, union_all
+from kerbside.functions.numbers import sum_or_zero
+from kerbside.operators.metrics import summarise_sales
 from kerbside.schemas import FIXED_DIMENSIONS, PICKUP
 
 # The two roles that a zone plays for a trip, and the column of each.
@@ -64,6 +66,33 @@ def label_facts(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     )
 
 
+def member_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The trips and revenue of every member of the fixed dimensions, and of every stored hour.
+
+    A fact belongs to a zone, a borough and an hour by its pickup. The facts are scanned once.
+    """
+    keys = {
+        "location": "pulocationid",
+        "payment": "payment_type",
+        "ratecode": "ratecodeid",
+        "vendor": "vendorid",
+        "hour": "hour",
+    }
+    sales, zones = summarise_sales(tables["fact_trips"], *keys.values()), tables["dim_location"]
+    sales = with_labels(sales, "pulocationid", zones, "location_id", borough_id="borough_id")
+    memberships = one_row_each(
+        record(dimension=name, member_id=F.col(column).cast("long"))
+        for name, column in (keys | {"borough": "borough_id"}).items()
+    )
+    hours = tables["dim_time"].selectExpr("'hour'", "bigint(hour)", "string(NULL)").distinct()
+    members = list_members(tables).select("dimension", "member_id", "label").union(hours)
+    return (
+        members.join(sales.select(memberships, "trips", "revenue"), members.columns[:2], "left")
+        .groupBy(*members.columns)
+        .agg(sum_or_zero("trips").alias("trips"), sum_or_zero("revenue").alias("revenue"))
+    )
+
+
 def list_members(dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The members of the five fixed dimensions as one table; zones also show their borough."""
 

@@ -4,11 +4,13 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from kerbside.errors import ConfigurationError
 from kerbside.functions.numbers import is_finite
@@ -22,10 +24,17 @@ SETTINGS_PREFIX = "spark.kerbside.jdbc."
 
 _DEFAULT_CONNECTIONS = 8
 _SPECIAL_VALUES = "non_finite_values"
+_LONGEST_DERBY_VARCHAR = 32_672
 
 
 @dataclass(frozen=True)
 class Database:
+    """Columns are named in the database's own case, so that plain SQL needs no quotes.
+
+    Derby cannot hold NaN or infinities. They are null in a table, and ``<table>_non_finite``
+    repeats the rows concerned together with their true values.
+    """
+
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -35,31 +44,81 @@ class Database:
         """How many tasks may talk to the database at once."""
         return int(self.options.get("numPartitions", _DEFAULT_CONNECTIONS))
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Create a table anew, with exactly the rows' columns."""
+        if self._is_derby and (doubles := _columns_of_type(rows.schema, DoubleType())):
+            marked, side_table = _set_aside_non_finite(rows, doubles), f"{table}_non_finite"
+            special = marked.where(F.col(_SPECIAL_VALUES).isNotNull())
+            if self._has_table(side_table) or not special.isEmpty():
+                self._write(side_table, special)
+            rows = marked.drop(_SPECIAL_VALUES)
+        self._write(table, rows)
+
+    def add_primary_key(self, table: str, column: str) -> None:
+        self._execute(f"ALTER TABLE {table} ALTER COLUMN {column} SET NOT NULL")
+        self._execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({column})")
+
+    def add_index(self, table: str, column: str) -> None:
+        self._execute(f"CREATE INDEX {table}_{column} ON {table} ({column})")
+
+    def read(
+        self, table: str, schema: StructType, split_on: str | None = None, values: range = range(1)
+    ) -> DataFrame:
+        """Read a table, in parallel if an integer column that lies in ``values`` can split it."""
+        options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options}
+        split = (split_on, values.start, values.stop, self.connections) if split_on else ()
+        rows = self.spark.read.jdbc(self.url, table, *split, properties=options)
+        if self._is_derby and self._has_table(f"{table}_non_finite"):
+            special = self.spark.read.jdbc(self.url, f"{table}_non_finite", properties=options)
+            restored = _restore_non_finite(special, _columns_of_type(schema, DoubleType()))
+            rows = rows.exceptAll(special.drop(_SPECIAL_VALUES)).union(restored)
+        return rows.select(*(F.col(c.name).cast(c.dataType).alias(c.name) for c in schema))
+
     @property
-    def _holds_only_finite_numbers(self) -> bool:
+    def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Replace a table's content. An existing table keeps its indexes and grants if it can."""
-        if self._holds_only_finite_numbers:
-            rows = _set_aside_non_finite(rows)
-        writer = rows.write.options(truncate=True, batchsize=10_000, numPartitions=self.connections)
-        writer.jdbc(self.url, table, "overwrite", dict(self.options))
-
-    def read(self, table: str, schema: StructType, split_on: str, values: range) -> DataFrame:
-        """Read a table in parallel, split by an integer column that mostly lies in ``values``."""
-        rows = self.spark.read.jdbc(
-            self.url,
-            table,
-            column=split_on,
-            lowerBound=values.start,
-            upperBound=values.stop,
-            numPartitions=self.connections,
-            properties={"preferTimestampNTZ": "true", "fetchsize": "10000", **self.options},
-        )
-        if _SPECIAL_VALUES in rows.columns:
-            rows = _restore_non_finite(rows)
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+    @cached_property
+    def _names_are_upper_case(self) -> bool:
+        with self._connection() as connection:
+            return connection.getMetaData().storesUpperCaseIdentifiers()
+
+    def _stored_name(self, name: str) -> str:
+        return name.upper() if self._names_are_upper_case else name
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        rows = rows.toDF(*map(self._stored_name, rows.columns))
+        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
+        texts = _short_text_columns(rows) if self._is_derby else []
+        if texts:
+            types = (f"{name} VARCHAR({_LONGEST_DERBY_VARCHAR})" for name in texts)
+            options["createTableColumnTypes"] = ", ".join(types)
+        whole, *partial = _without_null_columns(rows, texts)
+        whole.write.jdbc(self.url, table, "overwrite", options | {"truncate": "false"})
+        for part in partial:
+            part.write.jdbc(self.url, table, "append", options)
+
+    def _has_table(self, table: str) -> bool:
+        with self._connection() as connection:
+            found = connection.getMetaData().getTables(None, None, self._stored_name(table), None)
+            return found.next()
+
+    def _execute(self, statement: str) -> None:
+        with self._connection() as connection:
+            connection.createStatement().execute(statement)
+
+    @contextmanager
+    def _connection(self) -> Iterator[JavaObject]:
+        """A connection made as Spark makes its own, so that it finds the same JDBC classes."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "none"})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        connection = dialect.createConnectionFactory(options).apply(-1)
+        try:
+            yield connection
+        finally:
+            connection.close()
 
 
 @contextmanager
@@ -80,6 +139,8 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
     if not is_single_process(spark):
         raise ConfigurationError(f"set {SETTINGS_PREFIX}url to a database that executors can reach")
     with scratch_folder(spark, "database") as folder:
+        if not folder.startswith("file:"):
+            raise ConfigurationError(f"set {SETTINGS_PREFIX}url; Derby cannot write to {folder}")
         directory = hadoop_path(spark, folder)[1].toUri().getPath()
         properties = spark._jvm.java.lang.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", f"{directory}/derby.log")
@@ -92,21 +153,37 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
                 spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
 
 
-def _double_columns(rows: DataFrame) -> list[str]:
-    return [column.name for column in rows.schema if column.dataType == DoubleType()]
+def _columns_of_type(schema: StructType, kind: DataType) -> list[str]:
+    return [column.name for column in schema if column.dataType == kind]
+
+
+def _short_text_columns(rows: DataFrame) -> list[str]:
+    """The text columns that fit Derby's VARCHAR. Its type for longer ones cannot be grouped by."""
+    names = _columns_of_type(rows.schema, StringType())
+    longest = rows.agg(F.count("*"), *(F.max(F.octet_length(name)) for name in names)).first()[1:]
+    return [name for name, size in zip(names, longest) if (size or 0) <= _LONGEST_DERBY_VARCHAR]
+
+
+def _without_null_columns(rows: DataFrame, names: list[str]) -> list[DataFrame]:
+    """Split rows by which of some columns are null, and leave those columns out.
+
+    Spark sends a null text in a form that Derby's VARCHAR refuses.
+    """
+    parts = [rows]
+    for name in names:
+        nulls = [part.where(F.col(name).isNull()).drop(name) for part in parts]
+        parts = [part.where(F.col(name).isNotNull()) for part in parts] + nulls
+    return parts
 
 
-def _set_aside_non_finite(rows: DataFrame) -> DataFrame:
-    """Move NaN and infinities, which some databases refuse, into a JSON text column."""
-    names = _double_columns(rows)
-    if not names:
-        return rows
+def _set_aside_non_finite(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Move NaN and infinities from the named columns into a JSON text column."""
     special = [F.when(~is_finite(name), F.col(name)).alias(name) for name in names]
     as_text = F.when(F.coalesce(*special).isNotNull(), F.to_json(F.struct(*special)))
     finite = {name: F.when(is_finite(name), F.col(name)) for name in names}
     return rows.withColumn(_SPECIAL_VALUES, as_text).withColumns(finite)
 
 
-def _restore_non_finite(rows: DataFrame) -> DataFrame:
+def _restore_non_finite(rows: DataFrame, names: list[str]) -> DataFrame:
     special = F.from_json(_SPECIAL_VALUES, "map<string,double>")
-    return rows.withColumns({n: F.coalesce(n, special[n]) for n in _double_columns(rows)})
+    return rows.withColumns({n: F.coalesce(n, special[n]) for n in names}).drop(_SPECIAL_VALUES)
