@@ -25,9 +25,11 @@ from kerbside.plans import (
     scoring,
     study,
     training,
+    update,
 )
 from kerbside.queries.catalog import all_queries, run_query
 from kerbside.runtime import build_session
+from kerbside.sources.datasets import read_dataset
 from kerbside.streaming import quotes, requests, totals, trips
 from kerbside.streaming.base import await_all
 
@@ -42,12 +44,16 @@ COMMANDS: dict[str, Callable] = {
     "update-zones": dimensions.update_zones,
     "load": loading.load_warehouse,
     "merge": loading.merge_new_files,
+    "load-numbered": loading.load_numbered,
     "backfill": loading.backfill,
     "check": build.check_warehouse,
     "publish": publishing.publish_warehouse,
+    "publish-all": publishing.publish_full_warehouse,
     "build": build.build_from_file,
+    "update": update.update_from_file,
     "sql": reports.query_warehouse,
     "dashboard": reports.refresh_dashboard,
+    "dataset": read_dataset,
     "metrics": reports.show_metrics,
     "summary": reports.store_summary,
     "explore": reports.write_exploration_report,
@@ -59,6 +65,7 @@ COMMANDS: dict[str, Callable] = {
     "score": scoring.score_requests,
     "fetch-routes": routing.fetch_routes_from,
     "quote": scoring.quote_fares,
+    "fetch-and-quote": scoring.fetch_and_price_from,
     "follow-clean": trips.follow_and_clean,
     "follow-load": trips.follow_and_load,
     "follow-borough-hours": totals.follow_borough_hours,
