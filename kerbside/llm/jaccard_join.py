@@ -36,8 +36,9 @@ from kerbside.sources.files import join_path
 
 # The screen looks at one shingle in so many more than a plain prefix filter would.
 _SCREEN_MARGIN = 20
-# Shingles in fewer classes than this count as equally rare.
+# Shingles in fewer classes than this count as rare.
 _COMMON_FROM = 16
+_PREFERRED_PER_PREFIX = 1.5
 # A set counts as so many tokens at least, which bounds the number of sets in a chunk.
 _LEAST_SET_WEIGHT = 512
 
@@ -149,7 +150,7 @@ def _tiled(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
     """The first four steps. The tiles can be read only inside the block."""
     if similarity.width < 1 or not 0 < similarity.ratio <= 1:
         raise ConfigurationError("shingles need a word or more, and a threshold above 0 up to 1")
-    spark = docs.sparkSession
+    spark, ratio = docs.sparkSession, similarity.ratio
     ship_library(spark)
     texts = one_row_per_id(docs.select(id_col, text_col), id_col, text_col).select(
         F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text")
@@ -157,13 +158,14 @@ def _tiled(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
     with scratch_folder(spark, "screen") as folder:
         heads = write_table(_shingled(texts, similarity, whole=False), folder)
         sizes = checkpoint(heads.select("id", "size"))
-        suspects = filter_by_ids(texts, "id", _screened(heads, similarity.ratio), "semi")
+        suspects = filter_by_ids(texts, "id", _screened(heads, ratio), "semi")
     with scratch_folder(spark, "sets") as folder:
         sets = write_table(_shingled(suspects, similarity, whole=True), join_path(folder, "sets"))
         classes = checkpoint(_classes(sets))
         leading = checkpoint(classes.where("id = class_id").select("id", "copies"))
         sets = sets.join(broadcast_if_few(leading), "id").select("id", "copies", "size", "tokens")
-        prefixes = write_table(_prefixes(sets, similarity.ratio), join_path(folder, "prefixes"))
+        counts = write_table(_frequencies(sets, ratio), join_path(folder, "frequencies"))
+        prefixes = write_table(_prefixes(sets, counts, ratio), join_path(folder, "prefixes"))
         yield _Tiled(sizes, classes, _tiles(sets, prefixes, similarity.chunk_tokens))
 
 
@@ -227,18 +229,40 @@ def _classes(sets: DataFrame) -> DataFrame:
     return joined.select("id", "class_id", "copies")
 
 
-def _prefixes(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each set's first tokens: the rare ones by hash, then the common ones by frequency."""
+def _frequencies(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """How many classes hold each token that is common or preferred."""
+    counts = sets.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    return counts.where((F.col("count") >= _COMMON_FROM) | _is_preferred(ratio))
+
+
+def _is_preferred(ratio: Fraction) -> Column:
+    """Whether a token is in the share of all hashes that suffices to fill most prefixes."""
+    return F.col("token") < (_PREFERRED_PER_PREFIX * float(1 - ratio) - 0.5) * 2**64
+
+
+def _prefixes(sets: DataFrame, frequencies: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each set's first tokens, in one order for all sets.
+
+    Preferred rare tokens come first, by frequency, which leaves out those that unrelated sets share
+    by chance. The other rare tokens follow by hash, so their frequencies need not be joined back.
+    The common ones come last, by frequency.
+    """
     postings = sets.select("id", F.explode("tokens").alias("token"))
-    common = checkpoint(postings.groupBy("token").count().where(F.col("count") >= _COMMON_FROM))
-    common_of_sets = (
-        postings.join(broadcast_if_few(common), "token")
+    is_common = F.col("count") >= _COMMON_FROM
+
+    def by_frequency(chosen: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(chosen, F.struct("count", "token"))))["token"]
+
+    ranked = (
+        postings.join(broadcast_if_few(frequencies.where(is_common)), "token")
+        .union(postings.where(_is_preferred(ratio)).join(frequencies.where(~is_common), "token"))
+        .repartition("id")
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("common"))
+        .agg(by_frequency(~is_common).alias("first"), by_frequency(is_common).alias("last"))
     )
-    ordered = F.coalesce(F.concat(F.array_except("tokens", "common"), "common"), "tokens")
-    prefix = F.slice(ordered, 1, (_most_unshared(ratio) + 1).cast("int"))
-    return sets.join(common_of_sets, "id", "left").select("id", "size", prefix.alias("prefix"))
+    ordered = F.concat("first", F.array_except("tokens", F.concat("first", "last")), "last")
+    prefix = F.slice(F.coalesce(ordered, "tokens"), 1, (_most_unshared(ratio) + 1).cast("int"))
+    return sets.join(ranked, "id", "left").select("id", "size", prefix.alias("prefix"))
 
 
 def _tiles(sets: DataFrame, prefixes: DataFrame, chunk_tokens: int) -> DataFrame:
