@@ -50,9 +50,9 @@ def bounded_runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts that are small enough to be expanded into arrays of numbers."""
-    return bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    return bounded_runs(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
 def blank_punctuation(texts: pa.Array) -> pa.Array:

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +13,17 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from kerbside.errors import ConfigurationError
-from kerbside.llm.batches import split_words, text_slices
+from kerbside.llm.batches import offsets_of, split_words, text_slices
 from kerbside.llm.frames import one_row_per_id, text_or_empty
 from kerbside.runtime import ship_library
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
-_REMEMBERED_WORDS = 400_000
-_ENCODED_AT_ONCE = 4096
+_SLICE_BYTES = 12 << 20
+_REMEMBERED_BYTES = 48 << 20
+_WORDS_AT_ONCE = 256
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,7 +52,8 @@ def tokenize(
     counts once.
 
     ``word_by_word`` encodes each distinct word once, which is several times faster. It gives the
-    same ids for a tokenizer that drops white space and never looks across it.
+    same ids for a tokenizer that lower-cases, drops white space, and lets no token span white space
+    or join a letter with the punctuation after it.
     """
     ship_library(docs.sparkSession)
     texts = one_row_per_id(docs.select(id_col, text_col), id_col, text_col)
@@ -60,7 +63,8 @@ def tokenize(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
         encode = encoder.encode_by_words if word_by_word else encoder.encode
-        for part in (batch[run] for batch in batches for run in text_slices(batch[1])):
+        limit = _SLICE_BYTES if word_by_word else _SLICE_BYTES // 16
+        for part in (batch[run] for batch in batches for run in text_slices(batch[1], limit)):
             rows, starts, pieces = [], [], []
             for row, ids in enumerate(encode(part[1])):
                 ids += ending
@@ -90,25 +94,51 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        layout = pa.schema({"word": pa.string(), "ids": pa.binary()})
+        self._known = pa.record_batch([[], []], layout)
 
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[start : start + _ENCODED_AT_ONCE].to_pylist()
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
     def encode_by_words(self, texts: pa.Array) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words are met early, so the oldest entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
-        words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-        new = [word for word in vocabulary if word not in self._known]
-        self._known.update(zip(new, self.encode(pa.array(new, pa.string()))))
-        ids = pa.array([self._known[word] for word in vocabulary], pa.binary()).take(words.codes)
+        words = split_words(_with_fewer_spellings(texts))
+        met = pc.index_in(self._known["word"], words.vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(words.vocabulary), -1, np.int32)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = words.vocabulary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        known = pa.concat_batches([self._known, self._encode_words(new)])
+
+        # Frequent words are met early, so the oldest entries are the ones worth keeping.
+        self._known = known[: len(known) * _REMEMBERED_BYTES // max(known.nbytes, 1)]
+        ids = known["ids"].take(places[words.codes])
         return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        ids, counts = bytearray(), []
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += np.array(encoding.ids, ID_TYPE).tobytes()
+            counts += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
+        encoded = _cut_at(offsets_of(counts) * ID_TYPE.itemsize, ids)
+        return pa.record_batch([words, encoded], self._known.schema)
+
+
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Lower-case A-Z, and put a space between such a letter and a punctuation mark after it."""
+    content = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()).lower(), np.uint8)
+    before = np.flatnonzero(_IS_MARK[content[1:]])
+    marks = before[(content[before] >= ord("a")) & (content[before] <= ord("z"))] + 1
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    spaced = np.insert(content, marks, ord(" "))
+    return _cut_at(offsets + np.searchsorted(marks, offsets), spaced).view(pa.string())
+
+
+def _cut_at(offsets: np.ndarray, content: np.ndarray | bytearray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> _Encoder:
