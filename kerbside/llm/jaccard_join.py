@@ -7,7 +7,8 @@
    documents share stay out of the index. Linked classes always share a prefix token.
 4. *Tile.* Each inverted list goes to its least class, its *leader*. Near copies share most of their
    lists and so meet under one or two leaders. A large following is cut into chunks, and each pair
-   of chunks is a tile of bounded size.
+   of chunks is a tile of bounded size. If only components are wanted, the followers that link with
+   the leader are *settled* and not compared with each other, so a tight group costs linear work.
 5. *Join.* :mod:`kerbside.llm.set_relations` finds each link in exactly one tile. For components, a
    tile reports one row a class and not its pairs.
 
@@ -62,6 +63,7 @@ class Similarity(NamedTuple):
 class _Tiled(NamedTuple):
     sizes: DataFrame
     classes: DataFrame
+    settled: DataFrame
     tiles: DataFrame
 
 
@@ -70,6 +72,7 @@ def similar_groups(
     similarity: Similarity = Similarity(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """One row a document: its integer id, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -78,6 +81,9 @@ def similar_groups(
     ``component_id`` is the least id that links lead to, and ``n_links`` counts the documents linked
     directly, copies included. A similarity of exactly the threshold links. Rows without an id are
     left out, a repeated id counts once, and an empty table gives no rows.
+
+    Counting means looking at every link. Without ``count_links`` there is no ``n_links``, and the
+    same components are found with less work.
     """
 
     def summarise(ids: np.ndarray, copies: np.ndarray, _: np.ndarray, overlaps: np.ndarray) -> dict:
@@ -86,10 +92,11 @@ def similar_groups(
         roots, links = ids[_first_connected(is_linked)], is_linked @ copies
         return {"class_id": ids[some], "root": roots[some], "links": links[some]}
 
-    with _tiled(docs, similarity, id_col, text_col) as tiled:
+    with _tiled(docs, similarity, id_col, text_col, all_links=count_links) as tiled:
         columns = "class_id long, root long, links long"
         found = checkpoint(_join_tiles(tiled.tiles, similarity, summarise, columns))
-    roots = connected_components(found.select("class_id", "root")).toDF("class_id", "root")
+    edges = found.select("class_id", "root").union(tiled.settled)
+    roots = connected_components(edges).toDF("class_id", "root")
     of_classes = (
         found.drop("root")
         .unionByName(roots, allowMissingColumns=True)
@@ -97,12 +104,13 @@ def similar_groups(
         .agg(F.sum("links").alias("links"), F.min("root").alias("root"))
     )
     members = tiled.classes.join(broadcast_if_few(checkpoint(of_classes)), "class_id", "left")
-    return tiled.sizes.join(members, "id", "left").select(
+    groups = tiled.sizes.join(members, "id", "left").select(
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "class_id", "id").alias("component_id"),
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def similar_pairs(
@@ -126,7 +134,7 @@ def similar_pairs(
             "jaccard": shared / (sizes[one] + sizes[other] - shared),
         }
 
-    with _tiled(docs, similarity, id_col, text_col) as tiled:
+    with _tiled(docs, similarity, id_col, text_col, all_links=True) as tiled:
         columns = "left_id long, right_id long, jaccard double"
         pairs = checkpoint(_join_tiles(tiled.tiles, similarity, listed, columns))
     return pairs.union(tiled.classes.where("id != class_id").select("class_id", "id", F.lit(1.0)))
@@ -140,13 +148,15 @@ def drop_near_copies(
 ) -> DataFrame:
     """The row with the least id of each group of :func:`similar_groups`, with all its columns."""
     docs = one_row_per_id(docs, id_col, text_col)
-    groups = similar_groups(docs, similarity, id_col, text_col)
+    groups = similar_groups(docs, similarity, id_col, text_col, count_links=False)
     others = groups.where(F.col(id_col) != F.col("component_id"))
     return filter_by_ids(docs, id_col, others.select(id_col), "anti")
 
 
 @contextmanager
-def _tiled(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> Iterator[_Tiled]:
+def _tiled(
+    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str, all_links: bool
+) -> Iterator[_Tiled]:
     """The first four steps. The tiles can be read only inside the block."""
     if similarity.width < 1 or not 0 < similarity.ratio <= 1:
         raise ConfigurationError("shingles need a word or more, and a threshold above 0 up to 1")
@@ -166,7 +176,11 @@ def _tiled(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
         sets = sets.join(broadcast_if_few(leading), "id").select("id", "copies", "size", "tokens")
         counts = write_table(_frequencies(sets, ratio), join_path(folder, "frequencies"))
         prefixes = write_table(_prefixes(sets, counts, ratio), join_path(folder, "prefixes"))
-        yield _Tiled(sizes, classes, _tiles(sets, prefixes, similarity.chunk_tokens))
+        followers = _followers(prefixes)
+        if not all_links:
+            followers = _with_settled(followers, sets, similarity)
+        settled = followers.where("settled").select("id", "leader")
+        yield _Tiled(sizes, classes, settled, _tiles(followers, sets, prefixes, similarity))
 
 
 def _shingled(texts: DataFrame, similarity: Similarity, whole: bool) -> DataFrame:
@@ -265,24 +279,64 @@ def _prefixes(sets: DataFrame, frequencies: DataFrame, ratio: Fraction) -> DataF
     return sets.join(ranked, "id", "left").select("id", "size", prefix.alias("prefix"))
 
 
-def _tiles(sets: DataFrame, prefixes: DataFrame, chunk_tokens: int) -> DataFrame:
-    """Each set once for every tile that needs it, with the prefix positions that the tile owns."""
+def _followers(prefixes: DataFrame) -> DataFrame:
+    """Each set under each leader of its lists, with the prefix positions that this leader owns."""
     postings = prefixes.select("id", "size", F.posexplode("prefix").alias("position", "token"))
     lists = postings.groupBy("token").agg(F.min("id").alias("leader"), F.count("*").alias("sets"))
-    followers = checkpoint(
+    return checkpoint(
         postings.join(broadcast_if_few(checkpoint(lists.where("sets > 1").drop("sets"))), "token")
         .groupBy("leader", "id", "size")
-        .agg(F.collect_list("position").alias("owned"))
+        .agg(F.collect_list("position").alias("owned"), F.lit(False).alias("settled"))
     )
+
+
+def _chunk_counts(followers: DataFrame, chunk_tokens: int) -> DataFrame:
+    """How many chunks each leader needs for its ``open`` followers, and how many in ``total``."""
     weight = F.least(F.greatest("size", F.lit(_LEAST_SET_WEIGHT)), F.lit(chunk_tokens))
-    chunks = followers.groupBy("leader").agg(F.ceil(F.sum(weight) / chunk_tokens).alias("chunks"))
+    for_open, for_settled = (
+        F.ceil(F.zeroifnull(F.sum(F.when(F.col("settled") == settled, weight))) / chunk_tokens)
+        for settled in (False, True)
+    )
+    counts = for_open.alias("open"), (for_open + for_settled).alias("total")
+    return checkpoint(followers.groupBy("leader").agg(*counts))
+
+
+def _with_settled(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare each large following with its leader, whose set goes once to each of its chunks."""
+    large = _chunk_counts(followers, similarity.chunk_tokens).where("total > 1")
+    if large.isEmpty():
+        return followers
+    large = broadcast_if_few(large)
+    leaders = sets.join(large, F.col("id") == F.col("leader")).select(
+        "leader", F.col("tokens").alias("led"), F.expr("explode(sequence(0, total - 1)) AS chunk")
+    )
+    chunk = F.pmod(F.xxhash64("id"), F.col("total")).alias("chunk")
+    members = checkpoint(followers.join(large, "leader").select("leader", "id", chunk))
+    above, below = similarity.ratio.as_integer_ratio()
+    shared = F.size(F.array_intersect("tokens", "led")).cast("long")
+    linked = (
+        sets.join(broadcast_if_few(members), "id")
+        .join(leaders, ["leader", "chunk"])
+        .where(shared * (above + below) >= (F.col("size") + F.size("led")) * above)
+        .select("leader", "id", F.lit(True).alias("settled"))
+    )
+    marked = followers.drop("settled").join(linked, ["leader", "id"], "left")
+    return checkpoint(marked.fillna(False))
+
+
+def _tiles(
+    followers: DataFrame, sets: DataFrame, prefixes: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Each set once for every tile that needs it. A leader's open chunks are numbered first."""
+    chunks = _chunk_counts(followers, similarity.chunk_tokens).where("open > 0")
+    chunk = "if(settled, open + pmod(xxhash64(id), total - open), pmod(xxhash64(id), open))"
     return (
         followers.drop("size")
-        .join(broadcast_if_few(checkpoint(chunks)), "leader")
+        .join(broadcast_if_few(chunks), "leader")
         .join(prefixes.drop("size"), "id")
         .join(sets, "id")
-        .withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumn("chunk", F.expr(chunk))
+        .withColumn("other", F.expr("explode(sequence(0, if(settled, open, total) - 1))"))
         .select(
             "leader",
             F.least("chunk", "other").alias("low_chunk"),
