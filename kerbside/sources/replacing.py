@@ -27,7 +27,7 @@ _EVERYTHING = "*"
 
 @dataclass(frozen=True)
 class Replaceable:
-    """The sub-folder ``name`` of ``folder``, or several that are replaced as one under that name."""
+    """The sub-folder ``name`` of ``folder``, or several replaced as one under that name."""
 
     spark: SparkSession
     folder: str

@@ -38,7 +38,8 @@ def follow_and_match(
         .where("quote_id IS NOT NULL")
     )
     is_enquiry = F.col("requested_at").isNotNull()
-    arrivals = History(spark, join_path(output, "arrivals"), events.schema, bucket_of_id("quote_id"))
+    bucket = bucket_of_id("quote_id")
+    arrivals = History(spark, join_path(output, "arrivals"), events.schema, bucket)
     matches = _matches(spark, output)
 
     def match(batch: DataFrame, batch_id: int) -> None:

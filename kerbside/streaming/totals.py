@@ -43,7 +43,8 @@ def follow_borough_hours(
     keys = ("pulocationid", "hour")
     entries = (
         with_measures(with_fingerprint(keep_clean(read_trip_files(spark, raw, pace))))
-        .withColumns({MONTH: year_month(PICKUP), "week": F.floor(F.unix_date(F.to_date(PICKUP)) / 7)})
+        .withColumn(MONTH, year_month(PICKUP))
+        .withColumn("week", F.floor(F.unix_date(F.to_date(PICKUP)) / 7))
         .select(*FINGERPRINT, MONTH, "week", *SALES_MEASURES, *keys)
     )
 

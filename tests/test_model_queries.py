@@ -53,7 +53,7 @@ def test_the_learning_curve_ends_ten_trees_after_its_best(spark, medium_dir):
 
 
 def test_distance_time_and_tariff_hold_most_of_the_gain(spark, small_dir):
-    rows = sorted(fares.fare_feature_importance(spark, small_dir).collect(), key=lambda r: r.position)
+    rows = fares.fare_feature_importance(spark, small_dir).orderBy("position").collect()
     assert [row.position for row in rows] == list(range(1, len(FEATURES) + 1))
     assert rows == sorted(rows, key=lambda row: (-row.mean_gain, row.feature))
     shares = {row.feature: row.gain_share for row in rows}
