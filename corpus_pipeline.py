@@ -20,7 +20,7 @@ from kerbside.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit none of the languages labelled in ``lang``."""
+    """Drop texts that are null, have no letter, or fit no language labelled in ``lang``."""
     docs = one_row_per_id(docs, "doc_id", "text")
     judged = identify_language(docs.select("doc_id", "text"), fit_languages(docs))
     return filter_by_ids(docs, "doc_id", judged.where(F.col("rejected")).select("doc_id"), "anti")
