@@ -1,6 +1,6 @@
 """Working on Arrow batches of texts inside a task, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +55,13 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice
     return bounded_runs(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
+def sliced(
+    batches: Iterable[pa.RecordBatch], text_col: str, max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A task's batches, cut by :func:`text_slices` of one of their columns."""
+    return (batch[run] for batch in batches for run in text_slices(batch[text_col], max_bytes))
+
+
 def blank_punctuation(texts: pa.Array) -> pa.Array:
     """Turn every ASCII character that is no letter or digit into a space."""
     encoded = texts.cast(pa.large_binary()).to_pylist()

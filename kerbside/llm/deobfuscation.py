@@ -50,7 +50,7 @@ _LOOKALIKE = f"[{re.escape(''.join(LOOKALIKES))}]"
 _SPACER = f"[{re.escape(SPACERS)}]"
 _SUSPICIOUS = re.compile(
     rf"""(?<![\w@$])(?:
-        (?:[\w@$!]{_SPACER}){{2,}} [\w@$](?![\w@$])
+        [\w@$]{_SPACER} (?:[\w@$!]{_SPACER})+ [\w@$](?![\w@$])
       | (?= {_LETTER}++{_LOOKALIKE}++{_LETTER} | {_LETTER}++[\d@$]{{1,2}}(?![\w@$])
           | [\d@$]++{_LETTER} | \w*?({_LETTER})\1\1 )
         [\w@$]++ (?:[!+*]++[\w@$]++)*

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.errors import ConfigurationError
-from kerbside.llm.batches import text_slices
+from kerbside.llm.batches import sliced
 from kerbside.llm.components import connected_components
 from kerbside.llm.frames import broadcast_if_few, filter_by_ids, one_row_per_id, text_or_empty
 from kerbside.llm.set_relations import Tile, linked_overlaps
@@ -192,7 +192,7 @@ def _shingled(texts: DataFrame, similarity: Similarity, whole: bool) -> DataFram
         return tokens[: size * (below - above) // below + 1 + size // _SCREEN_MARGIN]
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[run] for batch in batches for run in text_slices(batch["text"])):
+        for part in sliced(batches, "text"):
             sets = list(shingle_sets(part["text"], similarity.width))
             digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
             yield pa.record_batch(

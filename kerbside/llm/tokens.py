@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from kerbside.errors import ConfigurationError
-from kerbside.llm.batches import offsets_of, split_words, text_slices
+from kerbside.llm.batches import offsets_of, sliced, split_words
 from kerbside.llm.frames import one_row_per_id, text_or_empty
 from kerbside.runtime import ship_library
 
@@ -57,16 +57,16 @@ def tokenize(
     """
     ship_library(docs.sparkSession)
     texts = one_row_per_id(docs.select(id_col, text_col), id_col, text_col)
-    texts = texts.select(id_col, text_or_empty(text_col))
+    texts = texts.select(id_col, text_or_empty(text_col).alias(text_col))
     ending, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
         encode = encoder.encode_by_words if word_by_word else encoder.encode
         limit = _SLICE_BYTES if word_by_word else _SLICE_BYTES // 16
-        for part in (batch[run] for batch in batches for run in text_slices(batch[1], limit)):
+        for part in sliced(batches, text_col, limit):
             rows, starts, pieces = [], [], []
-            for row, ids in enumerate(encode(part[1])):
+            for row, ids in enumerate(encode(part[text_col])):
                 ids += ending
                 for start in range(0, len(ids) // width, max_length):
                     rows.append(row)
@@ -74,7 +74,7 @@ def tokenize(
                     pieces.append(ids[start * width : (start + max_length) * width])
             yield pa.record_batch(
                 {
-                    id_col: part[0].take(rows),
+                    id_col: part[id_col].take(rows),
                     "piece": pa.array([start // max_length for start in starts], pa.int32()),
                     "start": starts,
                     "length": [len(piece) // width for piece in pieces],

@@ -5,9 +5,11 @@ restored words and their stems. Its weights are sparse and never negative, so ha
 make up for toxic ones.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.batches import annotate, blank_punctuation, offsets_of, split_words, text_slices
+from kerbside.llm.batches import annotate, blank_punctuation, offsets_of, sliced, split_words
 from kerbside.llm.deobfuscation import CharacterModel, Restorer, count_character_grams
 from kerbside.llm.frames import bounded_sample, broadcast_if_few, text_or_empty
 from kerbside.runtime import checkpoint, scratch_folder, write_table
@@ -66,13 +68,14 @@ def fit_toxicity(
     max_examples: int = 30_000,
     max_terms: int = 2000,
     max_grams: int = 150_000,
-    sparsity: float = 0.5,
+    sparsity: float = 1.0,
 ) -> ToxicityModel:
     """Train on the whole texts of at most ``max_examples`` of the labelled documents.
 
-    Rows with a null id or label are ignored. Copies of a text, and repeats of an id, are one example
-    that is toxic if any of them is. The regression chooses among the ``max_terms`` terms most tied
-    to toxic examples, and ``sparsity`` is its L1 penalty. Without toxic examples all scores are low.
+    Rows with a null id or label are ignored. Copies of a text are one example, which is toxic if
+    any of them is. The regression chooses among the ``max_terms`` terms most tied to toxic
+    examples. Its L1 penalty is ``sparsity`` for a term that barely beats chance and falls with a
+    term's significance. Without toxic examples all scores are low.
     """
     spark = docs.sparkSession
     labels = labels.select(id_col, F.col(label_col).cast("boolean")).toDF("id", "toxic").dropna()
@@ -92,13 +95,14 @@ def fit_toxicity(
         examples = write_table(examples, restored)
         outcomes = examples.select("example", "toxic").toArrow().sort_by("example")
         is_toxic = outcomes["toxic"].to_numpy()
-        terms = _telling_terms(examples, int(is_toxic.sum()), len(is_toxic), max_terms)
-        matrix = _term_matrix(examples, terms)
+        significance = _telling_terms(examples, int(is_toxic.sum()), len(is_toxic), max_terms)
+        matrix = _term_matrix(examples, list(significance))
     rows = np.searchsorted(outcomes["example"].to_numpy(), matrix["example"].to_numpy())
-    starts = offsets_of(np.bincount(matrix["term"].to_numpy(), minlength=len(terms)))
-    weights, bias = _regress([rows[a:b] for a, b in zip(starts, starts[1:])], is_toxic, sparsity)
-    used = np.flatnonzero(weights)
-    return ToxicityModel(character_grams, tuple(terms[at] for at in used), tuple(weights[used]), bias)
+    starts = offsets_of(np.bincount(matrix["term"].to_numpy(), minlength=len(significance)))
+    penalties = [sparsity / own**2 for own in significance.values()]
+    weights, bias = _regress([rows[a:b] for a, b in pairwise(starts)], is_toxic, penalties)
+    used = {term: weight for term, weight in zip(significance, weights.tolist()) if weight}
+    return ToxicityModel(character_grams, tuple(used), tuple(used.values()), bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -132,18 +136,21 @@ def _terms_in(texts: pa.Array, terms: pa.Array | None = None) -> _Occurrences:
     return _Occurrences(terms, *np.divmod(distinct, max(1, len(terms))))
 
 
-def _telling_terms(examples: DataFrame, toxic: int, total: int, max_terms: int) -> list[str]:
-    """The terms that are clearly commoner in toxic examples, best first by likelihood ratio."""
+def _telling_terms(examples: DataFrame, toxic: int, total: int, max_terms: int) -> dict[str, float]:
+    """The terms that are clearly commoner in toxic examples, best first, with their significance.
+
+    That is a term's log-likelihood ratio over the logarithm of the number of examples.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[run] for batch in batches for run in text_slices(batch["restored_text"])):
+        for part in sliced(batches, "restored_text"):
             terms, rows, codes = _terms_in(part["restored_text"])
-            in_toxic = part["toxic"].to_numpy(zero_copy_only=False)[rows]
-            toxic, clean = (np.bincount(codes[of], None, len(terms)) for of in (in_toxic, ~in_toxic))
+            marked = part["toxic"].to_numpy(zero_copy_only=False)[rows]
+            toxic, clean = (np.bincount(codes[own], None, len(terms)) for own in (marked, ~marked))
             yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
 
     if not 0 < toxic < total:
-        return []
+        return {}
     in_toxic, in_clean, rate = F.col("toxic"), F.col("clean"), toxic / total
     share = in_toxic / (in_toxic + in_clean)
     ratio = in_toxic * F.ln(share / rate) + F.zeroifnull(in_clean * F.ln((1 - share) / (1 - rate)))
@@ -151,18 +158,20 @@ def _telling_terms(examples: DataFrame, toxic: int, total: int, max_terms: int)
         examples.mapInArrow(count, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((in_toxic > 1) & (in_toxic / toxic > _MIN_LIFT * in_clean / (total - toxic)))
-        .orderBy(ratio.desc(), "term")
+        .where(in_toxic / toxic > _MIN_LIFT * in_clean / (total - toxic))
+        .select("term", (ratio / math.log(total)).alias("significance"))
+        .where("significance >= 1")
+        .orderBy(F.desc("significance"), "term")
         .limit(max_terms)
     )
-    return [row.term for row in best.collect()]
+    return dict(best.collect())
 
 
 def _term_matrix(examples: DataFrame, terms: list[str]) -> pa.Table:
     """The pairs of an example and one of the terms in it, sorted by term."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[run] for batch in batches for run in text_slices(batch["restored_text"])):
+        for part in sliced(batches, "restored_text"):
             _, rows, codes = _terms_in(part["restored_text"], pa.array(terms, pa.string()))
             yield pa.record_batch({"term": codes, "example": part["example"].take(rows)})
 
@@ -171,7 +180,7 @@ def _term_matrix(examples: DataFrame, terms: list[str]) -> pa.Table:
 
 
 def _regress(
-    rows_of_terms: list[np.ndarray], is_toxic: np.ndarray, sparsity: float
+    rows_of_terms: list[np.ndarray], is_toxic: np.ndarray, penalties: list[float]
 ) -> tuple[np.ndarray, float]:
     """Coordinate descent with damped Newton steps. The bias has a weak prior of one in ten."""
 
@@ -184,7 +193,7 @@ def _regress(
         bias += step(is_toxic.sum() + 0.1 - chance.sum(), chance @ (1 - chance))
         for term, rows in enumerate(rows_of_terms):
             chance = _logistic(bias + evidence[rows])
-            slope = is_toxic[rows].sum() - chance.sum() - sparsity
+            slope = is_toxic[rows].sum() - chance.sum() - penalties[term]
             change = max(-weights[term], step(slope, chance @ (1 - chance)))
             weights[term] += change
             evidence[rows] += change
