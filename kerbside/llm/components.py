@@ -1,7 +1,7 @@
 """Connected components of a graph of any size.
 
 The alternating large-star and small-star steps are those of Kiveris et al., "Connected Components
-in MapReduce and Beyond", SoCC 2014. They never add edges and need a few rounds even for long chains.
+in MapReduce and Beyond", SoCC 2014. They add no edges and need few steps even for long chains.
 A node's least neighbour is found by aggregation and joined back, so no task gathers a hub's edges.
 """
 

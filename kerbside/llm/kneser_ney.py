@@ -57,7 +57,7 @@ class KneserNey(NamedTuple):
 
     @classmethod
     def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "KneserNey":
-        """Estimate from the highest order. A shorter n-gram counts the characters that it follows."""
+        """Estimate from the highest order. A shorter n-gram counts the characters before it."""
         shares, backoffs = [], []
         for order in range(ORDER, 0, -1):
             once, twice = np.sum(counts == 1), np.sum(counts == 2)

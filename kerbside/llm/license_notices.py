@@ -22,7 +22,12 @@ _GNU_LICENSES = (
     ("lgpl-3.0", "Lesser General", "3( 0)?"),
     ("agpl-3.0", "Affero General", "3( 0)?"),
 )
-_COMMONS_TERMS = {"by": "Attribution", "nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+_COMMONS_TERMS = {
+    "by": "Attribution",
+    "nc": "NonCommercial",
+    "nd": "NoDerivatives",
+    "sa": "ShareAlike",
+}
 _COMMONS_LICENSES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 
 

@@ -1,7 +1,7 @@
 """Licence texts with markup, compiled into automata over words.
 
 The markup is that of SPDX licence templates. ``<<beginOptional>>`` and ``<<endOptional>>`` enclose
-wording that may be absent, and may nest. ``<<var;name="...";match="...">>`` is a replaceable region:
+wording that may be absent; they nest. ``<<var;name="...";match="...">>`` is a replaceable region:
 any run of words that, joined by spaces, matches the regular expression in full. All other wording
 is mandatory and must match word for word. Case of A-Z, punctuation and spacing never count.
 """

@@ -54,7 +54,12 @@ class Marginal:
     weights: Mapping[str | None, float] | None = None
     exponent: float = 0.0
 
+    @property
+    def column(self) -> Column:
+        return (F.col(self.value) if isinstance(self.value, str) else self.value).cast("string")
+
     def claim(self, value: Column, tokens: Column) -> Column:
+        """What a value with so many tokens asks for, relative to the other values."""
         weight = F.when(F.lit(self.weights is None), 1.0)
         for name, given in (self.weights or {}).items():
             if given < 0:
@@ -107,7 +112,7 @@ def plan_mixture(
     if not 0 < token_share <= 1:
         raise ConfigurationError("the share of tokens to keep must be above 0 and at most 1")
     tokens = F.regexp_count(text_col, F.lit(WORD)) if tokens is None else tokens
-    values = F.array(*(F.concat(marginal.value).cast("string") for marginal in marginals.values()))
+    values = F.array(*(marginal.column for marginal in marginals.values()))
     described = one_row_per_id(docs, id_col, text_col).select(
         F.col(id_col).alias("id"),
         values.alias("values"),
@@ -117,6 +122,7 @@ def plan_mixture(
     cells = described.groupBy("values").agg(F.sum("n_tokens").alias("tokens"))
     raked = rake(cells, list(marginals.values()), token_share)
 
+    # A digest has a fixed width, so the number of cells bounds what may be broadcast.
     cell = F.unhex(F.md5(F.to_json("values"))).alias("cell")
     probabilities = broadcast_if_few(raked.select(cell, "probability"))
     return (
@@ -182,7 +188,8 @@ def rake(
             scaled = F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT))
             weighted = weighted.withColumn("weight", scaled)
         weighted = checkpoint(weighted)
-        (moved,) = weighted.agg(F.sum(F.abs(probability - F.col("before")) * F.col("tokens"))).first()
+        change = F.abs(probability - F.col("before"))
+        (moved,) = weighted.agg(F.sum(change * F.col("tokens"))).first()
         if not moved or moved <= tolerance * total:
             break
     else:

@@ -68,7 +68,8 @@ def pack(
         raise ConfigurationError("packing must merge at least two groups at a time")
     ship_library(pieces.sparkSession)
     pieces = checkpoint(pieces)
-    count, fitting = pieces.agg(F.count("*"), F.count_if(pieces.length.between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    count, fitting = pieces.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < count:
         raise InputError(f"{count - fitting} pieces are not between 1 and {capacity} tokens long")
 

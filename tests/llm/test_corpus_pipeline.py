@@ -6,7 +6,7 @@ from tests.llm.corpus import DOCUMENTS, edited, prose, with_clashing_columns, wr
 
 def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     langs = ["aa", "aa", "bb"] * 100
-    clean = [(no, prose(150, no, lang), lang, f"s{min(no % 9, 3)}") for no, lang in enumerate(langs)]
+    clean = [(no, prose(150, no, own), own, f"s{min(no % 9, 3)}") for no, own in enumerate(langs)]
     planted = [
         (301, None, "aa", "s0"),
         (302, "", None, None),
@@ -23,7 +23,8 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     for name, stage in STAGES[:-1]:
         kept = write_table(stage(spark, docs, ""), str(tmp_path / name))
         before, after = set(docs.collect()), kept.collect()
-        assert kept.columns == docs.columns and len(set(after)) == len(after) and before >= set(after)
+        assert kept.columns == docs.columns
+        assert len(set(after)) == len(after) and before >= set(after)
         removed.append({row.doc_id for row in before - set(after)})
         docs = kept
 

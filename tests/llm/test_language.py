@@ -9,7 +9,16 @@ from kerbside.functions.frames import local_frame
 from kerbside.llm import queries
 from kerbside.llm.kneser_ney import ORDER, KneserNey, character_grams
 from kerbside.llm.language import fit_languages, identify_language
-from tests.llm.corpus import DOCUMENTS, SYLLABLES, in_id_order, prose, stored, texts_frame, with_clashing_columns, write_documents
+from tests.llm.corpus import (
+    DOCUMENTS,
+    SYLLABLES,
+    in_id_order,
+    prose,
+    stored,
+    texts_frame,
+    with_clashing_columns,
+    write_documents,
+)
 
 
 def packed(grams):
@@ -31,7 +40,8 @@ def textbook_probability(counts, gram):
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(no, prose(60, no, lang), lang, None) for no, lang in enumerate([*SYLLABLES] * 200)]
-    odd = [rows[0], (None, "kari", "aa", ""), (-1, None, "aa", ""), (-2, "zzz", None, ""), (-3, "1", "dd", "")]
+    odd = [rows[0], (None, "kari", "aa", ""), (-1, None, "aa", "")]
+    odd += [(-2, "zzz", None, ""), (-3, "1", "dd", "")]
     return with_clashing_columns(local_frame(spark, rows + odd, DOCUMENTS), "gram")
 
 
@@ -50,7 +60,8 @@ def test_probabilities_follow_the_textbook_and_add_up_to_one():
     expected = [textbook_probability(counts, gram) for gram in asked]
     assert model.probabilities(packed(asked)) == pytest.approx(expected, rel=1e-5)
     for context in packed(["kar\0", "xxs\0"]):
-        assert model.probabilities(context + np.arange(2**16, dtype=np.uint64)).sum() == pytest.approx(1)
+        continuations = context + np.arange(2**16, dtype=np.uint64)
+        assert model.probabilities(continuations).sum() == pytest.approx(1)
 
 
 @pytest.mark.parametrize("max_grams", [10**6, 700])

@@ -6,7 +6,14 @@ from kerbside.errors import InputError
 from kerbside.llm import queries
 from kerbside.llm.license_templates import Automaton, words_of
 from kerbside.llm.licenses import scan_licenses
-from tests.llm.corpus import ODD_TEXTS, in_id_order, stored, texts_frame, with_clashing_columns, write_documents
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    in_id_order,
+    stored,
+    texts_frame,
+    with_clashing_columns,
+    write_documents,
+)
 
 PHRASES = {
     "gpl": b"gnu general public license",
@@ -15,7 +22,8 @@ PHRASES = {
     "mit": b"mit license",
 }
 # A made-up licence.
-MARKUP = """You may <<beginOptional>> freely <<beginOptional>> and gladly <<endOptional>><<endOptional>>
+MARKUP = """You may <<beginOptional>> freely
+<<beginOptional>> and gladly <<endOptional>><<endOptional>>
 copy <<var;name="work";original="this";match=".+">> until <<var;name="year";match="\\d{4}|">> ends
 <<beginOptional>> for good <<endOptional>>"""
 
@@ -47,7 +55,8 @@ def test_faulty_markup_is_refused(markup):
 
 
 def test_family_names_equal_brute_force(spark, medium_dir, tmp_path):
-    crafted = ["cc cc-BY cc_by", "MİT license émit license", "mit", "license", "x " * 10**5 + "CC by"]
+    crafted = ["cc cc-BY cc_by", "MİT license émit license", "mit", "license"]
+    crafted.append("x " * 100_000 + "CC by")
     texts = [row["text"] for row in stored(medium_dir)] + ODD_TEXTS + crafted
     found = in_id_order(queries.license_labels(spark, write_documents(tmp_path, texts)))
     for text, row in zip(texts, found, strict=True):

@@ -15,7 +15,14 @@ from kerbside.llm import queries
 from kerbside.llm.packing import assemble, best_fit, pack
 from kerbside.llm.tokens import ID_TYPE, tokenize, tokenizer_file
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, prose, stored, texts_frame, with_clashing_columns, write_documents
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    prose,
+    stored,
+    texts_frame,
+    with_clashing_columns,
+    write_documents,
+)
 
 PIECES = "doc_id long, piece int, length long"
 
@@ -44,7 +51,8 @@ def test_each_item_goes_to_the_fullest_bin_with_room(lengths):
 
 
 def test_the_query_packs_exactly_the_tokenizers_ids(spark, small_dir, tmp_path):
-    tricky = ["it's <|endoftext|> e\u0301 \u0301 ΟΔΟΣ 12\u2003x", "a " * 2047, "a " * 2048, prose(9000)]
+    tricky = ["it's <|endoftext|> e\u0301 \u0301 ΟΔΟΣ 12\u2003x"]
+    tricky += ["a " * 2047, "a " * 2048, prose(9000)]
     texts = [row["text"] for row in stored(small_dir)] + ODD_TEXTS[:-1] + tricky
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
     expected = []
@@ -89,7 +97,8 @@ def test_assembled_sequences_decode_to_the_documents(spark):
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
-    docs = local_frame(spark, [(1, "a"), (1, "a"), (None, "b"), (2, None)], "doc_id long, text string")
+    rows = [(1, "a"), (1, "a"), (None, "b"), (2, None)]
+    docs = local_frame(spark, rows, "doc_id long, text string")
     docs = with_clashing_columns(docs, "length", "piece", "ids")
     assert rows_of(queries.packing_manifest(docs).select("doc_id", "length")) == [(1, 2), (2, 1)]
     assert queries.packing_manifest(docs.limit(0)).count() == 0

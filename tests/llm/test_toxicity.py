@@ -9,7 +9,14 @@ from kerbside.functions.frames import local_frame
 from kerbside.llm import queries
 from kerbside.llm.deobfuscation import ORDER, SPACERS, CharacterModel, Restorer, lattice
 from kerbside.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpus import ODD_TEXTS, in_id_order, prose, stored, texts_frame, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    in_id_order,
+    prose,
+    stored,
+    texts_frame,
+    with_clashing_columns,
+)
 
 INSULTS = ("idiot", "stupid", "loser", "moron", "worthless")
 LABELS = "doc_id long, toxic int"
@@ -55,16 +62,17 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
 
 def test_disguised_insults_score_like_plain_ones_even_at_the_end_of_a_long_text(spark, model):
     texts = [f"{prose(50_000, 'new')} {end}" for end in ("idiot", "1 d 1 0 t", "iiidiooot", "")]
-    *toxic, clean = (row.toxicity for row in in_id_order(score_toxicity(texts_frame(spark, texts), model)))
+    scored = in_id_order(score_toxicity(texts_frame(spark, texts), model))
+    *toxic, clean = (row.toxicity for row in scored)
     assert len(set(toxic)) == 1 and toxic[0] > 0.8 and clean < 0.05
 
 
 def test_held_out_accuracy(spark, medium_dir):
     scores = {row.doc_id: row for row in queries.toxicity_scores(spark, medium_dir).collect()}
     assert len(scores) == len(stored(medium_dir))
-    held_out = [row for row in stored(medium_dir, "labels") if scores[row["doc_id"]].held_out]
+    labelled = [(scores[row["doc_id"]], row["toxic"]) for row in stored(medium_dir, "labels")]
     for label, least in ((0, 0.93), (1, 0.6)):
-        hits = [scores[row["doc_id"]].predicted == label for row in held_out if row["toxic"] == label]
+        hits = [row.predicted == own for row, own in labelled if own == label and row.held_out]
         assert sum(hits) >= least * len(hits)
 
 
