@@ -105,9 +105,10 @@ def plan_mixture(
 
     The mixture is to hold ``token_share`` of the corpus's tokens, which are the words of the whole
     text unless ``tokens`` counts them otherwise. A value with fewer tokens than its target gives
-    all that it has. Null is a value like any other. A null or empty text has no tokens and is drawn
-    like the rest of its cell. Rows without an id are left out, a repeated id counts once, and an
-    empty table gives no rows. The draw depends only on the id and the seed.
+    all that it has, and the others make up the rest. Null is a value like any other. A null or
+    empty text has no tokens and is drawn like the rest of its cell. Rows without an id are left
+    out, a repeated id counts once, and an empty table gives no rows. The draw depends only on the
+    id and the seed.
     """
     if not 0 < token_share <= 1:
         raise ConfigurationError("the share of tokens to keep must be above 0 and at most 1")
@@ -175,7 +176,9 @@ def rake(
     for place, marginal in enumerate(marginals):
         targets = _targets(gathered(cells), place, marginal, token_share * (total or 0))
         is_own = F.col("values")[place].eqNullSafe(F.col("value"))
-        weighted = weighted.join(targets, is_own).drop("value")
+        start = F.when(F.col("scarce"), _MAX_WEIGHT).otherwise(F.col("weight"))
+        weighted = weighted.join(targets, is_own).withColumn("weight", start)
+        weighted = weighted.drop("value", "scarce")
     weighted = checkpoint(weighted)
 
     probability = F.least(F.col("weight"), F.lit(1.0))
@@ -198,9 +201,15 @@ def rake(
 
 
 def _targets(cells: DataFrame, place: int, marginal: Marginal, budget: float) -> DataFrame:
-    """The tokens wanted of each value of one marginal, and no more than it has."""
+    """The tokens wanted of each value of a marginal. What a ``scarce`` one lacks, others give."""
     totals = cells.groupBy(F.col("values")[place].alias("value")).agg(F.sum("tokens").alias("own"))
-    claim = marginal.claim(F.col("value"), F.col("own"))
-    (claims,) = totals.agg(F.sum(claim)).first()
-    target = F.least(claim * (budget / claims if claims else 0.0), F.col("own"))
-    return totals.select("value", target.alias(f"target_{place}"))
+    own, claim = F.col("own"), marginal.claim(F.col("value"), F.col("own"))
+    level, raised = -1.0, 0.0
+    while raised > level:
+        level = raised
+        scarce = (claim > 0) & (own <= claim * level)
+        sums = F.sum(F.when(scarce, own)), F.sum(F.when(~scarce, claim))
+        given, claims = totals.agg(*sums).first()
+        raised = (budget - (given or 0)) / claims if claims else level
+    target = F.least(claim * level, own)
+    return totals.select("value", scarce.alias("scarce"), target.alias(f"target_{place}"))
