@@ -27,7 +27,7 @@ _NO_MATCHES = "array<struct<start: int, end: int, value: string>>"
 
 
 class Shape(NamedTuple):
-    """A kind of secret: ``group`` of ``pattern``, which ends the match, if it is long enough."""
+    """A kind of secret: a match whose value, the ``group`` that ends it, is long enough."""
 
     kind: str
     pattern: str
@@ -123,12 +123,13 @@ def labelled_tokens(
 def scan_secrets(
     docs: DataFrame, model: RandomnessModel, text_col: str = "text", min_bits: float = 1.5
 ) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, by start and then by kind.
+    """Add ``secrets``: each one's ``kind``, ``start``, ``end`` and ``value``, by start and kind.
 
-    Positions count code points from 0, and the end is exclusive. The matches of each known shape
-    are leftmost and do not overlap. The kind ``random`` is a token of 16 or more characters, with
-    a letter, that the model rates at ``min_bits`` a character or more and that is not itself a
-    known shape's span. Whole texts are scanned; a null or empty one has no secrets.
+    Positions count code points from 0, and the end is exclusive. The span of an assignment includes
+    the name before its value. The matches of each known shape are leftmost and do not overlap. The
+    kind ``random`` is a token of 16 or more characters, with a letter, that the model rates at
+    ``min_bits`` a character or more and that is not itself the value of a known shape. Whole texts
+    are scanned; a null or empty one has no secrets.
     """
     text = text_or_empty(text_col)
 
@@ -136,28 +137,41 @@ def scan_secrets(
         value = token["value"]
         return value.rlike("[A-Za-z]") & (model.bits_per_character(value) >= min_bits)
 
-    def spans(matches: Column, rank: int) -> Column:
-        return F.transform(matches, lambda at: record(start=at["start"], rank=rank, end=at["end"]))
-
-    def places(found: Column) -> Column:
-        return F.transform(found, lambda at: F.shiftleft(at["start"].cast("long"), 32) + at["end"])
+    def ranked(matches: Column, rank: int) -> Column:
+        return F.transform(
+            matches, lambda at: record(start=at.start, rank=rank, end=at.end, value=at.value)
+        )
 
     def with_random_tokens(known: Column) -> Column:
-        new = F.array_except(places(F.filter(_matches(text, _TOKEN), looks_random)), places(known))
-        tokens = F.transform(
-            new, lambda at: record(start=F.shiftright(at, 32), end=at.bitwiseAND(2**32 - 1))
+        values = F.transform(
+            known, lambda at: record(start=at.end - F.length(at.value), end=at.end, value=at.value)
         )
-        return F.sort_array(F.concat(known, spans(tokens, len(KNOWN_SHAPES))))
+        tokens = _without(F.filter(_matches(text, _TOKEN), looks_random), values)
+        return F.sort_array(F.concat(known, ranked(tokens, len(KNOWN_SHAPES))))
 
-    known = (spans(_matches(text, shape), rank) for rank, shape in enumerate(KNOWN_SHAPES))
+    known = (ranked(_matches(text, shape), rank) for rank, shape in enumerate(KNOWN_SHAPES))
     kinds = F.lit([shape.kind for shape in (*KNOWN_SHAPES, _TOKEN)])
     secrets = F.transform(
         bind(F.concat(*known), with_random_tokens),
-        lambda span: record(kind=kinds[span["rank"]], start=span["start"], end=span["end"]),
+        lambda at: record(kind=kinds[at.rank], start=at.start, end=at.end, value=at.value),
     )
     return with_fields(docs, record(secrets=secrets))
 
 
+def _without(items: Column, others: Column) -> Column:
+    """``array_except`` by sorting, because for structs Spark compares every pair."""
+
+    def tagged(array: Column, is_own: bool) -> Column:
+        return F.transform(array, lambda item: record(item=item, is_own=is_own))
+
+    def unmatched(all_: Column) -> Column:
+        return F.filter(
+            all_, lambda one, at: one.is_own & ~one.item.eqNullSafe(F.get(all_, at - 1).item)
+        ).item
+
+    return bind(F.sort_array(F.concat(tagged(items, True), tagged(others, False))), unmatched)
+
+
 def _transitions(token: Column) -> Column:
     """Each character with its predecessor, as one number. Symbol 0 also starts the token."""
     symbols = F.transform(F.split(token, ""), lambda char: F.position(char, F.lit(ALPHABET)))
@@ -179,10 +193,10 @@ def _matches(text: Column, shape: Shape) -> Column:
         values = F.regexp_extract_all(text, pattern, shape.group) if shape.group else matches
         found = F.zip_with(
             _running_sums(steps),
-            values,
-            lambda end, value: record(start=end - F.length(value), end=end, value=value),
+            F.zip_with(matches, values, lambda match, own: record(size=F.length(match), value=own)),
+            lambda end, match: record(start=end - match.size, end=end, value=match.value),
         )
-        long_enough = F.filter(found, lambda at: at["end"] - at["start"] >= shape.min_length)
+        long_enough = F.filter(found, lambda at: F.length(at.value) >= shape.min_length)
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array().cast(_NO_MATCHES))
 
     return bind(F.regexp_extract_all(text, pattern, 0), placed)
