@@ -4,8 +4,10 @@ Everything that outlives a task is kept under the folder named by ``spark.checkp
 that the loss of an executor never loses data.
 """
 
+import atexit
 import io
 import secrets
+import shutil
 import tempfile
 import threading
 import uuid
@@ -54,6 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not is_single_process(spark):
                 raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
             folder = tempfile.mkdtemp(prefix="kerbside-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder
