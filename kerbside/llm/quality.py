@@ -24,11 +24,48 @@ SYMBOLS = r"[#*$%&|<>]"
 _LEAST_SECONDS = 1e-3
 
 
+class Text(NamedTuple):
+    """A text that is not null, and its measures, as columns for rules to use."""
+
+    content: Column
+    n_words: Column
+    word_chars: Column
+    n_symbols: Column
+    n_dup_lines: Column
+    n_repeat_words: Column
+
+    @classmethod
+    def of(cls, content: Column, words: Column) -> "Text":
+        return cls(
+            content,
+            F.size(words).cast("long"),
+            F.length(F.concat_ws("", words)).cast("long"),
+            characters(content, SYMBOLS),
+            repeats(lines_of(content)),
+            repeated_words(words),
+        )
+
+    @classmethod
+    def in_column(cls, text_col: str, measured: bool) -> "Text":
+        """Measures are computed by the rule that needs them, unless the rows are ``measured``."""
+        content = text_or_empty(text_col)
+        if measured:
+            return cls(content, *map(F.col, MEASURES))
+        return cls.of(content, words_of(content))
+
+    def exceeds(self, count: Column, share: float) -> Column:
+        """Whether a count is more than a share of the text's characters."""
+        return count > share * F.length(self.content)
+
+
+MEASURES = Text._fields[1:]
+
+
 class Rule(NamedTuple):
-    """``fails`` turns a text that is not null into whether the rule rejects it."""
+    """``fails`` tells whether the rule rejects a text."""
 
     name: str
-    fails: Callable[[Column], Column]
+    fails: Callable[[Text], Column]
 
 
 class Step(NamedTuple):
@@ -45,7 +82,8 @@ def words_of(text: Column) -> Column:
 
 def characters(text: Column, character_class: str) -> Column:
     """How many of the text's characters are in a class."""
-    return (F.length(text) - F.length(F.regexp_replace(text, f"{character_class}+", ""))).cast("long")
+    others = F.regexp_replace(text, f"{character_class}+", "")
+    return (F.length(text) - F.length(others)).cast("long")
 
 
 def lines_of(text: Column) -> Column:
@@ -64,7 +102,7 @@ def repeated_words(words: Column) -> Column:
     def windows_of(all_: Column) -> Column:
         return F.transform(
             F.slice(all_, 1, F.greatest(F.size(all_) - WINDOW_WORDS + 1, F.lit(0))),
-            lambda word, at: F.concat_ws(" ", word, *(all_[at + k] for k in range(1, WINDOW_WORDS))),
+            lambda own, at: F.concat_ws(" ", own, *(all_[at + k] for k in range(1, WINDOW_WORDS))),
         )
 
     def starts_of_twins(ordered: Column) -> Column:
@@ -87,48 +125,30 @@ def repeated_words(words: Column) -> Column:
     return F.coalesce(bind(bind(words, windows_of), count), F.lit(0)).cast("long")
 
 
-def is_too_short(n_words: Column) -> Column:
-    return n_words < MIN_WORDS
-
-
-def is_repetitive(n_repeat_words: Column, n_words: Column) -> Column:
-    return 100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words.cast("long")
+def _repeats_passages(text: Text) -> Column:
+    return 100 * text.n_repeat_words > MAX_REPEATED_PERCENT * text.n_words
 
 
-def _repeats_passages(text: Column) -> Column:
-    return bind(words_of(text), lambda words: is_repetitive(repeated_words(words), F.size(words)))
+def _repeats_lines(text: Text) -> Column:
+    return (text.n_dup_lines > 0) & (text.n_dup_lines > 0.5 * F.size(lines_of(text.content)))
 
 
-def _repeats_lines(text: Column) -> Column:
-    return bind(lines_of(text), lambda lines: repeats(lines) > 0.5 * F.size(lines))
-
-
-def _stutters(text: Column) -> Column:
-    def echoes(words: Column) -> Column:
-        doubled = F.filter(words, lambda word, at: word == F.get(words, at - 1))
-        return F.size(doubled) > 0.3 * F.size(words)
-
-    return bind(words_of(text), echoes)
-
-
-def _has_odd_word_lengths(text: Column) -> Column:
-    def mean_length(words: Column) -> Column:
-        return F.try_divide(F.length(F.concat_ws("", words)), F.size(words))
-
-    return bind(bind(words_of(text), mean_length), lambda mean: ~mean.between(2, 15))
+def _stutters(text: Text) -> Column:
+    echoes = F.regexp_count(text.content, F.lit(r" (\S++)(?= \1(?!\S))"))
+    return echoes > 0.3 * text.n_words
 
 
 CONTENT_RULES = (
-    Rule("too_short", lambda text: is_too_short(F.size(words_of(text)))),
+    Rule("too_short", lambda text: text.n_words < MIN_WORDS),
     Rule("repeated_passages", _repeats_passages),
 )
 STYLE_RULES = (
-    Rule("odd_word_lengths", _has_odd_word_lengths),
+    Rule("word_lengths", lambda text: ~F.try_divide(text.word_chars, text.n_words).between(2, 15)),
     Rule("stutter", _stutters),
     Rule("repeated_lines", _repeats_lines),
-    Rule("symbols", lambda text: characters(text, SYMBOLS) > 0.04 * F.length(text)),
-    Rule("capitals", lambda text: characters(text, r"\p{Lu}") > 0.3 * F.length(text)),
-    Rule("digits", lambda text: characters(text, "[0-9]") > 0.35 * F.length(text)),
+    Rule("symbols", lambda text: text.exceeds(text.n_symbols, 0.04)),
+    Rule("capitals", lambda text: text.exceeds(characters(text.content, r"\p{Lu}"), 0.3)),
+    Rule("digits", lambda text: text.exceeds(characters(text.content, "[0-9]"), 0.35)),
 )
 
 
@@ -137,18 +157,12 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     They cover the whole text, and are all 0 for a null or empty one.
     """
-    text = text_or_empty(text_col)
+    content = text_or_empty(text_col)
 
     def measures(words: Column) -> Column:
-        return record(
-            n_words=F.size(words).cast("long"),
-            word_chars=F.length(F.concat_ws("", words)).cast("long"),
-            n_symbols=characters(text, SYMBOLS),
-            n_dup_lines=repeats(lines_of(text)),
-            n_repeat_words=repeated_words(words),
-        )
+        return record(**dict(zip(MEASURES, Text.of(content, words)[1:])))
 
-    return with_fields(docs, bind(words_of(text), measures))
+    return with_fields(docs, bind(words_of(content), measures))
 
 
 def plan_cascade(
@@ -156,12 +170,16 @@ def plan_cascade(
     rules: Sequence[Rule] = (*CONTENT_RULES, *STYLE_RULES),
     id_col: str = "doc_id",
     text_col: str = "text",
+    measured: bool = False,
     sample_size: int = 2000,
 ) -> list[Step]:
-    """Order the rules by timing and counting them on at most ``sample_size`` documents."""
-    text = F.col("text")
-    sample = bounded_sample(docs, id_col, sample_size).select(text_or_empty(text_col).alias("text"))
-    sample = sample.limit(sample_size).cache()
+    """Order the rules by timing and counting them on at most ``sample_size`` documents.
+
+    ``measured`` plans for rows that will have been through :func:`measure_texts` anyway.
+    """
+    text = Text.in_column("text", measured)
+    sample = bounded_sample(docs, id_col, sample_size).select(F.col(text_col).alias("text"))
+    sample = (measure_texts(sample) if measured else sample).limit(sample_size).cache()
 
     def seconds_for(condition: Column) -> float:
         began = time.perf_counter()
@@ -171,7 +189,7 @@ def plan_cascade(
     try:
         failed = F.array_compact(F.array(*(F.when(fails(text), name) for name, fails in rules)))
         outcomes = sample.groupBy(failed.alias("failed")).count().collect()
-        overhead = min(seconds_for(text == "") for _ in range(2))
+        overhead = min(seconds_for(text.content == "") for _ in range(2))
         seconds = {name: seconds_for(fails(text)) - overhead for name, fails in rules}
     finally:
         sample.unpersist()
@@ -198,12 +216,14 @@ def order_rules(
     return [best, *order_rules([rule for rule in rules if rule != best.rule], seconds, passed)]
 
 
-def apply_cascade(docs: DataFrame, steps: Sequence[Step], text_col: str = "text") -> DataFrame:
+def apply_cascade(
+    docs: DataFrame, steps: Sequence[Step], text_col: str = "text", measured: bool = False
+) -> DataFrame:
     """Add ``rejected_by``, the first rule that the whole text fails, and ``kept``.
 
     A null text is judged as an empty one, and a rule that gives null lets the text pass.
     """
-    text = text_or_empty(text_col)
+    text = Text.in_column(text_col, measured)
     first_failure = F.when(F.lit(False), "")
     for step in steps:
         first_failure = first_failure.when(step.rule.fails(text), step.rule.name)

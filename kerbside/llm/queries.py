@@ -35,7 +35,8 @@ TOXIC_FROM = 0.3
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, and by which rule."""
     index = compile_rules(local_frame(spark, URL_RULES, "host string, path string, verdict string"))
-    return filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), index).drop("url")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, index).drop("url")
 
 
 URL_VERDICTS_SQL = f"""
@@ -122,7 +123,8 @@ WITH RECURSIVE words AS (
     FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 3, 1) + 1), lambda i: array_to_string(w[i:i + 3], ' '))) AS shingle
+        range(1, greatest(len(w) - 3, 1) + 1), lambda i: array_to_string(w[i:i + 3], ' '))
+    ) AS shingle
     FROM words WHERE len(w) > 0),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY ALL),
 links AS (
@@ -159,19 +161,13 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality measures, and whether it passes them and the cascade of style rules.
-
-    The measures are reported for all documents, so the two rules on them cost nothing more.
-    """
+    """Each document's measures, whether its content falls short, and whether all rules keep it."""
     docs = _texts(spark, data_dir)
-    judged = quality.apply_cascade(docs, quality.plan_cascade(docs, quality.STYLE_RULES))
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = quality.is_too_short(words) | quality.is_repetitive(repeated, words)
-    return quality.measure_texts(judged).select(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
-        failed.alias("base_failed"),
-        (~failed & F.col("kept")).alias("kept"),
-    )
+    steps = quality.plan_cascade(docs, measured=True)
+    judged = quality.apply_cascade(quality.measure_texts(docs), steps, measured=True)
+    text = quality.Text.in_column("text", measured=True)
+    falls_short = F.greatest(*(rule.fails(text) for rule in quality.CONTENT_RULES))
+    return judged.select("doc_id", *quality.MEASURES, falls_short.alias("base_failed"), "kept")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
