@@ -1,9 +1,10 @@
 """DataFrame idioms that the corpus operators share. None of them runs Python in a task."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.frames import with_column_once
@@ -12,6 +13,8 @@ from kerbside.runtime import checkpoint
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_ROWS = 1_000_000
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def unused_name() -> str:
     """A name for a helper column that no caller's column has."""
@@ -99,3 +102,17 @@ def most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:
         if max_rows < 0:
             return counts.where(level > own)
     return counts
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """For steps that store their results: Spark frees each one's shuffle files when it ends.
+
+    Otherwise they fill the executors' disks until garbage happens to be collected.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

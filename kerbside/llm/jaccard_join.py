@@ -29,7 +29,13 @@ from pyspark.sql import functions as F
 from kerbside.errors import ConfigurationError
 from kerbside.llm.batches import sliced
 from kerbside.llm.components import connected_components
-from kerbside.llm.frames import broadcast_if_few, filter_by_ids, one_row_per_id, text_or_empty
+from kerbside.llm.frames import (
+    broadcast_if_few,
+    filter_by_ids,
+    one_row_per_id,
+    shuffles_released,
+    text_or_empty,
+)
 from kerbside.llm.set_relations import Tile, linked_overlaps
 from kerbside.llm.shingles import as_lists, shingle_sets
 from kerbside.runtime import checkpoint, scratch_folder, ship_library, write_table
@@ -165,11 +171,11 @@ def _tiled(
     texts = one_row_per_id(docs.select(id_col, text_col), id_col, text_col).select(
         F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text")
     )
-    with scratch_folder(spark, "screen") as folder:
+    with shuffles_released(spark), scratch_folder(spark, "screen") as folder:
         heads = write_table(_shingled(texts, similarity, whole=False), folder)
         sizes = checkpoint(heads.select("id", "size"))
         suspects = filter_by_ids(texts, "id", _screened(heads, ratio), "semi")
-    with scratch_folder(spark, "sets") as folder:
+    with shuffles_released(spark), scratch_folder(spark, "sets") as folder:
         sets = write_table(_shingled(suspects, similarity, whole=True), join_path(folder, "sets"))
         classes = checkpoint(_classes(sets))
         leading = checkpoint(classes.where("id = class_id").select("id", "copies"))
