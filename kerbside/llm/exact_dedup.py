@@ -6,7 +6,8 @@ left for that. Each bucket is a range of keys, owned by one task, which chains t
 a key and tells them apart by their bytes. A hash alone therefore never makes two texts equal.
 
 Texts whose key occurs once need no comparison and are never shuffled. The documents of a frequent
-key are spread over *pages* of bounded size, and its owner sees one entry a page.
+key are spread over *pages*, and its owner sees one entry a page. Neither the size nor the number
+of a key's pages grows faster than the root of its documents.
 """
 
 from collections.abc import Iterator
@@ -17,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.frames import (
-    broadcast_if_few,
     constant_array,
     filter_by_ids,
+    join_counted,
     one_row_per_id,
     text_or_empty,
 )
@@ -142,10 +143,10 @@ def _leading_bits(key: str, count: int) -> Column:
 
 def _pages(texts: DataFrame, shared_keys: DataFrame, page_rows: int) -> DataFrame:
     """One entry for each text on each page of a shared key, with the ids that it stands for."""
-    page_counts = shared_keys.select("key", F.ceil(F.col("rows") / page_rows).alias("pages"))
+    pages = F.ceil(F.least(F.col("rows") / page_rows, F.sqrt("rows")))
     return (
-        texts.join(broadcast_if_few(page_counts), "key")
-        .groupBy("key", F.pmod(F.xxhash64("id"), F.col("pages")).alias("page"), "bytes")
+        join_counted(texts, shared_keys.select("key", pages.alias("count")), "key")
+        .groupBy("key", F.pmod(F.xxhash64("id"), F.col("count")).alias("page"), "bytes")
         .agg(F.max("id").alias("id"), F.count("*").alias("rows"), F.collect_list("id").alias("ids"))
         .drop("page")
     )

@@ -104,6 +104,18 @@ def most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:
     return counts
 
 
+def join_counted(rows: DataFrame, counted: DataFrame, on: str | list[str]) -> DataFrame:
+    """Join rows with a stored frame of a few numbers for each key, one of which is its ``count``.
+
+    If there are too many keys to broadcast, the most frequent still are. Only the rows of the other
+    keys are shuffled, so no hot key gathers in one task.
+    """
+    if counted.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(counted), on)
+    hot = F.broadcast(most_frequent(counted, MAX_BROADCAST_ROWS))
+    return rows.join(hot, on).union(rows.join(hot, on, "anti").join(counted, on))
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """For steps that store their results: Spark frees each one's shuffle files when it ends.

@@ -32,6 +32,7 @@ from kerbside.llm.components import connected_components
 from kerbside.llm.frames import (
     broadcast_if_few,
     filter_by_ids,
+    join_counted,
     one_row_per_id,
     shuffles_released,
     text_or_empty,
@@ -243,10 +244,10 @@ def _classes(sets: DataFrame) -> DataFrame:
     """Each document's ``class_id``, and the number of ``copies`` in its class."""
     fingerprints = sets.select("id", "high", "low")
     totals = fingerprints.groupBy("high", "low").agg(
-        F.min("id").alias("class_id"), F.count("*").alias("copies")
+        F.min("id").alias("class_id"), F.count("*").alias("count")
     )
-    joined = fingerprints.join(broadcast_if_few(checkpoint(totals)), ["high", "low"])
-    return joined.select("id", "class_id", "copies")
+    joined = join_counted(fingerprints, checkpoint(totals), ["high", "low"])
+    return joined.select("id", "class_id", F.col("count").alias("copies"))
 
 
 def _frequencies(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -274,7 +275,7 @@ def _prefixes(sets: DataFrame, frequencies: DataFrame, ratio: Fraction) -> DataF
         return F.sort_array(F.collect_list(F.when(chosen, F.struct("count", "token"))))["token"]
 
     ranked = (
-        postings.join(broadcast_if_few(frequencies.where(is_common)), "token")
+        join_counted(postings, frequencies.where(is_common), "token")
         .union(postings.where(_is_preferred(ratio)).join(frequencies.where(~is_common), "token"))
         .repartition("id")
         .groupBy("id")
@@ -288,9 +289,9 @@ def _prefixes(sets: DataFrame, frequencies: DataFrame, ratio: Fraction) -> DataF
 def _followers(prefixes: DataFrame) -> DataFrame:
     """Each set under each leader of its lists, with the prefix positions that this leader owns."""
     postings = prefixes.select("id", "size", F.posexplode("prefix").alias("position", "token"))
-    lists = postings.groupBy("token").agg(F.min("id").alias("leader"), F.count("*").alias("sets"))
+    lists = postings.groupBy("token").agg(F.min("id").alias("leader"), F.count("*").alias("count"))
     return checkpoint(
-        postings.join(broadcast_if_few(checkpoint(lists.where("sets > 1").drop("sets"))), "token")
+        join_counted(postings, checkpoint(lists.where("count > 1")), "token")
         .groupBy("leader", "id", "size")
         .agg(F.collect_list("position").alias("owned"), F.lit(False).alias("settled"))
     )

@@ -32,3 +32,13 @@ def test_ids_are_broadcast_only_while_they_are_few(spark, setting, monkeypatch):
         rest = frames.filter_by_ids(spark.range(12), "id", spark.range(10), "anti")
         assert ("Broadcast" in physical_plan(rest)) == is_broadcast
         assert rows_of(rest) == [(10,), (11,)]
+
+
+def test_a_hot_key_is_not_gathered_even_if_the_keys_are_many(spark, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 3)
+    rows = spark.range(900, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    joined = frames.join_counted(rows, rows.groupBy("key").count(), "key")
+    assert rows_of(joined) == rows_of((key, 1 if key else 300) for (key,) in rows.collect())
+    tasks = joined.selectExpr("key", "spark_partition_id()").collect()
+    assert len({task for key, task in tasks if key == 0}) == 6
