@@ -20,10 +20,10 @@ from kerbside.llm.frames import (
     WORD,
     bind,
     broadcast_if_few,
-    filter_by_ids,
     one_row_per_id,
     text_or_empty,
     uniform_draw,
+    unused_name,
 )
 from kerbside.runtime import checkpoint
 
@@ -110,32 +110,15 @@ def plan_mixture(
     out, a repeated id counts once, and an empty table gives no rows. The draw depends only on the
     id and the seed.
     """
-    if not 0 < token_share <= 1:
-        raise ConfigurationError("the share of tokens to keep must be above 0 and at most 1")
-    tokens = F.regexp_count(text_col, F.lit(WORD)) if tokens is None else tokens
-    values = F.array(*(marginal.column for marginal in marginals.values()))
-    described = one_row_per_id(docs, id_col, text_col).select(
-        F.col(id_col).alias("id"),
-        values.alias("values"),
-        F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
-    )
-    described = checkpoint(described)
-    cells = described.groupBy("values").agg(F.sum("n_tokens").alias("tokens"))
-    raked = rake(cells, list(marginals.values()), token_share)
-
-    # A digest has a fixed width, so the number of cells bounds what may be broadcast.
-    cell = F.unhex(F.md5(F.to_json("values"))).alias("cell")
-    probabilities = broadcast_if_few(raked.select(cell, "probability"))
-    return (
-        described.select("*", cell)
-        .join(probabilities, "cell")
-        .select(
-            F.col("id").alias(id_col),
-            *(F.col("values")[place].alias(name) for place, name in enumerate(marginals)),
-            "n_tokens",
-            "probability",
-            (uniform_draw("id", seed) < F.col("probability")).alias("selected"),
-        )
+    docs = one_row_per_id(docs, id_col, text_col)
+    described = checkpoint(_described(docs, marginals, tokens, id_col, text_col))
+    probabilities = broadcast_if_few(_probabilities(described, marginals, token_share))
+    return described.join(probabilities, _cell(F.col("values")) == F.col("cell")).select(
+        F.col("id").alias(id_col),
+        *(F.col("values")[place].alias(name) for place, name in enumerate(marginals)),
+        "n_tokens",
+        "probability",
+        (uniform_draw("id", seed) < F.col("probability")).alias("selected"),
     )
 
 
@@ -143,14 +126,19 @@ def sample_mixture(
     docs: DataFrame,
     marginals: Mapping[str, Marginal],
     token_share: float,
+    tokens: Column | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     seed: int = 0,
 ) -> DataFrame:
     """The rows that :func:`plan_mixture` selects, with all their columns."""
     docs = one_row_per_id(docs, id_col, text_col)
-    plan = plan_mixture(docs, marginals, token_share, None, id_col, text_col, seed)
-    return filter_by_ids(docs, id_col, plan.where(~F.col("selected")).select(id_col), "anti")
+    described = _described(docs, marginals, tokens, id_col, text_col)
+    cell, probability = unused_name(), unused_name()
+    probabilities = _probabilities(described, marginals, token_share).toDF(cell, probability)
+    is_own = _cell(_values(marginals)) == F.col(cell)
+    is_drawn = uniform_draw(id_col, seed) < F.col(probability)
+    return docs.join(broadcast_if_few(probabilities), is_own & is_drawn, "semi")
 
 
 def rake(
@@ -165,6 +153,8 @@ def rake(
     Raking ends when a few sweeps move less than ``tolerance`` of the tokens. Targets that
     contradict each other end in a compromise that favours the last marginal.
     """
+    if not 0 < token_share <= 1:
+        raise ConfigurationError("the share of tokens to keep must be above 0 and at most 1")
     cells = checkpoint(cells)
     count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
 
@@ -200,6 +190,38 @@ def rake(
     return weighted.select("values", "tokens", F.round(probability, 9).alias("probability"))
 
 
+def _values(marginals: Mapping[str, Marginal]) -> Column:
+    return F.array(*(marginal.column for marginal in marginals.values()))
+
+
+def _cell(values: Column) -> Column:
+    """A digest has a fixed width, so the number of cells bounds what may be broadcast."""
+    return F.unhex(F.md5(F.to_json(values)))
+
+
+def _described(
+    docs: DataFrame,
+    marginals: Mapping[str, Marginal],
+    tokens: Column | None,
+    id_col: str,
+    text_col: str,
+) -> DataFrame:
+    tokens = F.regexp_count(text_col, F.lit(WORD)) if tokens is None else tokens
+    return docs.select(
+        F.col(id_col).alias("id"),
+        _values(marginals).alias("values"),
+        F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
+    )
+
+
+def _probabilities(
+    described: DataFrame, marginals: Mapping[str, Marginal], token_share: float
+) -> DataFrame:
+    cells = described.groupBy("values").agg(F.sum("n_tokens").alias("tokens"))
+    raked = rake(cells, list(marginals.values()), token_share)
+    return raked.select(_cell(F.col("values")).alias("cell"), "probability")
+
+
 def _targets(cells: DataFrame, place: int, marginal: Marginal, budget: float) -> DataFrame:
     """The tokens wanted of each value of a marginal. What a ``scarce`` one lacks, others give."""
     totals = cells.groupBy(F.col("values")[place].alias("value")).agg(F.sum("tokens").alias("own"))
