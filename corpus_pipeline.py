@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.exact_dedup import drop_copies
-from kerbside.llm.frames import filter_by_ids, one_row_per_id
+from kerbside.llm.frames import one_row_per_id
 from kerbside.llm.jaccard_join import Similarity, drop_near_copies
 from kerbside.llm.language import fit_languages, identify_language
 from kerbside.llm.mixing import balanced_marginals, sample_mixture
@@ -22,8 +22,8 @@ from kerbside.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit no language labelled in ``lang``."""
     docs = one_row_per_id(docs, "doc_id", "text")
-    judged = identify_language(docs.select("doc_id", "text"), fit_languages(docs))
-    return filter_by_ids(docs, "doc_id", judged.where(F.col("rejected")).select("doc_id"), "anti")
+    judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), fit_languages(docs))
+    return judged.where(~F.col("rejected")).select("row.*")
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
