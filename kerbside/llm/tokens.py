@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from kerbside.errors import ConfigurationError
-from kerbside.llm.batches import offsets_of, sliced, split_words
+from kerbside.llm.batches import offsets_of, sliced, split_words, text_slices
 from kerbside.llm.frames import one_row_per_id, text_or_empty
 from kerbside.runtime import ship_library
 
@@ -94,35 +94,43 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        layout = pa.schema({"word": pa.string(), "ids": pa.binary()})
-        self._known = pa.record_batch([[], []], layout)
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
-    def encode_by_words(self, texts: pa.Array) -> list[bytes]:
-        words = split_words(_with_fewer_spellings(texts))
-        met = pc.index_in(self._known["word"], words.vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(words.vocabulary), -1, np.int32)
-        places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = words.vocabulary.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        known = pa.concat_batches([self._known, self._encode_words(new)])
-
-        # Frequent words are met early, so the oldest entries are the ones worth keeping.
-        self._known = known[: len(known) * _REMEMBERED_BYTES // max(known.nbytes, 1)]
-        ids = known["ids"].take(places[words.codes])
-        return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), b"").to_pylist()
-
-    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+    def encode_by_words(self, texts: pa.Array) -> Iterator[bytes]:
+        """Texts are split a few at a time, but the memory is searched once for all of them."""
+        parts = (split_words(_with_fewer_spellings(texts[run])) for run in text_slices(texts))
+        vocabularies, codes, offsets = zip(*((w.vocabulary, w.codes, w.offsets) for w in parts))
+        spellings = pa.concat_arrays(vocabularies).dictionary_encode()
+        encoded, starts = self._ids_of(spellings.dictionary), offsets_of([*map(len, vocabularies)])
+        for start, own_codes, own_offsets in zip(starts, codes, offsets):
+            ids = encoded.take(spellings.indices[start:].take(own_codes))
+            lists = pa.LargeListArray.from_arrays(own_offsets, ids)
+            yield from pc.binary_join(lists, b"").to_pylist()
+
+    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        met = pc.index_in(self._known["word"], vocabulary)
+        found = self._known.filter(met.is_valid())
+        is_new = np.ones(len(vocabulary), bool)
+        is_new[met.drop_null().to_numpy()] = False
+        new = self._encode_words(vocabulary.filter(is_new))
+        # Frequent words are met early, so a full memory need not make room for later ones.
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, new])
+        places = np.concatenate([met.drop_null().to_numpy(), np.flatnonzero(is_new)])
+        return pa.concat_tables([found, new])["ids"].combine_chunks().take(np.argsort(places))
+
+    def _encode_words(self, words: pa.Array) -> pa.Table:
         ids, counts = bytearray(), []
         for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += np.array(encoding.ids, ID_TYPE).tobytes()
             counts += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
         encoded = _cut_at(offsets_of(counts) * ID_TYPE.itemsize, ids)
-        return pa.record_batch([words, encoded], self._known.schema)
+        return pa.table([words, encoded], schema=self._known.schema)
 
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
