@@ -96,19 +96,26 @@ def repeats(items: Column) -> Column:
     return bind(items, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))).cast("long")
 
 
+def window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of each run of ``width`` words, a power of two, from those of its halves."""
+    if width == 1:
+        return words
+
+    def joined(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        earlier = F.slice(halves, 1, F.greatest(F.size(halves) - width // 2, F.lit(0)))
+        return F.zip_with(earlier, later, lambda first, second: F.xxhash64(first, second))
+
+    return bind(window_hashes(words, width // 2), joined)
+
+
 def repeated_words(words: Column) -> Column:
     """How many words lie in a window of ``WINDOW_WORDS`` that occurs twice or more."""
 
-    def windows_of(all_: Column) -> Column:
-        return F.transform(
-            F.slice(all_, 1, F.greatest(F.size(all_) - WINDOW_WORDS + 1, F.lit(0))),
-            lambda own, at: F.concat_ws(" ", own, *(all_[at + k] for k in range(1, WINDOW_WORDS))),
-        )
-
     def starts_of_twins(ordered: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
             before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (own["text"] == before["text"]) | (own["text"] == after["text"])
+            return (own["hash"] == before["hash"]) | (own["hash"] == after["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -119,10 +126,10 @@ def repeated_words(words: Column) -> Column:
         return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
 
     def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, at: record(text=text, start=at)))
+        ordered = F.sort_array(F.transform(windows, lambda own, at: record(hash=own, start=at)))
         return F.when(repeats(windows) > 0, bind(bind(ordered, starts_of_twins), covered))
 
-    return F.coalesce(bind(bind(words, windows_of), count), F.lit(0)).cast("long")
+    return F.coalesce(bind(window_hashes(words, WINDOW_WORDS), count), F.lit(0)).cast("long")
 
 
 def _repeats_passages(text: Text) -> Column:
