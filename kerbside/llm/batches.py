@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,8 +14,10 @@ from pyspark.sql.types import StructType
 from kerbside.llm.frames import text_or_empty, with_fields
 from kerbside.runtime import ship_library
 
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PUNCTUATION_TO_SPACE = bytes(
     code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)
 )
@@ -30,6 +32,16 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the library, and lower the session's limit on Arrow batches to ``BATCH_BYTES``.
+
+    A batch is held several times outside the JVM's heap, and Spark's own limit is many times that.
+    """
+    ship_library(spark)
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive parts starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -59,7 +71,14 @@ def sliced(
     batches: Iterable[pa.RecordBatch], text_col: str, max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """A task's batches, cut by :func:`text_slices` of one of their columns."""
-    return (batch[run] for batch in batches for run in text_slices(batch[text_col], max_bytes))
+    for batch in batches:
+        yield from (batch[run] for run in text_slices(batch[text_col], max_bytes))
+        _return_freed_memory()
+
+
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep what they once needed for itself."""
+    pa.default_memory_pool().release_unused()
 
 
 def blank_punctuation(texts: pa.Array) -> pa.Array:
@@ -87,13 +106,14 @@ def annotate(
 
     Only the texts travel to Python, null ones as empty ones.
     """
-    ship_library(frame.sparkSession)
+    prepare_text_tasks(frame.sparkSession)
     schema = StructType.fromDDL(columns)
     layout = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)
     def judge_texts(texts: pa.Array) -> pa.Array:
         parts = [pa.record_batch(judge(texts[run]), layout) for run in text_slices(texts)]
+        _return_freed_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     return with_fields(frame, judge_texts(text_or_empty(text_col)))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.errors import ConfigurationError
-from kerbside.llm.batches import sliced
+from kerbside.llm.batches import prepare_text_tasks, sliced
 from kerbside.llm.components import connected_components
 from kerbside.llm.frames import (
     broadcast_if_few,
@@ -39,7 +39,7 @@ from kerbside.llm.frames import (
 )
 from kerbside.llm.set_relations import Tile, linked_overlaps
 from kerbside.llm.shingles import as_lists, shingle_sets
-from kerbside.runtime import checkpoint, scratch_folder, ship_library, write_table
+from kerbside.runtime import checkpoint, scratch_folder, write_table
 from kerbside.sources.files import join_path
 
 # The screen looks at one shingle in so many more than a plain prefix filter would.
@@ -168,7 +168,7 @@ def _tiled(
     if similarity.width < 1 or not 0 < similarity.ratio <= 1:
         raise ConfigurationError("shingles need a word or more, and a threshold above 0 up to 1")
     spark, ratio = docs.sparkSession, similarity.ratio
-    ship_library(spark)
+    prepare_text_tasks(spark)
     texts = one_row_per_id(docs.select(id_col, text_col), id_col, text_col).select(
         F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text")
     )

@@ -13,14 +13,19 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from kerbside.errors import ConfigurationError
-from kerbside.llm.batches import offsets_of, sliced, split_words, text_slices
+from kerbside.llm.batches import (
+    BATCH_BYTES,
+    offsets_of,
+    prepare_text_tasks,
+    sliced,
+    split_words,
+    text_slices,
+)
 from kerbside.llm.frames import one_row_per_id, text_or_empty
-from kerbside.runtime import ship_library
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
-_SLICE_BYTES = 12 << 20
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_AT_ONCE = 256
 _IS_MARK = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
@@ -55,7 +60,7 @@ def tokenize(
     same ids for a tokenizer that lower-cases, drops white space, and lets no token span white space
     or join a letter with the punctuation after it.
     """
-    ship_library(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
     texts = one_row_per_id(docs.select(id_col, text_col), id_col, text_col)
     texts = texts.select(id_col, text_or_empty(text_col).alias(text_col))
     ending, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
@@ -63,7 +68,7 @@ def tokenize(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
         encode = encoder.encode_by_words if word_by_word else encoder.encode
-        limit = _SLICE_BYTES if word_by_word else _SLICE_BYTES // 16
+        limit = BATCH_BYTES if word_by_word else BATCH_BYTES // 16
         for part in sliced(batches, text_col, limit):
             rows, starts, pieces = [], [], []
             for row, ids in enumerate(encode(part[text_col])):
