@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from kerbside.llm.frames import text_or_empty, with_fields
 from kerbside.runtime import ship_library
 
-BATCH_BYTES = 8 << 20
-SLICE_BYTES = 2 << 20
+BATCH_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PUNCTUATION_TO_SPACE = bytes(

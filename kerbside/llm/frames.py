@@ -11,7 +11,7 @@ from kerbside.functions.frames import with_column_once
 from kerbside.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 250_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

@@ -26,7 +26,7 @@ from kerbside.llm.frames import one_row_per_id, text_or_empty
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_COLUMNS = "piece int, start long, length long, ids binary"
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 20 << 20
 _WORDS_AT_ONCE = 256
 _IS_MARK = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 
