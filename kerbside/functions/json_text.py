@@ -9,7 +9,7 @@ import secrets
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.frames import with_column_once
+from kerbside.functions.frames import record, with_column_once
 
 _UNLIMITED = str(2**31 - 1)
 STRICT = {
@@ -24,14 +24,32 @@ FIELD_TEXTS = "map<string, string>"
 # The text is parsed inside an envelope, followed by a closing element. Anything that trails the
 # object, or is missing from it, then breaks the envelope or displaces the closing element. Its key
 # is drawn at random, so that no text can bring a closing element of its own.
-_OPENING = '{"_envelope_":['
 _CLOSING_KEY = f"_end_{secrets.token_hex(12)}"
 _CLOSING = f',{{"{_CLOSING_KEY}":""}}]}}'
 
-
-def _with_object(frame: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+# No option lets the parser read a key of 50,000 bytes, or hand over a value nested 1000 deep. Only
+# a text longer than this can hold either.
+_PLAIN_BYTES = 1900
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SHORT_STRING = rf'"(?:[^"\\]|\\.){{0,{_PLAIN_BYTES}}}+"'
+_UP_TO_LONG_KEY = rf'\G((?:[^"]++|{_STRING}(?!\s*+:)|{_SHORT_STRING})*+){_STRING}'
+_BRACKET_OR_RUN = r'(?s)[\[\]{}]|(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+"?)++'
+
+
+def _with_object(
+    frame: DataFrame, name: str, text: Column, data_type: str, flat: bool = False
+) -> DataFrame:
+    own = F.col(name)
+    is_long = F.octet_length(own) > _PLAIN_BYTES
+    short_keys = F.when(is_long, F.regexp_replace(own, _UP_TO_LONG_KEY, '$1"_"')).otherwise(own)
+    frame = frame.withColumn(name, text).withColumn(name, short_keys)
+    opened = F.concat(F.lit('{"_envelope_":['), own)
+    if flat:
+        # The parser checks what it skips, at any depth.
+        checked = F.concat(F.lit('{"_skipped_":['), own, F.lit('],"_envelope_":['), _emptied(own))
+        opened = F.when(is_long, checked).otherwise(opened)
     envelope = F.from_json(
-        F.concat(F.lit(_OPENING), text, F.lit(_CLOSING)),
+        F.concat(opened, F.lit(_CLOSING)),
         f"_envelope_ array<{data_type}>, _broken_ string",
         STRICT | {"columnNameOfCorruptRecord": "_broken_"},
     )
@@ -44,17 +62,32 @@ def _with_object(frame: DataFrame, name: str, text: Column, data_type: str) -> D
     return with_column_once(frame, name, envelope).withColumn(name, F.when(intact, F.get(items, 0)))
 
 
+def _emptied(text: Column) -> Column:
+    """A JSON object's text without what is inside the arrays and objects among its values."""
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state.depth + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        is_inside = F.least(depth, state.depth) > 1
+        kept = F.when(is_inside, state.kept).otherwise(F.concat(state.kept, token))
+        return record(depth=depth, kept=kept)
+
+    tokens = F.regexp_extract_all(text, F.lit(_BRACKET_OR_RUN), 0)
+    return F.aggregate(tokens, record(depth=0, kept=""), read).kept
+
+
 def with_json_struct(frame: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add some fields of a JSON text as a struct; null unless it is one object that fits them."""
     return _with_object(frame, name, text, f"struct<{fields}, {_CLOSING_KEY} string>")
 
 
-def with_json_fields(frame: DataFrame, name: str, text: Column) -> DataFrame:
+def with_json_fields(frame: DataFrame, name: str, text: Column, flat: bool = False) -> DataFrame:
     """Add the top-level fields of a JSON text as a map; null unless it is exactly one object.
 
-    Strings are decoded, other values stay JSON text, and a repeated key appears repeatedly.
+    Strings are decoded, other values stay JSON text, and a repeated key appears repeatedly. A key
+    of thousands of characters is read as ``_``. For a caller that wants only ``flat`` values,
+    arrays and objects may come back empty, and in return may be nested to any depth.
     """
-    return _with_object(frame, name, text, FIELD_TEXTS)
+    return _with_object(frame, name, text, FIELD_TEXTS, flat)
 
 
 def json_field(fields: str, key: str) -> Column:
