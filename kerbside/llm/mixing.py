@@ -37,6 +37,7 @@ OTHER_TOPIC = "general"
 
 _SWEEPS_PER_CHECK = 4
 _MAX_WEIGHT = 1e6
+_NOTABLE_MISS = 0.002
 
 log = logging.getLogger(__name__)
 
@@ -151,7 +152,8 @@ def rake(
     """Add a ``probability`` to cells, which have ``tokens`` and one of ``values`` a marginal.
 
     Raking ends when a few sweeps move less than ``tolerance`` of the tokens. Targets that
-    contradict each other end in a compromise that favours the last marginal.
+    contradict each other, or that together ask a cell for more than it has, end in a compromise
+    that favours the last marginal. A warning then says how far each marginal is missed.
     """
     if not 0 < token_share <= 1:
         raise ConfigurationError("the share of tokens to keep must be above 0 and at most 1")
@@ -187,7 +189,24 @@ def rake(
             break
     else:
         log.warning("raking had not settled after %d sweeps", max_sweeps)
-    return weighted.select("values", "tokens", F.round(probability, 9).alias("probability"))
+    raked = weighted.withColumn("probability", F.round(probability, 9))
+    for place, missed in _missed_tokens(gathered(raked), len(marginals)):
+        if missed > _NOTABLE_MISS * token_share * total:
+            percent = 100 * missed / (token_share * total)
+            log.warning("marginal %d misses a target by %.1f%% of the mixture", place, percent)
+    return raked.select("values", "tokens", "probability")
+
+
+def _missed_tokens(raked: DataFrame, n_marginals: int) -> list[tuple[int, float]]:
+    """For each marginal, the widest gap between the tokens drawn of a value and its target."""
+    targets = F.array(*(f"target_{place}" for place in range(n_marginals))).cast("array<double>")
+    drawn = F.col("tokens") * F.col("probability")
+    gaps = (
+        raked.select("*", F.posexplode("values").alias("place", "value"))
+        .groupBy("place", "value")
+        .agg(F.abs(F.sum(drawn) - F.max(targets[F.col("place")])).alias("gap"))
+    )
+    return sorted(gaps.groupBy("place").agg(F.max("gap")).collect())
 
 
 def _values(marginals: Mapping[str, Marginal]) -> Column:
