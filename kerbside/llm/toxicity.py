@@ -1,15 +1,16 @@
 """Toxicity scores that see through disguised spelling.
 
-Texts are first restored by :mod:`kerbside.llm.deobfuscation`. A logistic regression then scores the
-restored words and their stems. Its weights are sparse and never negative, so harmless words cannot
-make up for toxic ones.
+Texts are first restored by :mod:`kerbside.llm.deobfuscation`. A sparse regression over restored
+words and stems picks a lexicon, in which each term weighs as much as it is commoner in toxic texts.
+A text's hits are pooled, and a second regression learns how much their sum, their recurrence and
+their density count. No weight is negative, so a text without a hit has the lowest score.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.batches import annotate, blank_punctuation, offsets_of, sliced, split_words
+from kerbside.llm.batches import Words, annotate, blank_punctuation, offsets_of, sliced, split_words
 from kerbside.llm.deobfuscation import CharacterModel, Restorer, count_character_grams
 from kerbside.llm.frames import bounded_sample, broadcast_if_few, text_or_empty
 from kerbside.runtime import checkpoint, scratch_folder, write_table
@@ -27,16 +28,22 @@ STEM_LENGTHS = (4, 5, 6, 7)
 
 _MIN_LIFT = 3
 _SWEEPS = 60
+_PRIOR_EXAMPLES = 2
+_RIDGE = 0.1
+# Density is measured as if each text had this many more words, or one hit would condemn a phrase.
+_PADDING_WORDS = 100
+_MEASURES = ("total", "recurrence", "density")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The counts behind the character model, and the terms of the regression with their weights."""
+    """The counts behind the character model, the weighted lexicon, and the final regression."""
 
     character_grams: list[tuple[str, int]]
     terms: tuple[str, ...] = ()
     weights: tuple[float, ...] = ()
     bias: float = 0.0
+    slopes: tuple[float, ...] = (0.0,) * len(_MEASURES)
 
     @cached_property
     def _restorer(self) -> Restorer:
@@ -46,9 +53,8 @@ class ToxicityModel:
         return pa.array(map(self._restorer.restore, texts.to_pylist()), pa.string())
 
     def score(self, restored: pa.Array) -> np.ndarray:
-        found = _terms_in(restored, pa.array(self.terms, pa.string()))
-        evidence = np.bincount(found.rows, np.array(self.weights)[found.codes], len(restored))
-        return _logistic(self.bias + evidence)
+        evidence = _evidence(restored, self.terms, self.weights)
+        return _logistic(self.bias + (evidence * self.slopes).sum(axis=1))
 
 
 class _Occurrences(NamedTuple):
@@ -73,8 +79,8 @@ def fit_toxicity(
     """Train on the whole texts of at most ``max_examples`` of the labelled documents.
 
     Rows with a null id or label are ignored. Copies of a text are one example, which is toxic if
-    any of them is. The regression chooses among the ``max_terms`` terms most tied to toxic
-    examples. Its L1 penalty is ``sparsity`` for a term that barely beats chance and falls with a
+    any of them is. The lexicon is chosen among the ``max_terms`` terms most tied to toxic
+    examples. The L1 penalty is ``sparsity`` for a term that barely beats chance and falls with a
     term's significance. Without toxic examples all scores are low.
     """
     spark = docs.sparkSession
@@ -93,24 +99,27 @@ def fit_toxicity(
             F.xxhash64("text").alias("example"), "restored_text", "toxic"
         )
         examples = write_table(examples, restored)
-        outcomes = examples.select("example", "toxic").toArrow().sort_by("example")
-        is_toxic = outcomes["toxic"].to_numpy()
-        significance = _telling_terms(examples, int(is_toxic.sum()), len(is_toxic), max_terms)
-        matrix = _term_matrix(examples, list(significance))
-    rows = np.searchsorted(outcomes["example"].to_numpy(), matrix["example"].to_numpy())
-    starts = offsets_of(np.bincount(matrix["term"].to_numpy(), minlength=len(significance)))
-    penalties = [sparsity / own**2 for own in significance.values()]
-    weights, bias = _regress([rows[a:b] for a, b in pairwise(starts)], is_toxic, penalties)
-    used = {term: weight for term, weight in zip(significance, weights.tolist()) if weight}
-    return ToxicityModel(character_grams, tuple(used), tuple(used.values()), bias)
+        lexicon = _lexicon(examples, max_terms, sparsity)
+        terms, weights = tuple(lexicon), tuple(lexicon.values())
+
+        def measure(texts: pa.Array) -> dict:
+            return dict(zip(_MEASURES, _evidence(texts, terms, weights).T))
+
+        columns = ", ".join(f"{name} double" for name in _MEASURES)
+        measured = annotate(examples, "restored_text", measure, columns).drop("restored_text")
+        measured = measured.toArrow().sort_by("example")
+    evidence = np.column_stack([measured[name].to_numpy() for name in _MEASURES])
+    bias, *slopes = _calibrate(evidence, measured["toxic"].to_numpy()).tolist()
+    return ToxicityModel(character_grams, terms, weights, bias, tuple(slopes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add the lower-cased ``restored_text`` and its ``toxicity``, from 0 to 1, to each row.
 
     The whole text counts, and equal texts score alike. A null or empty one has the lowest score.
+    If the labels gave density a weight, the same hits score lower in a longer text.
     """
-    portable = ToxicityModel(model.character_grams, model.terms, model.weights, model.bias)
+    portable = replace(model)
     shared = docs.sparkSession.sparkContext.broadcast(portable)
 
     def judge(texts: pa.Array) -> dict:
@@ -120,22 +129,68 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return annotate(docs, text_col, judge, "restored_text string, toxicity double")
 
 
-def _terms_in(texts: pa.Array, terms: pa.Array | None = None) -> _Occurrences:
-    """Which text holds which words and stems: of the given terms, or else of all."""
+def _word_terms(texts: pa.Array, terms: pa.Array | None) -> tuple[Words, pa.Array, np.ndarray]:
+    """The words, the terms, and for each form of each distinct word its place there, or -1."""
     words = split_words(blank_punctuation(texts))
     bare = pc.utf8_trim(words.vocabulary, "«»„“”‘’¡¿…–—")
     stems = (pc.utf8_slice_codeunits(bare, 0, length) for length in STEM_LENGTHS)
     forms = pa.concat_arrays([bare, *(pc.binary_join_element_wise(s, "-", "") for s in stems)])
     terms = forms.unique() if terms is None else terms
     places = pc.index_in(forms, terms).fill_null(-1).to_numpy()
-    lengths, pairs = pc.utf8_length(bare).to_numpy(), []
-    for least, own in zip((0, *STEM_LENGTHS), np.split(places, 1 + len(STEM_LENGTHS))):
-        codes = np.where(lengths > least, own, -1)[words.codes]
-        pairs.append(words.rows[codes >= 0] * len(terms) + codes[codes >= 0])
+    has_form = pc.utf8_length(bare).to_numpy() > np.array([0, *STEM_LENGTHS])[:, None]
+    return words, terms, np.where(has_form, places.reshape(has_form.shape), -1)
+
+
+def _terms_in(texts: pa.Array, terms: pa.Array | None = None) -> _Occurrences:
+    """Which text holds which words and stems: of the given terms, or else of all."""
+    words, terms, places = _word_terms(texts, terms)
+    of_forms = (own[words.codes] for own in places)
+    pairs = [words.rows[codes >= 0] * len(terms) + codes[codes >= 0] for codes in of_forms]
     distinct = pa.array(np.concatenate(pairs)).unique().to_numpy()
     return _Occurrences(terms, *np.divmod(distinct, max(1, len(terms))))
 
 
+def _evidence(texts: pa.Array, terms: Sequence[str], weights: Sequence[float]) -> np.ndarray:
+    """For each text the roots of its hits' total, of that without its best hit, and of its density.
+
+    A word weighs as much as its heaviest term, and counts by the root of its frequency.
+    """
+    words, _, places = _word_terms(texts, pa.array(terms, pa.string()))
+    of_words = np.append(weights, 0.0)[places].max(axis=0)
+    is_hit = (of_words > 0)[words.codes]
+    pairs = words.rows[is_hit] * len(of_words) + words.codes[is_hit]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    rows, codes = np.divmod(pairs, max(1, len(of_words)))
+    gains = of_words[codes] * np.sqrt(counts)
+    # A fixed order of addition keeps the last bits independent of the other texts of the batch.
+    order = np.argsort(gains)
+    total, best = np.bincount(rows[order], gains[order], len(texts)), np.zeros(len(texts))
+    np.maximum.at(best, rows, of_words[codes])
+    density = total * _PADDING_WORDS / (_PADDING_WORDS + np.diff(words.offsets))
+    return np.sqrt(np.column_stack([total, total - best, density]))
+
+
+def _lexicon(examples: DataFrame, max_terms: int, sparsity: float) -> dict[str, float]:
+    """The terms that a sparse regression needs, each with the logarithm of its smoothed lift."""
+    outcomes = examples.select("example", "toxic").toArrow().sort_by("example")
+    is_toxic = outcomes["toxic"].to_numpy()
+    significance = _telling_terms(examples, int(is_toxic.sum()), len(is_toxic), max_terms)
+    matrix = _term_matrix(examples, list(significance))
+    rows = np.searchsorted(outcomes["example"].to_numpy(), matrix["example"].to_numpy())
+    starts = offsets_of(np.bincount(matrix["term"].to_numpy(), minlength=len(significance)))
+    holders = [rows[start:stop] for start, stop in pairwise(starts)]
+    needs = _regress(holders, is_toxic, [sparsity / own**2 for own in significance.values()])
+
+    def frequency(own: np.ndarray, among: np.ndarray) -> float:
+        return (among[own].sum() + _PRIOR_EXAMPLES * among.mean()) / among.sum()
+
+    return {
+        term: math.log(frequency(own, is_toxic) / frequency(own, ~is_toxic))
+        for term, own, need in zip(significance, holders, needs)
+        if need
+    }
+
+
 def _telling_terms(examples: DataFrame, toxic: int, total: int, max_terms: int) -> dict[str, float]:
     """The terms that are clearly commoner in toxic examples, best first, with their significance.
 
@@ -181,7 +236,7 @@ def _term_matrix(examples: DataFrame, terms: list[str]) -> pa.Table:
 
 def _regress(
     rows_of_terms: list[np.ndarray], is_toxic: np.ndarray, penalties: list[float]
-) -> tuple[np.ndarray, float]:
+) -> np.ndarray:
     """Coordinate descent with damped Newton steps. The bias has a weak prior of one in ten."""
 
     def step(slope: float, curvature: float) -> float:
@@ -197,7 +252,34 @@ def _regress(
             change = max(-weights[term], step(slope, chance @ (1 - chance)))
             weights[term] += change
             evidence[rows] += change
-    return weights, float(bias)
+    return weights
+
+
+def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """The bias and the slopes, none negative, of the best regression by Akaike's criterion.
+
+    Recurrence and density thus count only where the labels show that the total is not enough.
+    """
+    design = np.column_stack([np.ones(len(is_toxic)), evidence])
+
+    def fitted(used: tuple[int, ...]) -> np.ndarray:
+        columns, own = design * used, np.zeros(len(used))
+        for _ in range(_SWEEPS):
+            chance = _logistic(columns @ own)
+            curvature = (columns.T * chance * (1 - chance)) @ columns + _RIDGE * np.eye(len(used))
+            step = np.linalg.solve(curvature, columns.T @ (is_toxic - chance) - _RIDGE * own)
+            own += step / max(1.0, np.abs(step).max())
+        return own
+
+    def criterion(own: np.ndarray) -> float:
+        logits = design @ own
+        return np.logaddexp(0, np.where(is_toxic, -logits, logits)).sum() + np.count_nonzero(own)
+
+    base_rate = np.zeros(design.shape[1])
+    base_rate[0] = math.log((is_toxic.sum() + 0.1) / (len(is_toxic) - is_toxic.sum() + 0.9))
+    choices = product((0, 1), repeat=2) if evidence.any() else ()
+    fits = [fitted((1, 1, *further)) for further in choices]
+    return min([base_rate, *(own for own in fits if own[1:].min() >= 0)], key=criterion)
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:

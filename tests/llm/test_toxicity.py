@@ -67,6 +67,18 @@ def test_disguised_insults_score_like_plain_ones_even_at_the_end_of_a_long_text(
     assert len(set(toxic)) == 1 and toxic[0] > 0.8 and clean < 0.05
 
 
+def test_a_word_with_an_innocent_use_counts_only_when_it_recurs(spark):
+    def text(seed, uses):
+        return " ".join([prose(60, seed), *["trash"] * uses])
+
+    uses = [4 if no % 5 == 0 else int(no % 10 == 1) for no in range(400)]
+    labels = local_frame(spark, [(no, int(own == 4)) for no, own in enumerate(uses)], LABELS)
+    fitted = fit_toxicity(texts_frame(spark, list(map(text, range(400), uses))), labels)
+    unseen = texts_frame(spark, [text("new", own) for own in (0, 1, 4, 9)])
+    none, once, often, more = (row.toxicity for row in in_id_order(score_toxicity(unseen, fitted)))
+    assert none <= once < 0.3 and 0.8 < often <= more
+
+
 def test_held_out_accuracy(spark, medium_dir):
     scores = {row.doc_id: row for row in queries.toxicity_scores(spark, medium_dir).collect()}
     assert len(scores) == len(stored(medium_dir))
