@@ -6,21 +6,25 @@ shift away, and its shorter form a mask.
 
 import sys
 import unicodedata
-from functools import cache
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from kerbside.llm.batches import offsets_of
+from kerbside.llm.hash_arrays import HashArray, Lookup, build_lookups
+from kerbside.runtime import scratch_folder, write_table
 
 ORDER = 4
 
 _BITS = 16
 _SPACE = ord(" ")
 _SURROGATES = range(0xD800, 0xE000)
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_USUAL_DISCOUNT = 0.75
 
 
 class Grams(NamedTuple):
@@ -31,29 +35,11 @@ class Grams(NamedTuple):
     offsets: np.ndarray
 
 
-class HashArray(NamedTuple):
-    """Values of n-grams, found by binary search. The hash is one-to-one, so none collide."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, grams: np.ndarray, values: np.ndarray) -> "HashArray":
-        hashes = grams * _ODD_MULTIPLIER
-        order = np.argsort(hashes)
-        return cls(hashes[order], values[order].astype(np.float32))
-
-    def get(self, grams: np.ndarray, default: float) -> np.ndarray:
-        hashes = grams * _ODD_MULTIPLIER
-        at = np.searchsorted(self.hashes, hashes) % len(self.hashes)
-        return np.where(self.hashes[at] == hashes, self.values[at], default)
-
-
 class KneserNey(NamedTuple):
     """For each order from 1, the n-grams' discounted shares and what their contexts hold back."""
 
-    shares: tuple[HashArray, ...]
-    backoffs: tuple[HashArray, ...]
+    shares: tuple[Lookup, ...]
+    backoffs: tuple[Lookup, ...]
 
     @classmethod
     def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "KneserNey":
@@ -61,7 +47,7 @@ class KneserNey(NamedTuple):
         shares, backoffs = [], []
         for order in range(ORDER, 0, -1):
             once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = once / (once + 2 * twice) if once and twice else 0.75
+            discount = once / (once + 2 * twice) if once and twice else _USUAL_DISCOUNT
             contexts, context_of = np.unique(grams >> _BITS, return_inverse=True)
             totals = np.bincount(context_of, counts)
             shares.insert(0, HashArray.of(grams, (counts - discount) / totals[context_of]))
@@ -78,6 +64,30 @@ class KneserNey(NamedTuple):
         return probability
 
 
+def estimate_models(counts: DataFrame, max_grams: int) -> dict[str, KneserNey]:
+    """Each language's model, by name, from all stored rows of ``lang``, ``gram`` and ``count``.
+
+    Up to ``max_grams`` rows are estimated in memory. Of more, Spark estimates the same models and
+    keeps them in shards.
+    """
+    sizes = dict(sorted(counts.groupBy("lang").agg(F.count("*")).collect()))
+    if sum(sizes.values()) <= max_grams:
+        table, models = counts.toArrow(), {}
+        for lang in sizes:
+            own = table.filter(pc.equal(table["lang"], lang))
+            grams = own["gram"].to_numpy().view(np.uint64)
+            models[lang] = KneserNey.from_counts(grams, own["count"].to_numpy())
+        return models
+
+    with scratch_folder(counts.sparkSession, "grams") as folder:
+        lookups = build_lookups(_estimates(write_table(_all_orders(counts), folder)), max_grams)
+
+    def of_orders(part: str, lang: str) -> tuple[Lookup, ...]:
+        return tuple(lookups[f"{part} {order} {lang}"] for order in range(1, ORDER + 1))
+
+    return {lang: KneserNey(of_orders("share", lang), of_orders("backoff", lang)) for lang in sizes}
+
+
 def character_grams(texts: pa.Array) -> Grams:
     """One n-gram for each lower-cased letter or mark, and one for the end of each run of them."""
     padding = " " * (ORDER - 1)
@@ -100,6 +110,36 @@ def character_grams(texts: pa.Array) -> Grams:
     return Grams(encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), offsets_of(lengths))
 
 
+def _all_orders(counts: DataFrame) -> DataFrame:
+    """Add the shorter n-grams, each with the number of different characters seen before it."""
+    levels = [counts.withColumn("order", F.lit(ORDER))]
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND((1 << _BITS * order) - 1).alias("gram")
+        levels.append(levels[-1].groupBy("lang", shorter).count().withColumn("order", F.lit(order)))
+    return reduce(lambda longer, shorter: longer.unionByName(shorter), levels)
+
+
+def _estimates(grams: DataFrame) -> DataFrame:
+    """The entries of all shares and back-offs. A context has at most one n-gram for each symbol."""
+    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
+    discount = F.when((once > 0) & (twice > 0), once / (once + 2 * twice))
+    discounts = grams.groupBy("lang", "order").agg(
+        discount.otherwise(_USUAL_DISCOUNT).alias("discount")
+    )
+    grams = grams.join(F.broadcast(discounts), ["lang", "order"])
+    grams = grams.withColumn("context", F.shiftrightunsigned("gram", _BITS))
+    total = F.sum("count").over(Window.partitionBy("lang", "order", "context"))
+    shares = grams.select(
+        F.concat_ws(" ", F.lit("share"), "order", "lang"),
+        "gram",
+        (F.col("count") - F.col("discount")) / total,
+    )
+    backoffs = grams.groupBy(F.concat_ws(" ", F.lit("backoff"), "order", "lang"), "context").agg(
+        F.max("discount") * F.count("*") / F.sum("count")
+    )
+    return shares.union(backoffs).toDF("name", "key", "value")
+
+
 def _last_characters(grams: np.ndarray, count: int) -> np.ndarray:
     return grams & np.uint64((1 << _BITS * count) - 1)
 

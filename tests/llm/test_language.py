@@ -78,6 +78,23 @@ def test_own_languages_are_kept_and_foreign_texts_rejected(spark, docs, max_gram
     assert all(1 / 3 <= row.score <= 1 for row in rows[:12])
 
 
+def test_a_tiny_language_keeps_its_whole_model_beside_a_dominant_one(spark):
+    wide = "".join(chr(0x9000 + no * no % 997) for no in range(1500))
+    rows = [(no, f"{prose(2000, no)} {wide}", "aa", "") for no in range(20)]
+    training = local_frame(spark, [*rows, (20, prose(40, 0, "bb"), "bb", "")], DOCUMENTS)
+    sharded, whole = (fit_languages(training, max_grams=bound) for bound in (300, 10**6))
+    assert list(sharded.models) == ["aa", "bb"]
+
+    texts = [prose(30, "new"), prose(30, "new", "bb"), wide, ""]
+    grams = character_grams(pa.array([*texts, "qwxz"])).distinct
+    for lang, model in whole.models.items():
+        assert np.array_equal(sharded.models[lang].probabilities(grams), model.probabilities(grams))
+    asked = texts_frame(spark, texts)
+    found = in_id_order(identify_language(asked, sharded))
+    assert [row.lang_pred for row in found] == ["aa", "bb", "aa", "und"]
+    assert found == in_id_order(identify_language(asked, whole))
+
+
 def test_ties_go_to_the_first_name_and_no_training_rejects_nothing(spark):
     twins = local_frame(spark, [(1, "same", "y", ""), (2, "same", "x", "")], DOCUMENTS)
     for training, expected in ((twins, ("x", 0.5, False)), (twins.limit(0), ("und", 0, False))):
