@@ -2,8 +2,10 @@
 
 The writer is taken for a noisy channel. Each character of a suspicious span can stand for itself,
 for a letter that it resembles or for nothing, each at a cost. These choices form a lattice, and
-Viterbi decoding finds the path that is cheapest together with a character language model. Spans
-without any sign of disguise have only one path and are left as they are.
+Viterbi decoding finds the path that is cheapest together with a character language model.
+
+Every word with more than one path is decoded, except numbers and words known to be plain. A space
+ends a word unless it stands between single characters.
 """
 
 import math
@@ -11,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,19 +47,27 @@ _REPETITION_BITS = 1.0
 _UNSEEN_PROBABILITY = 1e-3
 _BEAM_BITS = 24.0
 _LONGEST_WORD = 40
-
-_LETTER = r"[^\W\d_]"
-_LOOKALIKE = f"[{re.escape(''.join(LOOKALIKES))}]"
-_SPACER = f"[{re.escape(SPACERS)}]"
-_SUSPICIOUS = re.compile(
-    rf"""(?<![\w@$])(?:
-        [\w@$]{_SPACER} (?:[\w@$!]{_SPACER})+ [\w@$](?![\w@$])
-      | (?= {_LETTER}++{_LOOKALIKE}++{_LETTER} | {_LETTER}++[\d@$]{{1,2}}(?![\w@$])
-          | [\d@$]++{_LETTER} | \w*?({_LETTER})\1\1 )
-        [\w@$]++ (?:[!+*]++[\w@$]++)*
-    )""",
+_PLAIN_COUNT = 5
+_PLAIN_SHARE = 1e-6
+
+# Lookalikes that may as well be punctuation at either end of a word.
+_MARKS = "!+*"
+
+_SIGN = r"(?:[^\W_]|[@$])"
+_MARK = f"[{re.escape(_MARKS)}]"
+_GAP = f"[{re.escape(SPACERS + _MARKS)}]"
+_JOINT = f"[{re.escape(SPACERS.strip() + _MARKS)}]"
+_SINGLE = rf"{_SIGN}(?!{_SIGN})"
+_SPAN = re.compile(
+    rf"""(?<![^\W_])(?<![@$])
+    (?! (?:([^\W\d_])(?!\1)){{2,}}+ (?!{_MARK}|{_JOINT}*+{_SIGN}) )  # Such a word has one path.
+    (?: (?<!{_MARK}){_MARK}++ (?:[{re.escape(SPACERS)}]++(?={_SINGLE}) | {_JOINT}*+) )?
+    {_SIGN}++
+    (?: {_JOINT}++{_SIGN}++ | (?<!{_SIGN}{{2}}){_GAP}++{_SINGLE} )*+
+    (?: (?<!{_SIGN}{{2}}){_GAP}*{_MARK}(?!{_MARK}*+{_SIGN}) | {_JOINT}*{_MARK} )?""",
     re.VERBOSE,
 )
+_NUMBER = re.compile(r"(?!(?:\d[\W_]++){2,}\d$)[\W_]*+\d[\W\d_]*+")
 
 
 class CharacterModel:
@@ -83,19 +94,35 @@ class CharacterModel:
         return -math.log2(probability)
 
 
-def count_character_grams(texts: DataFrame, max_grams: int) -> list[tuple[str, int]]:
-    """The most frequent n-grams of the words in the column ``text``, for a character model.
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word of letters stands in the column ``text``."""
+    word = rf"(?<![\p{{L}}\d@$])\p{{L}}{{1,{_LONGEST_WORD}}}+(?![\p{{L}}\d@$])"
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(word), 0)).alias("word"))
+    return words.groupBy("word").count()
+
+
+def plain_words(words: DataFrame) -> frozenset[str]:
+    """The counted words whose doubled letters are too common to be a disguise, such as 'too'."""
+    (total,) = words.agg(F.sum("count")).first()
+    common = (
+        words.select(F.lower("word").alias("word"), "count")
+        .where(F.col("word").rlike(r"(.)\1") & ~F.col("word").rlike(r"(.)\1\1"))
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= max(_PLAIN_COUNT, _PLAIN_SHARE * (total or 0)))
+    )
+    return frozenset(word for word, _ in common.collect())
+
+
+def count_character_grams(words: DataFrame, max_grams: int) -> list[tuple[str, int]]:
+    """The most frequent n-grams of the counted words, for a character model.
 
     A word counts by the root of its frequency, so that rare words are not drowned by common ones.
     """
-    word = rf"(?<![\p{{L}}\d@$])\p{{L}}{{1,{_LONGEST_WORD}}}+(?![\p{{L}}\d@$])"
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(word), 0)).alias("word"))
     padded = F.concat(F.lit(" " * (ORDER - 1)), F.lower("word"), F.lit(" "))
     starts = F.sequence(F.lit(1), F.length("word") - ORDER + 1)
     counts = (
-        words.groupBy("word")
-        .count()
-        .select(padded.alias("word"), F.ceil(F.sqrt("count")).alias("count"))
+        words.select(padded.alias("word"), F.ceil(F.sqrt("count")).alias("count"))
         .withColumn("start", F.explode(starts))
         .groupBy(F.substring("word", F.col("start"), ORDER).alias("gram"))
         .agg(F.sum("count").alias("count"))
@@ -106,18 +133,39 @@ def count_character_grams(texts: DataFrame, max_grams: int) -> list[tuple[str, i
 class Restorer:
     """Lower-cases texts and restores their disguised words, remembering spans that it has seen."""
 
-    def __init__(self, model: CharacterModel):
+    def __init__(self, model: CharacterModel, plain: frozenset[str] = frozenset()):
+        self._plain = plain
         self._bits = lru_cache(maxsize=1 << 17)(model.bits)
-        self._decoded = lru_cache(maxsize=1 << 16)(self.decode)
+        self._restored = lru_cache(maxsize=1 << 17)(self._restore_span)
 
     def restore(self, text: str) -> str:
-        return _SUSPICIOUS.sub(lambda span: self._decoded(span[0]), text.lower())
+        return _SPAN.sub(lambda span: self._restored(span[0]), text.lower())
 
     def decode(self, span: str) -> str:
-        """The cheapest reading of a span. A state is the last characters of the word so far."""
+        """The cheapest reading of a span."""
+        return self._cheapest(span)[1]
+
+    def _restore_span(self, span: str) -> str:
+        """Marks at either end are read as letters only if that beats reading the word alone."""
+        if _NUMBER.fullmatch(span):
+            return span
+        first = len(span) - len(span.lstrip(SPACERS + _MARKS))
+        last = len(span.rstrip(SPACERS + _MARKS))
+        # Of a run of marks, all may be letters, or only those next to the word.
+        starts = {0, *range(max(0, first - 2), first + 1)}
+        stops = {len(span), *range(last, min(len(span), last + 2) + 1)}
+        readings = []
+        for start, stop in product(starts, stops):
+            cost, word = self._cheapest(span[start:stop])
+            readings.append((cost, span[:start] + word + span[stop:]))
+        return min(readings)[1]
+
+    def _cheapest(self, span: str) -> tuple[float, str]:
+        """The cost and text of the best path. A state is the last characters of the word so far."""
+        columns = [{char: 0.0} for char in span] if span in self._plain else lattice(span)
         start = " " * (ORDER - 1)
         paths = {start: (0.0, None)}
-        for choices in (*lattice(span), {" ": 0.0}):
+        for choices in (*columns, {" ": 0.0}):
             limit = min(cost for cost, _ in paths.values()) + _BEAM_BITS
             extended = {}
             for context, (cost, path) in paths.items():
@@ -134,7 +182,7 @@ class Restorer:
         while path:
             char, path = path
             chars.append(char)
-        return "".join(reversed(chars))
+        return paths[start][0], "".join(reversed(chars))
 
 
 def lattice(span: str) -> list[dict[str, float]]:

@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.batches import Words, annotate, blank_punctuation, offsets_of, sliced, split_words
-from kerbside.llm.deobfuscation import CharacterModel, Restorer, count_character_grams
+from kerbside.llm.deobfuscation import (
+    CharacterModel,
+    Restorer,
+    count_character_grams,
+    count_words,
+    plain_words,
+)
 from kerbside.llm.frames import bounded_sample, broadcast_if_few, text_or_empty
 from kerbside.runtime import checkpoint, scratch_folder, write_table
 
@@ -37,9 +43,10 @@ _MEASURES = ("total", "recurrence", "density")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The counts behind the character model, the weighted lexicon, and the final regression."""
+    """What is known about spelling, the weighted lexicon, and the final regression."""
 
     character_grams: list[tuple[str, int]]
+    plain_words: frozenset[str] = frozenset()
     terms: tuple[str, ...] = ()
     weights: tuple[float, ...] = ()
     bias: float = 0.0
@@ -47,7 +54,7 @@ class ToxicityModel:
 
     @cached_property
     def _restorer(self) -> Restorer:
-        return Restorer(CharacterModel(self.character_grams))
+        return Restorer(CharacterModel(self.character_grams), self.plain_words)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         return pa.array(map(self._restorer.restore, texts.to_pylist()), pa.string())
@@ -94,8 +101,9 @@ def fit_toxicity(
     )
     with scratch_folder(spark, "examples") as raw, scratch_folder(spark, "restored") as restored:
         examples = write_table(examples, raw)
-        character_grams = count_character_grams(examples, max_grams)
-        examples = score_toxicity(examples, ToxicityModel(character_grams)).select(
+        words = checkpoint(count_words(examples))
+        spelling = ToxicityModel(count_character_grams(words, max_grams), plain_words(words))
+        examples = score_toxicity(examples, spelling).select(
             F.xxhash64("text").alias("example"), "restored_text", "toxic"
         )
         examples = write_table(examples, restored)
@@ -110,7 +118,7 @@ def fit_toxicity(
         measured = measured.toArrow().sort_by("example")
     evidence = np.column_stack([measured[name].to_numpy() for name in _MEASURES])
     bias, *slopes = _calibrate(evidence, measured["toxic"].to_numpy()).tolist()
-    return ToxicityModel(character_grams, terms, weights, bias, tuple(slopes))
+    return replace(spelling, terms=terms, weights=weights, bias=bias, slopes=tuple(slopes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

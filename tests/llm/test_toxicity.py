@@ -3,6 +3,7 @@
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from kerbside.functions.frames import local_frame
@@ -46,6 +47,28 @@ def test_disguises_are_undone_and_plain_text_is_left(model, written, restored):
     assert Restorer(CharacterModel(model.character_grams)).restore(written) == restored
 
 
+@pytest.mark.parametrize(
+    ("written", "restored"),
+    [
+        ("stuupid iddiot", "stupid idiot"),
+        ("stu.pid, id-iot, mo--ron.", "stupid, idiot, moron."),
+        ("kari i. d. i. o. t kari", "kari idiot kari"),
+        ("s.t.u.pid", "stupid"),
+        ("!diot! +ori", "idiot! tori"),
+        ("! d i o + kari", "idiot kari"),
+        ("*idio+!!!", "*idiot!!!"),
+    ],
+)
+def test_slight_disguises_are_undone_too(model, written, restored):
+    assert model.restore(pa.array([written])).to_pylist() == [restored]
+
+
+def test_a_common_word_keeps_its_doubled_letter(spark):
+    docs = texts_frame(spark, ["to " * 900 + "too " * 9 + "idiot " * 90 + "iddiot"])
+    fitted = fit_toxicity(docs, local_frame(spark, [(0, 0)], LABELS))
+    assert fitted.restore(pa.array(["too, too! iddiot"])).to_pylist() == ["too, too! idiot"]
+
+
 @pytest.mark.parametrize("span", ["1d1.0t", "m 0 r", "l00o5", "k4a4r*"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
     characters = CharacterModel(model.character_grams)
