@@ -10,16 +10,15 @@ ends a word unless it stands between single characters.
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable
 from functools import lru_cache
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from kerbside.llm.frames import most_frequent
-from kerbside.runtime import checkpoint
+from kerbside.llm.hash_arrays import Lookup, build_lookups
+from kerbside.runtime import scratch_folder, write_table
 
 ORDER = 5
 
@@ -49,6 +48,7 @@ _BEAM_BITS = 24.0
 _LONGEST_WORD = 40
 _PLAIN_COUNT = 5
 _PLAIN_SHARE = 1e-6
+_SPARK_HASH_SEED = 42
 
 # Lookalikes that may as well be punctuation at either end of a word.
 _MARKS = "!+*"
@@ -73,25 +73,29 @@ _NUMBER = re.compile(r"(?!(?:\d[\W_]++){2,}\d$)[\W_]*+\d[\W\d_]*+")
 class CharacterModel:
     """A Witten-Bell model of the characters of words, each of which ends in a space."""
 
-    def __init__(self, gram_counts: Iterable[tuple[str, int]]):
-        self._counts, self._totals, self._kinds = Counter(), Counter(), Counter()
-        for gram, count in gram_counts:
-            for start in range(ORDER):
-                self._counts[gram[start:]] += count
-        for gram, count in self._counts.items():
-            self._totals[gram[:-1]] += count
-            self._kinds[gram[:-1]] += 1
+    def __init__(self, grams: dict[str, Lookup]):
+        self._grams = grams
+        self._shorter = lru_cache(maxsize=1 << 16)(self._probability)
+        self._context = lru_cache(maxsize=1 << 16)(self._followers)
 
     def bits(self, gram: str) -> float:
         """The cost of an n-gram's last character, given those before it."""
-        probability = _UNSEEN_PROBABILITY
-        for start in reversed(range(ORDER)):
-            kinds = self._kinds.get(gram[start:-1])
-            if not kinds:
-                break
-            seen = self._counts.get(gram[start:], 0)
-            probability = (seen + kinds * probability) / (self._totals[gram[start:-1]] + kinds)
-        return -math.log2(probability)
+        return -math.log2(self._probability(gram))
+
+    def _probability(self, gram: str) -> float:
+        if not gram or not self._grams:
+            return _UNSEEN_PROBABILITY
+        lower = self._shorter(gram[1:])
+        kinds, total = self._context(gram[:-1])
+        return (self._number("count", gram) + kinds * lower) / (total + kinds) if kinds else lower
+
+    def _followers(self, context: str) -> tuple[float, float]:
+        """How many different characters were seen after a context, and how many in all."""
+        kinds = self._number("kinds", context)
+        return kinds, kinds and self._number("total", context)
+
+    def _number(self, name: str, gram: str) -> float:
+        return self._grams[name].get_one(xxh64_intdigest(gram.encode(), _SPARK_HASH_SEED), 0)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -114,10 +118,11 @@ def plain_words(words: DataFrame) -> frozenset[str]:
     return frozenset(word for word, _ in common.collect())
 
 
-def count_character_grams(words: DataFrame, max_grams: int) -> list[tuple[str, int]]:
-    """The most frequent n-grams of the counted words, for a character model.
+def count_character_grams(words: DataFrame, max_grams: int) -> dict[str, Lookup]:
+    """Every n-gram's ``count`` and every context's ``total`` and ``kinds``, by 64-bit hash.
 
     A word counts by the root of its frequency, so that rare words are not drowned by common ones.
+    More than ``max_grams`` entries are kept in shards of that size instead of in memory.
     """
     padded = F.concat(F.lit(" " * (ORDER - 1)), F.lower("word"), F.lit(" "))
     starts = F.sequence(F.lit(1), F.length("word") - ORDER + 1)
@@ -127,7 +132,18 @@ def count_character_grams(words: DataFrame, max_grams: int) -> list[tuple[str, i
         .groupBy(F.substring("word", F.col("start"), ORDER).alias("gram"))
         .agg(F.sum("count").alias("count"))
     )
-    return sorted(map(tuple, most_frequent(checkpoint(counts), max_grams).collect()))
+    endings = F.array(*(F.substring("gram", start, ORDER) for start in range(1, ORDER + 1)))
+    counts = counts.select(F.explode(endings).alias("gram"), "count")
+    with scratch_folder(words.sparkSession, "grams") as folder:
+        counts = write_table(counts.groupBy("gram").agg(F.sum("count").alias("count")), folder)
+        context = F.xxhash64(F.left("gram", F.length("gram") - 1)).alias("key")
+        contexts = (
+            counts.groupBy(context)
+            .agg(F.sum("count").alias("total"), F.count("*").alias("kinds"))
+            .unpivot("key", ["total", "kinds"], "name", "value")
+        )
+        grams = counts.select(F.xxhash64("gram"), F.lit("count"), "count")
+        return build_lookups(contexts.union(grams), max_grams)
 
 
 class Restorer:

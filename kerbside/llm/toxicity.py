@@ -28,6 +28,7 @@ from kerbside.llm.deobfuscation import (
     plain_words,
 )
 from kerbside.llm.frames import bounded_sample, broadcast_if_few, text_or_empty
+from kerbside.llm.hash_arrays import Lookup
 from kerbside.runtime import checkpoint, scratch_folder, write_table
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -45,7 +46,7 @@ _MEASURES = ("total", "recurrence", "density")
 class ToxicityModel:
     """What is known about spelling, the weighted lexicon, and the final regression."""
 
-    character_grams: list[tuple[str, int]]
+    character_grams: dict[str, Lookup]
     plain_words: frozenset[str] = frozenset()
     terms: tuple[str, ...] = ()
     weights: tuple[float, ...] = ()
@@ -83,7 +84,10 @@ def fit_toxicity(
     max_grams: int = 150_000,
     sparsity: float = 1.0,
 ) -> ToxicityModel:
-    """Train on the whole texts of at most ``max_examples`` of the labelled documents.
+    """Learn spelling from all documents, and toxicity from at most ``max_examples`` labelled ones.
+
+    The character model keeps every n-gram. ``max_grams`` only bounds what is broadcast: a larger
+    model is kept in the shared folder, in shards that tasks map into memory.
 
     Rows with a null id or label are ignored. Copies of a text are one example, which is toxic if
     any of them is. The lexicon is chosen among the ``max_terms`` terms most tied to toxic
@@ -91,6 +95,9 @@ def fit_toxicity(
     term's significance. Without toxic examples all scores are low.
     """
     spark = docs.sparkSession
+    with scratch_folder(spark, "words") as folder:
+        words = write_table(count_words(docs.select(text_or_empty(text_col).alias("text"))), folder)
+        spelling = ToxicityModel(count_character_grams(words, max_grams), plain_words(words))
     labels = labels.select(id_col, F.col(label_col).cast("boolean")).toDF("id", "toxic").dropna()
     labels = checkpoint(bounded_sample(labels, "id", max_examples))
     examples = (
@@ -101,8 +108,6 @@ def fit_toxicity(
     )
     with scratch_folder(spark, "examples") as raw, scratch_folder(spark, "restored") as restored:
         examples = write_table(examples, raw)
-        words = checkpoint(count_words(examples))
-        spelling = ToxicityModel(count_character_grams(words, max_grams), plain_words(words))
         examples = score_toxicity(examples, spelling).select(
             F.xxhash64("text").alias("example"), "restored_text", "toxic"
         )

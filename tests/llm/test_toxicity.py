@@ -102,6 +102,17 @@ def test_a_word_with_an_innocent_use_counts_only_when_it_recurs(spark):
     assert none <= once < 0.3 and 0.8 < often <= more
 
 
+def test_spelling_is_learned_from_rare_words_of_unlabelled_documents(spark):
+    docs = texts_frame(spark, [*(prose(400, no) for no in range(20)), "blöxel bligz"])
+    labels = local_frame(spark, [(0, 0), (1, 0)], LABELS)
+    sharded, whole = (fit_toxicity(docs, labels, max_grams=bound) for bound in (200, 10**6))
+    found = score_toxicity(texts_frame(spark, ["b1öx31 b11gz"]), sharded).first()
+    assert found.restored_text == "blöxel bligz"
+    grams = ["    k", " kari", "blöxe", "ligz ", "xxari", "qqqqq"]
+    first, second = (CharacterModel(own.character_grams) for own in (sharded, whole))
+    assert [*map(first.bits, grams)] == [*map(second.bits, grams)]
+
+
 def test_held_out_accuracy(spark, medium_dir):
     scores = {row.doc_id: row for row in queries.toxicity_scores(spark, medium_dir).collect()}
     assert len(scores) == len(stored(medium_dir))
