@@ -7,17 +7,19 @@ is mandatory and must match word for word. Case of A-Z, punctuation and spacing
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache, cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 from kerbside.errors import InputError
 
-MAX_REPLACED_WORDS = 12
-
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _TAG = re.compile(r"<<(.*?)>>", re.DOTALL)
 _ATTRIBUTE = re.compile(r';\s*(\w+)="(.*?)"(?=\s*(?:;|$))', re.DOTALL)
+# Regions that can be wider than this many characters are searched from their possible ends.
+_WIDE = 100
 
 
 class Skip(NamedTuple):
@@ -57,34 +59,20 @@ class Automaton:
 
     def opening(self) -> list[set[str]]:
         """The words that can stand first, second, ... in a match, as far as all are fixed."""
-        choices, states = [], self._reachable([0])
-        while all(self._is_word(state) for state in states):
+        choices, states = [], self.reachable([0])
+        while all(self.is_word(state) for state in states):
             choices.append({self.steps[state] for state in states})
-            states = self._reachable(state + 1 for state in states)
+            states = self.reachable(state + 1 for state in states)
         return choices
 
     def longest_match(self, word_at: Callable[[int], str], start: int, stop: int) -> int | None:
         """The end of the longest match among the words from ``start`` up to ``stop``, if any."""
-        waiting, longest = {start: {0}}, None
-        while waiting:
-            at = min(waiting)
-            for state in self._reachable(waiting.pop(at)):
-                if state == len(self.steps):
-                    longest = at
-                elif self._is_word(state):
-                    if at < stop and word_at(at) == self.steps[state]:
-                        waiting.setdefault(at + 1, set()).add(state + 1)
-                else:
-                    ahead = [*map(word_at, range(at, min(stop, at + MAX_REPLACED_WORDS)))]
-                    for count in range(1, len(ahead) + 1):
-                        if self.steps[state].fullmatch(" ".join(ahead[:count])):
-                            waiting.setdefault(at + count, set()).add(state + 1)
-        return longest
-
-    def _is_word(self, state: int) -> bool:
+        return Search(self, word_at, start, stop).longest_match(start)
+
+    def is_word(self, state: int) -> bool:
         return state < len(self.steps) and isinstance(self.steps[state], str)
 
-    def _reachable(self, states: Iterable[int]) -> set[int]:
+    def reachable(self, states: Iterable[int]) -> set[int]:
         """The states that read or accept, among those reached without reading a word."""
         seen, skips, pending = set(), set(), list(states)
         while pending:
@@ -101,5 +89,82 @@ class Automaton:
         return seen - skips
 
 
+class Search:
+    """Matches of one automaton among the words from ``first`` up to ``stop``.
+
+    Where a wide region can end is worked out once, however many matches enter it.
+    """
+
+    def __init__(self, automaton: Automaton, word_at: Callable[[int], str], first: int, stop: int):
+        self._automaton, self._word_at, self._first, self._stop = automaton, word_at, first, stop
+        self._known_exits = {}
+
+    def longest_match(self, start: int, from_state: int = 0) -> int | None:
+        """The end of the longest match that begins at ``start``, if any."""
+        steps, waiting, ends = self._automaton.steps, {start: {from_state}}, []
+        while waiting:
+            at = min(waiting)
+            for state in self._automaton.reachable(waiting.pop(at)):
+                if state == len(steps):
+                    ends.append(at)
+                elif self._automaton.is_word(state):
+                    if at < self._stop and self._word_at(at) == steps[state]:
+                        waiting.setdefault(at + 1, set()).add(state + 1)
+                elif _max_width(steps[state]) <= _WIDE:
+                    for after in self._narrow_ends(steps[state], at):
+                        waiting.setdefault(after, set()).add(state + 1)
+                elif (end := self._longest_through(state, at)) is not None:
+                    ends.append(end)
+        return max(ends, default=None)
+
+    def _narrow_ends(self, pattern: re.Pattern, start: int) -> Iterator[int]:
+        words = []
+        for at in range(start, self._stop):
+            words.append(self._word_at(at))
+            region = " ".join(words)
+            if len(region) > _max_width(pattern):
+                return
+            if pattern.fullmatch(region):
+                yield at + 1
+
+    def _longest_through(self, state: int, start: int) -> int | None:
+        """The end of the longest match that enters the wide region of ``state`` at ``start``."""
+        text, offsets = self._spelt
+        for end, after in self._exits(state):
+            if end <= start:
+                break
+            region = text[offsets[start - self._first] : offsets[after - self._first] - 1]
+            if after > start and self._automaton.steps[state].fullmatch(region):
+                return end
+        return None
+
+    def _exits(self, state: int) -> list[tuple[int, int]]:
+        """The end and start of each match of what follows a region, the latest end first."""
+        if state not in self._known_exits:
+            following = self._automaton.reachable([state + 1])
+            places = range(self._first, self._stop + 1)
+            if all(map(self._automaton.is_word, following)):
+                wording = {self._automaton.steps[own] for own in following}
+                places = [at for at, word in zip(places, self._words) if word in wording]
+            tried = ((self.longest_match(at, state + 1), at) for at in places)
+            self._known_exits[state] = sorted(own for own in tried if own[0] is not None)[::-1]
+        return self._known_exits[state]
+
+    @cached_property
+    def _words(self) -> list[str]:
+        return [*map(self._word_at, range(self._first, self._stop))]
+
+    @cached_property
+    def _spelt(self) -> tuple[str, list[int]]:
+        """The words joined by spaces, and where each starts in that."""
+        return " ".join(self._words), [0, *accumulate(len(word) + 1 for word in self._words)]
+
+
+@cache
+def _max_width(pattern: re.Pattern) -> int:
+    """The most characters that a pattern can match; huge if there is no bound."""
+    return re._parser.parse(pattern.pattern, pattern.flags).getwidth()[1]
+
+
 def words_of(wording: str) -> list[str]:
     return _WORD.findall(wording.encode().lower().decode())

@@ -5,6 +5,7 @@ few places where its fixed opening stands. Only there does its automaton run.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from kerbside.llm.batches import Words, annotate, blank_punctuation, split_words
 from kerbside.llm.license_notices import FAMILY_NAMES, NOTICES
-from kerbside.llm.license_templates import Automaton
+from kerbside.llm.license_templates import Automaton, Search
 
 _COLUMNS = (
     "n_words long, license_score double, "
@@ -46,11 +47,12 @@ def scan_licenses(
 
         found = [[] for _ in range(len(texts))]
         for template, starts in enumerate(_opening_places(words, openings)):
-            for start, row in zip(starts.tolist(), words.rows[starts].tolist()):
+            for row, own in groupby(starts.tolist(), words.rows.item):
                 first, stop = words.offsets[row : row + 2].tolist()
-                end = automata[template].longest_match(word_at, start, stop)
-                if end is not None:
-                    found[row].append((start - first, end - first, template, labels[template]))
+                search = Search(automata[template], word_at, first, stop)
+                for start in own:
+                    if (end := search.longest_match(start)) is not None:
+                        found[row].append((start - first, end - first, template, labels[template]))
         longest = [max((end - start for start, end, *_ in own), default=0) for own in found]
         return {
             "n_words": np.diff(words.offsets),

@@ -74,6 +74,22 @@ def test_family_names_equal_brute_force(spark, medium_dir, tmp_path):
         assert 0 < row.score <= 1 if row.labels else row.score == 0
 
 
+def test_a_replaceable_region_is_bounded_only_by_its_pattern(spark):
+    # Made-up notices with long lists of files and holders.
+    grant = """Permission is hereby granted, free of charge, to any person obtaining a copy of {},
+    to deal in the Software without restriction, including without limitation the rights to use,
+    copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
+    permit persons to whom the Software is furnished to do so, subject to the following
+    conditions"""
+    texts = [grant.format(f"{first} {'guide to it ' * 2000}") for first in ("this", "that")]
+    texts.append(f"Copyright {'all holders ' * 20} All rights reserved.")
+    texts.append("Copyright Made-Up Ltd. All rights reserved. " * 500)
+    mit, other, holders, many = in_id_order(scan_licenses(texts_frame(spark, texts)))
+    assert [found.label for found in mit.licenses] == ["mit"] and other.licenses == []
+    assert [(found.start, found.end) for found in holders.licenses] == [(0, 44), (41, 44)]
+    assert len(many.licenses) == 1000 and many.licenses[0].end == many.n_words
+
+
 def test_standard_notices_are_told_apart(spark):
     expected = {
         "Licensed under the Apache License, Version 2.0.": {"apache", "apache-2.0"},
