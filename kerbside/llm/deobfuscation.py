@@ -60,7 +60,7 @@ _JOINT = f"[{re.escape(SPACERS.strip() + _MARKS)}]"
 _SINGLE = rf"{_SIGN}(?!{_SIGN})"
 _SPAN = re.compile(
     rf"""(?<![^\W_])(?<![@$])
-    (?! (?:([^\W\d_])(?!\1)){{2,}}+ (?!{_MARK}|{_JOINT}*+{_SIGN}) )  # Such a word has one path.
+    (?! (?:([^\W\d_])(?!\1)){{2,}}+ (?!{_JOINT}*{_MARK}|{_JOINT}*+{_SIGN}) )  # Only one path.
     (?: (?<!{_MARK}){_MARK}++ (?:[{re.escape(SPACERS)}]++(?={_SINGLE}) | {_JOINT}*+) )?
     {_SIGN}++
     (?: {_JOINT}++{_SIGN}++ | (?<!{_SIGN}{{2}}){_GAP}++{_SINGLE} )*+

@@ -54,6 +54,7 @@ def test_disguises_are_undone_and_plain_text_is_left(model, written, restored):
         ("stu.pid, id-iot, mo--ron.", "stupid, idiot, moron."),
         ("kari i. d. i. o. t kari", "kari idiot kari"),
         ("s.t.u.pid", "stupid"),
+        ("idio.+", "idiot"),
         ("!diot! +ori", "idiot! tori"),
         ("! d i o + kari", "idiot kari"),
         ("*idio+!!!", "*idiot!!!"),
