@@ -14,6 +14,7 @@ from kerbside.schemas import (
     TRIP_IDENTITY,
     WIDE_COUNT,
 )
+from kerbside.task_sizes import size_tasks_for
 
 FINGERPRINT = ("fingerprint_high", "fingerprint_low")
 
@@ -38,6 +39,7 @@ def to_facts(clean_trips: DataFrame) -> DataFrame:
 
 def to_stored_facts(clean_trips: DataFrame) -> DataFrame:
     """The facts, with any count that their types lose kept aside for later comparisons."""
+    size_tasks_for(clean_trips)
     return clean_trips.select(*TRIP_COLUMNS).distinct().selectExpr(*_FACT_COLUMNS, _WIDE_COUNT)
 
 
@@ -68,6 +70,7 @@ def to_report_facts(clean_trips: DataFrame) -> DataFrame:
 
 def to_facts_with_first_file(clean_trips: DataFrame) -> DataFrame:
     """The stored facts, each with the least name among the files that hold it in ``first_file``."""
+    size_tasks_for(clean_trips)
     return (
         clean_trips.groupBy(*TRIP_IDENTITY)
         .agg(F.min(SOURCE_FILE).alias(FIRST_FILE))
@@ -84,6 +87,7 @@ def absent_from(facts: DataFrame, stored: DataFrame) -> DataFrame:
 
 def repeated_trips(clean_trips: DataFrame) -> DataFrame:
     """The trips delivered more than once, with the number of copies and the files they came in."""
+    size_tasks_for(clean_trips)
     # The set holds file names, so its size is bounded by the number of files, not of copies.
     return (
         clean_trips.groupBy(*TRIP_IDENTITY)
