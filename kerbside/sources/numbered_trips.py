@@ -4,7 +4,8 @@ Each load writes a folder of its own and then a marker. Only loads with a marker
 is stopped leaves no gap in the ids, and running it again replaces its folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count, takewhile
 
@@ -17,6 +18,7 @@ from kerbside.runtime import read_if_present
 from kerbside.schemas import MONTH, NUMBERED_TRIPS, PICKUP, WIDE_COUNT, extended
 from kerbside.sources.files import join_path, read_marker, write_marker
 from kerbside.sources.warehouse import Warehouse, by_month
+from kerbside.task_sizes import unsorted_writes
 
 TABLE = "numbered_trips"
 
@@ -53,14 +55,22 @@ class NumberedTrips:
         rows = read_if_present(self.warehouse.spark, self.warehouse.path(TABLE), _STORED)
         return rows.where(F.col("load") < len(self.loads))
 
-    def add(self, facts: DataFrame, files: Sequence[str]) -> None:
-        """Store the new facts of some files, numbered from 1, after the greatest stored id."""
+    @contextmanager
+    def adding(self, facts: DataFrame, files: Sequence[str]) -> Iterator[DataFrame]:
+        """Store the new facts of some files, numbered from 1, after the greatest stored id.
+
+        The block gets them as stored, and they count once it has run to its end. Numbering keeps
+        the facts of a monthly file together, so they are written without a further shuffle.
+        """
         spark, no = self.warehouse.spark, len(self.loads)
         folder = join_path(self.warehouse.path(TABLE), f"load={no}")
         rows = facts.withColumns({"id": F.col("id") + self.last_id, MONTH: year_month(PICKUP)})
-        by_month(rows).option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
-        written = spark.read.schema(rows.schema).parquet(folder).count()
-        write_marker(spark, _marker(self.warehouse, no), {"files": files, "facts": written})
+        writer = by_month(rows, clustered=True).option("partitionOverwriteMode", "static")
+        with unsorted_writes(spark):
+            writer.parquet(folder, "overwrite")
+        stored = spark.read.schema(rows.schema).parquet(folder)
+        yield stored
+        write_marker(spark, _marker(self.warehouse, no), {"files": files, "facts": stored.count()})
 
 
 def _marker(warehouse: Warehouse, no: int) -> str:
