@@ -10,9 +10,11 @@ ends a word unless it stands between single characters.
 
 import math
 import re
-from functools import lru_cache
+import sys
+from functools import cache, lru_cache
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -69,6 +71,9 @@ _SPAN = re.compile(
 )
 _NUMBER = re.compile(r"(?!(?:\d[\W_]++){2,}\d$)[\W_]*+\d[\W\d_]*+")
 
+# Kinds of characters. A span can start with any from marks on; the last two are its signs.
+_IS_OTHER, _IS_JOINT, _IS_MARK, _IS_SYMBOL, _IS_LETTER = range(5)
+
 
 class CharacterModel:
     """A Witten-Bell model of the characters of words, each of which ends in a space."""
@@ -155,7 +160,12 @@ class Restorer:
         self._restored = lru_cache(maxsize=1 << 17)(self._restore_span)
 
     def restore(self, text: str) -> str:
-        return _SPAN.sub(lambda span: self._restored(span[0]), text.lower())
+        text, pieces, done = text.lower(), [], 0
+        for start in _possible_starts(text):
+            if start >= done and (span := _SPAN.match(text, start)):
+                pieces += text[done:start], self._restored(span[0])
+                done = span.end()
+        return "".join(pieces) + text[done:]
 
     def decode(self, span: str) -> str:
         """The cheapest reading of a span."""
@@ -167,6 +177,8 @@ class Restorer:
             return span
         first = len(span) - len(span.lstrip(SPACERS + _MARKS))
         last = len(span.rstrip(SPACERS + _MARKS))
+        if last - first == len(span):
+            return span if span in self._plain else self.decode(span)
         # Of a run of marks, all may be letters, or only those next to the word.
         starts = {0, *range(max(0, first - 2), first + 1)}
         stops = {len(span), *range(last, min(len(span), last + 2) + 1)}
@@ -180,19 +192,23 @@ class Restorer:
         """The cost and text of the best path. A state is the last characters of the word so far."""
         columns = [{char: 0.0} for char in span] if span in self._plain else lattice(span)
         start = " " * (ORDER - 1)
-        paths = {start: (0.0, None)}
+        bits, paths, lowest = self._bits, {start: (0.0, None)}, 0.0
         for choices in (*columns, {" ": 0.0}):
-            limit = min(cost for cost, _ in paths.values()) + _BEAM_BITS
-            extended = {}
+            limit, lowest, extended = lowest + _BEAM_BITS, math.inf, {}
             for context, (cost, path) in paths.items():
                 if cost > limit:
                     continue
-                for char, channel_bits in choices.items():
-                    symbol = " " if char and char in SPACERS else char
-                    total = cost + channel_bits + (self._bits(context + symbol) if char else 0)
-                    state = start if symbol == " " else (context + symbol)[1 - ORDER :]
+                for char in choices:
+                    total, state = cost + choices[char], context
+                    if char not in SPACERS:
+                        gram = context + char
+                        total, state = total + bits(gram), gram[1:]
+                    elif char:
+                        total, state = total + bits(context + " "), start
                     if state not in extended or total < extended[state][0]:
                         extended[state] = (total, (char, path))
+                        if total < lowest:
+                            lowest = total
             paths = extended
         chars, (_, path) = [], paths[start][1]
         while path:
@@ -203,12 +219,44 @@ class Restorer:
 
 def lattice(span: str) -> list[dict[str, float]]:
     """For each character, what it can stand for and at what cost in bits; '' is nothing."""
-    columns = []
-    for before, char in zip(f"\0{span}", span):
-        choices = {char: 0.0} | dict.fromkeys(LOOKALIKES.get(char, ""), _SUBSTITUTION_BITS)
-        if char in SPACERS:
-            choices[""] = _SPACING_BITS
-        elif char == before:
-            choices[""] = _REPETITION_BITS
-        columns.append(choices)
-    return columns
+    return [_choices(char, char == before) for before, char in zip(f"\0{span}", span)]
+
+
+@lru_cache(maxsize=1 << 12)
+def _choices(char: str, is_repeated: bool) -> dict[str, float]:
+    choices = {char: 0.0} | dict.fromkeys(LOOKALIKES.get(char, ""), _SUBSTITUTION_BITS)
+    if char in SPACERS:
+        choices[""] = _SPACING_BITS
+    elif is_repeated:
+        choices[""] = _REPETITION_BITS
+    return choices
+
+
+def _possible_starts(text: str) -> list[int]:
+    """All places where a span starts, and few others, in order and some of them repeatedly.
+
+    Left out are words of two or more letters, none doubled, that nothing is joined to. They make
+    up most of a text, and arrays rule them out far faster than trying the pattern on each.
+    """
+    codes = np.frombuffer(f"\n{text}\n".encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = _character_kinds().take(codes)
+    own, is_sign = kinds[1:-1], kinds >= _IS_SYMBOL
+    follows_sign = is_sign[:-2]
+    is_odd = is_sign[1:-1] & ((codes[1:-1] == codes[2:]) | ~(follows_sign | is_sign[2:]))
+    is_odd |= (own == _IS_MARK) | (own == _IS_SYMBOL)
+    is_odd |= (own == _IS_JOINT) & follows_sign & (kinds[2:] != _IS_OTHER)
+    starts = np.flatnonzero((own >= _IS_MARK) & ~follows_sign)
+    return starts[starts.searchsorted(np.flatnonzero(is_odd), "right") - 1].tolist()
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    """The kind of each code point, by the patterns that spans are made of."""
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = codes.tobytes().decode("utf-32-le", "surrogatepass")
+    kinds = np.full(len(codes), _IS_OTHER, np.uint8)
+    patterns = {_IS_JOINT: _JOINT, _IS_MARK: _MARK, _IS_SYMBOL: _SIGN, _IS_LETTER: r"[^\W\d_]"}
+    for kind, pattern in patterns.items():
+        for run in re.finditer(f"{pattern}++", characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from kerbside.functions.frames import local_frame
-from kerbside.llm import queries
+from kerbside.llm import deobfuscation, queries
 from kerbside.llm.deobfuscation import ORDER, SPACERS, CharacterModel, Restorer, lattice
 from kerbside.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import (
@@ -135,3 +135,13 @@ def test_without_toxic_examples_all_scores_are_low(spark, labels):
     blank = fit_toxicity(docs, local_frame(spark, labels, LABELS))
     assert all(0 <= row.toxicity < 0.3 for row in score_toxicity(docs, blank).collect())
     assert score_toxicity(docs.limit(0), blank).collect() == []
+
+
+def test_plain_words_are_passed_over_and_no_span_is_missed():
+    starts = deobfuscation._possible_starts("some plain words. one l0ser, a fool")
+    assert set(starts) == {22, 29, 31}
+    restorer, draw = Restorer(CharacterModel({})), random.Random(7)
+    restorer._restored = "<{}>".format
+    for _ in range(20_000):
+        text = "".join(draw.choices("abcdeÉİ𠀀²1@$!+*._-,\n\u0301   ", k=draw.randrange(16)))
+        assert restorer.restore(text) == deobfuscation._SPAN.sub(r"<\g<0>>", text.lower())
