@@ -6,7 +6,7 @@ trained on, which marks foreign languages and gibberish.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +14,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.frames import union_all
 from kerbside.llm.batches import annotate, prepare_text_tasks, text_slices
-from kerbside.llm.frames import bounded_sample, uniform_draw
+from kerbside.llm.frames import uniform_draw
 from kerbside.llm.kneser_ney import KneserNey, character_grams, estimate_models
 from kerbside.runtime import checkpoint
 
 UNDETERMINED = "und"
 
 _COLUMNS = "lang_pred string, score double, cross_entropy double, n_grams long"
-_CALIBRATION_SHARE = 0.1
 _MIN_DOCUMENTS_TO_CALIBRATE = 30
 # Longer texts of one language differ in cross-entropy by their subject rather than by chance.
 _STEADY_LENGTH = 200
 _MIN_TOLERANCE = 15.0
+# Percentiles count equal values together, so with these decimals their memory has a bound.
+_ENTROPY_DECIMALS = 3
+_EXCESS_DECIMALS = 2
 
 
 @dataclass(frozen=True)
@@ -44,13 +47,12 @@ def fit_languages(
     lang_col: str = "lang",
     false_rejections: float = 0.001,
     max_grams: int = 2_000_000,
-    max_calibration_documents: int = 20_000,
 ) -> LanguageModels:
     """Train on the rows that have a text and a language.
 
-    N-grams are counted over nine tenths of them. The rest, up to ``max_calibration_documents``,
-    set each language's limit so that it rejects at most the share ``false_rejections`` of its own
-    texts. A language with too few documents to spare any has no limit. Every counted n-gram is part
+    N-grams are counted over all of them, and all of them set the limits: each half is scored by
+    models of the other half, and a language's limit rejects at most the share ``false_rejections``
+    of its own texts. A language with too few documents to tell has no limit. Every n-gram is part
     of its model. ``max_grams`` only bounds what is broadcast: larger models are kept in the shared
     folder, in shards of that size that tasks map into memory, and give the same scores.
     """
@@ -59,18 +61,31 @@ def fit_languages(
     labelled = labelled.toDF("id", "text", "lang").where(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count().collect()
     plentiful = [lang for lang, count in sizes if count >= _MIN_DOCUMENTS_TO_CALIBRATE]
-    is_spared = F.col("lang").isin(plentiful) & (uniform_draw("id", "spare") < _CALIBRATION_SHARE)
-    spared = bounded_sample(labelled.where(is_spared), "id", max_calibration_documents)
-
-    counts = (
-        labelled.where(~is_spared & F.col("text").isNotNull())
-        .select("lang", "text")
-        .mapInArrow(_count_grams, "lang string, gram long, count long")
+    labelled = labelled.where(F.col("text").isNotNull()).select(
+        "lang", (uniform_draw("id", "half") < 0.5).alias("half"), "text"
+    )
+    counts = checkpoint(
+        labelled.mapInArrow(_count_grams, "lang string, gram long, count long, in_half long")
         .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count"), F.sum("in_half").alias("in_half"))
     )
-    uncalibrated = LanguageModels(estimate_models(checkpoint(counts), max_grams), {})
-    return replace(uncalibrated, limits=_calibrate(spared, uncalibrated, false_rejections))
+
+    def models_of(count: Column) -> dict[str, KneserNey]:
+        seen = counts.select("lang", "gram", count.alias("count")).where("count > 0")
+        return estimate_models(seen, max_grams)
+
+    def score_unseen(is_own: Column, other_count: Column) -> DataFrame:
+        own = labelled.where(is_own & F.col("lang").isin(plentiful))
+        return identify_language(own, LanguageModels(models_of(other_count), {}))
+
+    limits = {}
+    if plentiful:
+        halves = [
+            score_unseen(F.col("half"), F.col("count") - F.col("in_half")),
+            score_unseen(~F.col("half"), F.col("in_half")),
+        ]
+        limits = _calibrate(union_all(halves), false_rejections)
+    return LanguageModels(models_of(F.col("count")), limits)
 
 
 def identify_language(
@@ -94,14 +109,17 @@ def identify_language(
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+            own = batch.filter(pc.equal(batch["lang"], lang))
+            texts, half = own["text"], own["half"].to_numpy(zero_copy_only=False)
             for run in text_slices(texts):
                 grams = character_grams(texts[run])
+                of_half = grams.codes[np.repeat(half[run], np.diff(grams.offsets))]
                 yield pa.record_batch(
                     {
                         "lang": pa.repeat(lang, len(grams.distinct)),
                         "gram": grams.distinct.view(np.int64),
                         "count": np.bincount(grams.codes),
+                        "in_half": np.bincount(of_half, minlength=len(grams.distinct)),
                     }
                 )
 
@@ -132,16 +150,15 @@ def _excess(usual: Column) -> Column:
     return (F.col("cross_entropy") - usual) / scatter
 
 
-def _calibrate(
-    spared: DataFrame, languages: LanguageModels, false_rejections: float
-) -> dict[str, tuple[float, float]]:
-    """Copies of a text count once, so that a large group of them does not become the norm."""
-    scored = identify_language(spared, languages).where("lang = lang_pred AND n_grams > 0")
-    scored = checkpoint(scored.select("lang", "cross_entropy", "n_grams")).coalesce(1).distinct()
-    usual = F.expr("median(cross_entropy) OVER (PARTITION BY lang)")
-    tolerance = F.percentile(_excess(F.col("usual")), 1 - false_rejections)
+def _calibrate(scored: DataFrame, false_rejections: float) -> dict[str, tuple[float, float]]:
+    """Texts that score alike count once, so that a large group of copies is not the norm."""
+    scored = scored.where("lang = lang_pred AND n_grams > 0")
+    scored = checkpoint(scored.select("lang", "cross_entropy", "n_grams").distinct())
+    usual = F.median(F.round("cross_entropy", _ENTROPY_DECIMALS)).alias("usual")
+    excess = F.ceil(_excess(F.col("usual")) * 10**_EXCESS_DECIMALS) / 10**_EXCESS_DECIMALS
+    tolerance = F.percentile(excess, 1 - false_rejections)
     limits = (
-        scored.withColumn("usual", usual)
+        scored.join(F.broadcast(scored.groupBy("lang").agg(usual)), "lang")
         .groupBy("lang", "usual")
         .agg(F.greatest(tolerance, F.lit(_MIN_TOLERANCE)))
     )

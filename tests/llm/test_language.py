@@ -115,3 +115,19 @@ def test_held_out_documents_are_identified_without_their_labels(spark, medium_di
 
 def test_an_empty_table_has_no_predictions(spark, tmp_path):
     assert queries.predicted_languages(spark, write_documents(tmp_path, [])).collect() == []
+
+
+def test_every_document_counts_for_the_model_and_for_its_limit(spark):
+    def fitted(texts):
+        rows = [(no, text, "aa", "") for no, text in enumerate(texts)]
+        return fit_languages(local_frame(spark, rows, DOCUMENTS))
+
+    texts = [prose(60, no) for no in range(60)]
+    languages, grams = fitted(texts), character_grams(pa.array(texts))
+    whole = KneserNey.from_counts(grams.distinct, np.bincount(grams.codes))
+    found = languages.models["aa"].probabilities(grams.distinct)
+    assert np.array_equal(found, whole.probabilities(grams.distinct))
+
+    for no in range(3):
+        with_outlier = fitted([*texts[:no], "qwxz jjvp xkcd " * 30, *texts[no + 1 :]])
+        assert with_outlier.limits["aa"][1] > 2 * languages.limits["aa"][1]
