@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.errors import InputError
+from kerbside.model import boosting
 from kerbside.model.fare_model import FareModel
 from kerbside.model.fits import BoostingParams
 from kerbside.model.selection import EARLY_STOP_SEARCH, FIXED_TREES_SEARCH, Candidate, Search
@@ -17,7 +18,7 @@ from kerbside.plans import scoring, training
 from kerbside.plans.cleaning import clean_into
 from kerbside.plans.study import Study, run_study
 from kerbside.queries import fares, features, quotes, streams
-from kerbside.queries.common import clean_folder_of
+from kerbside.queries.common import clean_folder_of, clean_of
 from kerbside.schemas import QUOTE_REQUESTS
 from kerbside.sources.tables import table_path
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -250,3 +251,28 @@ def test_the_study_writes_its_parts_and_agrees_with_them(spark, tmp_path):
 )
 def test_model_queries_cope_with_empty_tables(spark, empty_dir, query, rows):
     assert query(spark, empty_dir).count() == rows
+
+
+@pytest.fixture
+def carried(monkeypatch):
+    """How many examples each fit of a test takes through its passes."""
+    binned, counts = boosting.binned, []
+
+    def count_and_bin(examples, *arguments):
+        counts.append(examples.count())
+        return binned(examples, *arguments)
+
+    monkeypatch.setattr(boosting, "binned", count_and_bin)
+    return counts
+
+
+def test_a_model_for_scoring_is_the_same_without_carrying_the_test_set(
+    spark, small_dir, carried, tmp_path
+):
+    saved = FareModel.load(spark, fares.saved_model(spark, small_dir))
+    fit = training.tip_free_fit()
+    tracked = training.fit_fare_model(clean_of(spark, small_dir), str(tmp_path), fit)
+    train, validation, test = tracked.booster.rows
+    assert test and carried == [train + validation, train + validation + test]
+    for tree, expected in zip(saved.trees, tracked.model.trees, strict=True):
+        assert tree.values.tolist() == expected.values.tolist()
