@@ -276,3 +276,12 @@ def test_a_model_for_scoring_is_the_same_without_carrying_the_test_set(
     assert test and carried == [train + validation, train + validation + test]
     for tree, expected in zip(saved.trees, tracked.model.trees, strict=True):
         assert tree.values.tolist() == expected.values.tolist()
+
+
+def test_training_scores_the_test_set_only_with_the_finished_model(
+    spark, small_dir, carried, tmp_path
+):
+    clean_folder = clean_folder_of(spark, small_dir)
+    row = training.train_fare_model(spark, clean_folder, str(tmp_path / "model"), BRIEF).first()
+    assert carried == [row.n_train + row.n_validation] == [row.n_examples - row.n_test]
+    assert row.n_test > 0 and row.test_rmse > 0
