@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.errors import InputError
 from kerbside.model import boosting
+from kerbside.model.evaluation import learning_curve
 from kerbside.model.fare_model import FareModel
 from kerbside.model.fits import BoostingParams
 from kerbside.model.selection import EARLY_STOP_SEARCH, FIXED_TREES_SEARCH, Candidate, Search
@@ -285,3 +286,11 @@ def test_training_scores_the_test_set_only_with_the_finished_model(
     row = training.train_fare_model(spark, clean_folder, str(tmp_path / "model"), BRIEF).first()
     assert carried == [row.n_train + row.n_validation] == [row.n_examples - row.n_test]
     assert row.n_test > 0 and row.test_rmse > 0
+
+
+def test_the_learning_curve_counts_the_test_set_without_carrying_it(spark, carried, tmp_path):
+    trips = [*metered_trips(200), *(own | {"tip_amount": None} for own in metered_trips(50))]
+    study = Study.prepare(frame(spark, trips), str(tmp_path))
+    curve = study.final_curve(BRIEF).collect()
+    assert curve and curve == learning_curve(spark, study.final_fit(BRIEF)).collect()
+    assert carried[0] == study.examples.where(~drew(TEST_LOTS)).count() < carried[1]
